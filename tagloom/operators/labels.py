@@ -75,16 +75,16 @@ def label_distribution(df: DataFrame, split_col: str = "split", label_col: str =
 
 
 def class_counts(df: DataFrame, label_col: str = "label") -> DataFrame:
-    """``(label, n)`` per class, plus the corpus size ``N`` and class count ``K`` on every row."""
+    """``(label, n)`` per class, plus the corpus size ``_total`` and class count ``_k`` on every row."""
     counts = df.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy()
-    return counts.withColumn("N", F.sum("n").over(w)).withColumn("K", F.count(F.lit(1)).over(w))
+    return counts.withColumn("_total", F.sum("n").over(w)).withColumn("_k", F.count(F.lit(1)).over(w))
 
 
 def class_weights_balanced(df: DataFrame, label_col: str = "label") -> DataFrame:
     """``weight = N / (K n_c)`` per label."""
     c = class_counts(df, label_col)
-    return c.select("label", "n", (F.col("N") / (F.col("K") * F.col("n"))).alias("weight"))
+    return c.select("label", "n", (F.col("_total") / (F.col("_k") * F.col("n"))).alias("weight"))
 
 
 def class_weights_focal(df: DataFrame, label_col: str = "label") -> DataFrame:
@@ -96,7 +96,7 @@ def class_weights_focal(df: DataFrame, label_col: str = "label") -> DataFrame:
 def class_weights_smoothed(df: DataFrame, a: float = 0.05, label_col: str = "label") -> DataFrame:
     """``(N + aK) / (n_c + a)`` rescaled to mean one over the labels."""
     c = class_counts(df, label_col)
-    w = (F.col("N") + F.lit(a) * F.col("K")) / (F.col("n") + F.lit(a))
+    w = (F.col("_total") + F.lit(a) * F.col("_k")) / (F.col("n") + F.lit(a))
     c = c.withColumn("_w", w)
     return c.select("label", "n", (F.col("_w") / F.avg("_w").over(Window.partitionBy())).alias("weight"))
 
@@ -104,7 +104,7 @@ def class_weights_smoothed(df: DataFrame, a: float = 0.05, label_col: str = "lab
 def class_prior_bias(df: DataFrame, tau: float = 1.0, label_col: str = "label") -> DataFrame:
     """``-tau * ln(clip(n_c / N, 1e-12, 1))`` per label."""
     c = class_counts(df, label_col)
-    p = F.least(F.greatest(F.col("n") / F.col("N"), F.lit(1e-12)), F.lit(1.0))
+    p = F.least(F.greatest(F.col("n") / F.col("_total"), F.lit(1e-12)), F.lit(1.0))
     return c.select("label", "n", (F.lit(-tau) * F.log(p)).alias("bias"))
 
 
