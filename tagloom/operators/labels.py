@@ -44,14 +44,14 @@ def code_of(c: Column) -> Column:
 
     Null when the cell is not a finite number ('nan', blanks and words are not).
     """
-    d = F.try_cast(strip_ws(c), "double")
+    d = strip_ws(c).try_cast("double")
     finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
     return F.when(finite, F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)))
 
 
 def decode_code(c: Column, names: Sequence[str] = CODE_LABELS) -> Column:
     """Name of a whole-number code in ``0 .. len(names)-1``; null for anything else."""
-    d = F.try_cast(strip_ws(c), "double")
+    d = strip_ws(c).try_cast("double")
     valid = d.isNotNull() & ~F.isnan(d) & (d == F.floor(d)) & (d >= 0) & (d < len(names))
     idx = F.when(valid, d.cast("int") + 1)
     return F.element_at(F.array(*[F.lit(n) for n in names]), idx)

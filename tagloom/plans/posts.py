@@ -15,7 +15,8 @@ from tagloom.functions.augment import augment_text
 from tagloom.functions.hashing import seeded_uuid
 from tagloom.functions.text import clean_text, has_visible_char, raw_text, strip_ws, truncate_text
 from tagloom.operators import dedup, labels, sampling
-from tagloom.session import read_table
+from tagloom.session import fresh_output_dir, read_table
+from tagloom.sources import files
 from tagloom.sources.posts import distinct_posts, read_json_corpus, split_of
 
 SEED = 42
@@ -121,12 +122,9 @@ def label_text_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sorted label dictionary of the normalised corpus; saved when ``out_dir`` is given."""
+    """Sorted label dictionary of the normalised corpus, saved as two maps and a list."""
     d = labels.label_dictionary(normalized_posts(spark, tables_dir))
-    if out_dir:
-        from tagloom.sources.files import save_label_dictionary
-
-        save_label_dictionary(d, out_dir)
+    files.save_label_dictionary(d, out_dir or fresh_output_dir(spark, "label-dictionary"))
     return d
 
 
@@ -224,3 +222,30 @@ def head_per_split(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFram
     p = p.select("post_id", "label", raw_text("content", "text").alias("text"), split_of("source").alias("split"))
     p = p.filter(F.col("split").isNotNull())
     return sampling.head_per_split(p, n=n).select("split", "rank", "post_id", "label", "text")
+
+
+def text_lines_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct post's raw text written as one stripped line and read back."""
+    path = out_dir or fresh_output_dir(spark, "post-lines")
+    files.write_text_lines(posts_with_text(spark, tables_dir).select(F.col("raw").alias("value")), path)
+    return files.read_text_lines(spark, path)
+
+
+def json_records_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct posts written as JSON array files of ``id, content, label`` and read back."""
+    path = out_dir or fresh_output_dir(spark, "post-records")
+    rows = posts_with_text(spark, tables_dir, "label").select(
+        F.col("post_id").cast("string").alias("id"), F.col("raw").alias("content"), "label"
+    )
+    files.write_json_records(rows, path)
+    return files.read_json_records(spark, path)
+
+
+def calibration_set(
+    spark: SparkSession, tables_dir: str, n: int = 300, seed=SEED, out_dir: str | None = None
+) -> DataFrame:
+    """A seeded sample of ``n`` raw post texts written one per line for quantisation calibration."""
+    path = out_dir or fresh_output_dir(spark, "calibration")
+    picked = sampling.sample_n(posts_with_text(spark, tables_dir), ["post_id"], n=n, seed=seed, salt="calibration")
+    files.write_text_lines(picked.select(F.col("raw").alias("value")), path)
+    return files.read_text_lines(spark, path)
