@@ -14,6 +14,8 @@ def build_session(master: str = "local[*]", app_name: str = "tagloom", **conf) -
 
     AQE stays on so joins against small per-class tables become broadcasts
     only after their real size is known, and skewed shuffle partitions are split.
+    Streaming state lives in RocksDB, so deduplication state over every post
+    id spills to disk instead of filling executor memory.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -24,6 +26,12 @@ def build_session(master: str = "local[*]", app_name: str = "tagloom", **conf) -
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for k, v in conf.items():
         builder = builder.config(k.replace("__", "."), v)
