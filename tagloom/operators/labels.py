@@ -64,6 +64,22 @@ def label_dictionary(df: DataFrame, label_col: str = "label") -> DataFrame:
     return labels.select((F.row_number().over(w) - 1).cast("int").alias("label_id"), "label")
 
 
+def encode_labels(df: DataFrame, dictionary: DataFrame, label_col: str = "label") -> DataFrame:
+    """Append ``label_id`` from a ``(label_id, label)`` dictionary; a label it lacks fails the job."""
+    d = broadcast_checked(dictionary.select(F.col("label").alias("_dl"), F.col("label_id").alias("_id")))
+    j = df.join(d, F.col(label_col) == F.col("_dl"), "left")
+    miss = F.raise_error(F.concat(F.lit("label not in dictionary: "), F.coalesce(F.col(label_col), F.lit("null"))))
+    return j.withColumn("label_id", F.when(F.col("_id").isNotNull(), F.col("_id")).otherwise(miss)).drop("_dl", "_id")
+
+
+def decode_label_ids(df: DataFrame, dictionary: DataFrame, id_col: str = "label_id", out_col: str = "label") -> DataFrame:
+    """Append the label name of each id; an id the dictionary lacks fails the job."""
+    d = broadcast_checked(dictionary.select(F.col("label_id").alias("_id"), F.col("label").alias("_dl")))
+    j = df.join(d, F.col(id_col) == F.col("_id"), "left")
+    miss = F.raise_error(F.concat(F.lit("label id not in dictionary: "), F.col(id_col).cast("string")))
+    return j.withColumn(out_col, F.when(F.col("_dl").isNotNull(), F.col("_dl")).otherwise(miss)).drop("_dl", "_id")
+
+
 def label_distribution(df: DataFrame, split_col: str = "split", label_col: str = "label") -> DataFrame:
     """Rows per (split, label), plus one row per label with split null for the total."""
     return (

@@ -31,13 +31,14 @@ def scored_posts(spark: SparkSession, tables_dir: str, model_id: int = FP32_EXPO
     have the model's width; the model's label list is a one-row broadcast.
     """
     models = read_table(spark, tables_dir, "models").filter(F.col("model_id") == model_id)
-    model = broadcast_checked(models.select(F.col("labels").alias("_labels")), max_rows=1)
+    model = broadcast_checked(models.select("model_id", F.col("labels").alias("_labels")), max_rows=1)
     scores = read_table(spark, tables_dir, "scores").filter(F.col("model_id") == model_id)
-    scores = scores.filter(F.col("logits").isNotNull()).select("post_id", "logits")
+    scores = scores.filter(F.col("logits").isNotNull()).select("model_id", "post_id", "logits")
     posts = distinct_posts(read_table(spark, tables_dir, "posts"), "content", "text", "label")
     posts = posts.select("post_id", clean_text(raw_text("content", "text")).alias("text"), "label")
     posts = labels.normalize_labels(posts, read_table(spark, tables_dir, "label_aliases"))
-    j = posts.join(scores, "post_id", "inner").join(model, F.size("logits") == F.size("_labels"), "inner")
+    j = posts.join(scores, "post_id", "inner").join(model, "model_id", "inner")
+    j = j.filter(F.size("logits") == F.size("_labels"))
     j = j.filter(F.array_contains("_labels", F.col("label")))
     return predict(j, "logits", "_labels")
 
