@@ -131,16 +131,20 @@ def oversample_minority(
     label_col: str = "label",
     seed=42,
     salt: str = "oversample",
+    augmented_cap: int = 0,
 ) -> DataFrame:
     """Copies that fill each class short of ``target``.
 
-    A class of n_c rows needs ``target - n_c`` copies; for j from need down
-    to 1 the copy is the class's row at shuffle position ``j mod n_c``. Output
-    rows carry ``slot`` (0 for j = need, counting up) and the copied columns.
+    A class of n_c rows needs ``target - n_c - a_c`` copies, where
+    ``a_c = min(augmented_cap, target - n_c)`` variants were already added by
+    ``augment_minority``; for j from need down to 1 the copy is the class's
+    row at shuffle position ``j mod n_c``. Output rows carry ``slot`` (0 for
+    j = need, counting up) and the copied columns.
     """
     rows = _shuffled(df, key_cols, label_col, seed, salt)
-    sizes = _class_sizes(df, label_col).withColumn("_need", F.lit(target) - F.col("_nc"))
-    sizes = sizes.filter((F.col("_nc") > 0) & (F.col("_nc") < target))
+    gap = F.lit(target) - F.col("_nc")
+    sizes = _class_sizes(df, label_col).withColumn("_need", gap - F.least(F.lit(augmented_cap), gap))
+    sizes = sizes.filter((F.col("_nc") > 0) & (F.col("_need") > 0))
     slots = expand_slots(sizes, "_need", "slot")
     slots = slots.withColumn("_pos", F.pmod(F.col("_need") - F.col("slot"), F.col("_nc"))).select(
         F.col("_label").alias(label_col), "slot", "_pos"
