@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import strip_ws
-from tagloom.operators.joins import broadcast_checked
+from tagloom.operators.joins import broadcast_checked, broadcast_derived
 
 # Codes of the four-class upload scheme, in code order 0..3.
 CODE_LABELS = ("joy", "anger", "disgust", "depress")
@@ -66,7 +66,7 @@ def label_dictionary(df: DataFrame, label_col: str = "label") -> DataFrame:
 
 def encode_labels(df: DataFrame, dictionary: DataFrame, label_col: str = "label") -> DataFrame:
     """Append ``label_id`` from a ``(label_id, label)`` dictionary; a label it lacks fails the job."""
-    d = broadcast_checked(dictionary.select(F.col("label").alias("_dl"), F.col("label_id").alias("_id")))
+    d = broadcast_derived(dictionary.select(F.col("label").alias("_dl"), F.col("label_id").alias("_id")), "dictionary")
     j = df.join(d, F.col(label_col) == F.col("_dl"), "left")
     miss = F.raise_error(F.concat(F.lit("label not in dictionary: "), F.coalesce(F.col(label_col), F.lit("null"))))
     return j.withColumn("label_id", F.when(F.col("_id").isNotNull(), F.col("_id")).otherwise(miss)).drop("_dl", "_id")
@@ -74,7 +74,7 @@ def encode_labels(df: DataFrame, dictionary: DataFrame, label_col: str = "label"
 
 def decode_label_ids(df: DataFrame, dictionary: DataFrame, id_col: str = "label_id", out_col: str = "label") -> DataFrame:
     """Append the label name of each id; an id the dictionary lacks fails the job."""
-    d = broadcast_checked(dictionary.select(F.col("label_id").alias("_id"), F.col("label").alias("_dl")))
+    d = broadcast_derived(dictionary.select(F.col("label_id").alias("_id"), F.col("label").alias("_dl")), "dictionary")
     j = df.join(d, F.col(id_col) == F.col("_id"), "left")
     miss = F.raise_error(F.concat(F.lit("label id not in dictionary: "), F.col(id_col).cast("string")))
     return j.withColumn(out_col, F.when(F.col("_dl").isNotNull(), F.col("_dl")).otherwise(miss)).drop("_dl", "_id")

@@ -2,7 +2,9 @@
 
 The single-machine way is to shuffle a list and slice it. Here every row gets
 a seeded uniform number; a "shuffle position" is the bucketed rank from
-``ranking``; quotas come from K-row per-class tables. Sizes are exact and the
+``ranking``; quotas come from K-row per-class tables, written once and
+broadcast after their written size is checked, so no join ever shuffles the
+corpus by label (a hot label would land in one task). Sizes are exact and the
 same rows are chosen however the data is partitioned.
 """
 
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.augment import augment_text
 from tagloom.functions.hashing import unit_hash
-from tagloom.operators.joins import broadcast_checked
+from tagloom.operators.joins import broadcast_derived
 from tagloom.operators.ranking import expand_slots, seeded_rank
 
 # Samples up to this size are taken with a top-k (each task keeps only its best
@@ -84,7 +86,7 @@ def stratified_split(
         .otherwise(F.col("_quota")),
     ).select(F.col("_label").alias(label_col), "_quota")
     r = seeded_rank(df, key_cols, seed, salt, by=[label_col], rank_col="_rank")
-    r = r.join(broadcast_checked(q), on=label_col, how="inner")
+    r = r.join(broadcast_derived(q, "split-quotas"), on=label_col, how="inner")
     return r.withColumn(
         "split", F.when(F.col("_rank") <= F.col("_quota"), "validation").otherwise("train")
     ).drop("_rank", "_quota", "_u")
@@ -106,7 +108,7 @@ def stratified_limit(
     q = q.withColumn("_quota", F.when(F.col("_N") <= n, F.col("_nc")).otherwise(F.col("_quota")))
     q = q.select(F.col("_label").alias(label_col), "_quota")
     r = seeded_rank(df, key_cols, seed, salt, by=[label_col], rank_col="_rank")
-    r = r.join(broadcast_checked(q), on=label_col, how="inner")
+    r = r.join(broadcast_derived(q, "limit-quotas"), on=label_col, how="inner")
     return r.filter(F.col("_rank") <= F.col("_quota")).drop("_rank", "_quota", "_u")
 
 
@@ -190,11 +192,13 @@ def balanced_resample(
     label_col: str = "label",
     seed=42,
     epoch: int = 0,
+    n_classes: int | None = None,
 ) -> DataFrame:
     """N draws with replacement: a uniform class, then a uniform row of it.
 
     Draws are numbered 0..N-1 by ranking the input itself, so N never has to
-    reach the driver. Returns ``draw`` and the drawn row's columns.
+    reach the driver. Returns ``draw`` and the drawn row's columns. The class
+    count is counted on the data unless the caller already knows it.
     """
     salt = f"resample:{epoch}"
     draws = seeded_rank(df.select(*key_cols), key_cols, seed, salt + ":draw", rank_col="_r")
@@ -203,8 +207,9 @@ def balanced_resample(
     classes = classes.withColumn(
         "_ci", (F.row_number().over(Window.orderBy(F.col("_label").cast("binary"))) - 1).cast("long")
     )
-    n_classes = classes.select(F.count(F.lit(1))).scalar()
-    classes = broadcast_checked(classes)
+    classes = broadcast_derived(classes, "resample-classes")
+    if n_classes is None:
+        n_classes = classes.count()
     draws = draws.withColumn("_ci", F.floor(unit_hash(seed, salt + ":class", "draw") * n_classes).cast("long"))
     draws = draws.join(classes, on="_ci", how="inner")
     draws = draws.withColumn("_pos", F.floor(unit_hash(seed, salt + ":row", "draw") * F.col("_nc")).cast("long"))

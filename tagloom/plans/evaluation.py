@@ -18,7 +18,7 @@ from tagloom.operators import evaluation as E
 from tagloom.operators import labels as L
 from tagloom.operators import review as R
 from tagloom.operators import sampling
-from tagloom.operators.joins import broadcast_checked
+from tagloom.operators.joins import broadcast_checked, broadcast_derived
 from tagloom.plans.posts import training_rows
 from tagloom.plans.scoring import FP32_EXPORT, INT8_EXPORT, mine_hard_examples
 from tagloom.session import read_table
@@ -128,7 +128,7 @@ def model_cross_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_focal_loss(spark: SparkSession, tables_dir: str, gamma: float = 2.0) -> DataFrame:
     """Mean focal loss of every model, alpha = focal weights of the training rows: ``model_id, n, focal_loss``."""
     alpha = L.class_weights_focal(training_rows(spark, tables_dir)).select("label", F.col("alpha").alias("_alpha"))
-    p = labelled_predictions(spark, tables_dir).join(broadcast_checked(alpha), "label", "inner")
+    p = labelled_predictions(spark, tables_dir).join(broadcast_derived(alpha, "focal-alpha"), "label", "inner")
     return E.mean_focal_loss(p, "probs", "y", F.col("_alpha"), gamma, by=["model_id"])
 
 
@@ -152,11 +152,11 @@ def adjusted_predictions(spark: SparkSession, tables_dir: str, model_id: int = F
     bias = L.class_prior_bias(training_rows(spark, tables_dir), tau=tau).select("label", "bias")
     s = model_scores(spark, tables_dir, model_id)
     vec = s.select("_labels").distinct().select("_labels", F.posexplode("_labels").alias("_pos", "label"))
-    vec = vec.join(bias, "label", "left").groupBy("_labels").agg(
+    vec = vec.join(broadcast_derived(bias, "prior-bias"), "label", "left").groupBy("_labels").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("_pos", F.coalesce("bias", F.lit(0.0)).alias("b")))),
                     lambda x: x["b"]).alias("_bias")
     )
-    s = s.join(broadcast_checked(vec), "_labels", "inner").withColumn("_adj", add_bias("logits", "_bias"))
+    s = s.join(broadcast_derived(vec, "logit-bias"), "_labels", "inner").withColumn("_adj", add_bias("logits", "_bias"))
     plain = F.element_at("_labels", F.array_position("logits", F.array_max("logits")).cast("int"))
     adjusted = F.element_at("_labels", F.array_position("_adj", F.array_max("_adj")).cast("int"))
     return s.select("post_id", plain.alias("pred_label"), adjusted.alias("adjusted_pred_label"))

@@ -102,7 +102,7 @@ def _focal_fit(spark, train, names, ct, seed, epochs, steps, lr, init=None):
     indexed = _indexed(train, names).withColumn("w", F.lit(1.0))
 
     def epoch_rows(e: int) -> DataFrame:
-        return sampling.balanced_resample(indexed, ["post_id"], seed=seed, epoch=e).select("x", "y", "w")
+        return sampling.balanced_resample(indexed, ["post_id"], seed=seed, epoch=e, n_classes=len(names)).select("x", "y", "w")
 
     return training.fit_gradient(
         epoch_rows, len(names), len(_dim(indexed)), epochs=epochs, steps_per_epoch=steps, lr=lr, init=init,
@@ -116,7 +116,7 @@ def _dim(df: DataFrame) -> list:
 
 
 def train_focal(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed=SEED, epochs: int = 6, steps: int = 20
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed=SEED, epochs: int = 6, steps: int = 10
 ) -> DataFrame:
     """Focal loss (gamma 2, alpha = focal class weights) on class-balanced resamples, one per epoch."""
     rows, train, names = _prepare(spark, tables_dir)
@@ -146,7 +146,13 @@ def train_logit_adjusted(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def train_two_stage(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, seed=SEED, epochs: int = 6, steps: int = 20
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    seed=SEED,
+    epochs: int = 6,
+    steps: int = 10,
+    stage2_steps: int = 30,
 ) -> DataFrame:
     """Stage 1: focal loss on balanced resamples. Stage 2: from stage 1, CE of logits + prior bias.
 
@@ -161,7 +167,7 @@ def train_two_stage(
     _save(spark, stage1, base, "stage1")
     indexed = _indexed(train, names).withColumn("w", F.lit(1.0)).select("x", "y", "w")
     W2, b2, h2 = training.fit_gradient(
-        lambda e: indexed, len(names), W1.shape[1], epochs=1, steps_per_epoch=epochs * steps, lr=0.03,
+        lambda e: indexed, len(names), W1.shape[1], epochs=1, steps_per_epoch=stage2_steps, lr=0.05,
         init=(W1, b1), loss="ce", shift=ct["bias"].tolist(),
     )
     final = training.LinearModel(

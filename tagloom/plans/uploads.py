@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.text import clean_text, has_visible_char, strip_ws
 from tagloom.operators import discover, labels, sampling
-from tagloom.session import fresh_output_dir, read_table
+from tagloom.operators.joins import broadcast_checked, broadcast_derived
+from tagloom.session import fresh_output_dir, materialize, read_table
 from tagloom.sources import files, uploads
 from tagloom.sources.posts import read_json_corpus
 
@@ -21,8 +22,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sniffed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of every upload with its sniffed delimiter and cells."""
-    return uploads.read_sniffed(_lines(spark, tables_dir))
+    """Every record of every upload with its sniffed delimiter and cells, as a written table."""
+    return materialize(uploads.read_sniffed(_lines(spark, tables_dir)), "upload-records")
 
 
 def fixed_records(spark: SparkSession, tables_dir: str, header: bool = False) -> DataFrame:
@@ -55,7 +56,7 @@ def decoded_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label codes of coded uploads turned into names; invalid codes dropped."""
     recs = sniffed_records(spark, tables_dir)
     cols = discover.detect_label_by_code(recs).filter(F.col("label_col").isNotNull())
-    r = recs.join(cols.select("file_id", "label_col"), "file_id", "inner")
+    r = recs.join(broadcast_derived(cols.select("file_id", "label_col"), "label-columns"), "file_id", "inner")
     cell = F.try_element_at("cells", F.col("label_col") + 1)
     out = r.select("file_id", "line_no", labels.decode_code(cell).alias("label"))
     return out.filter(F.col("label").isNotNull())
@@ -78,7 +79,7 @@ def corpus_rows(spark: SparkSession, tables_dir: str, seed=SEED, train_ratio: fl
         strip_ws(F.try_element_at("cells", F.col("text_col") + 1)).alias("text"),
     )
     rows = labels.normalize_labels(rows, read_table(spark, tables_dir, "label_aliases"))
-    rows = rows.filter(F.col("text") != "")
+    rows = materialize(rows.filter(F.col("text") != ""), "corpus-rows")
     out = sampling.random_split(rows, ["file_id", "line_no"], train_ratio=train_ratio, seed=seed)
     return out.select("file_id", "line_no", "label", "text", "split")
 
@@ -120,7 +121,7 @@ def all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = sniffed_records(spark, tables_dir)
     cols = discover.detect_label_by_name(recs).select("file_id", "label_col")
     paths = read_table(spark, tables_dir, "csv_files").select("file_id", F.col("path").alias("source"))
-    r = recs.join(cols, "file_id", "left").join(paths, "file_id", "inner")
+    r = recs.join(broadcast_derived(cols, "label-columns"), "file_id", "left").join(broadcast_checked(paths), "file_id", "inner")
     label = F.when(
         F.col("label_col").isNotNull(), strip_ws(F.try_element_at("cells", F.col("label_col") + 1))
     )
@@ -133,13 +134,13 @@ def coded_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = sniffed_records(spark, tables_dir)
     recs = recs.filter(F.exists("cells", has_visible_char))
     cols = discover.detect_label_by_code(recs).filter(F.col("label_col").isNotNull())
-    r = recs.join(cols.select("file_id", "label_col"), "file_id", "inner")
+    r = recs.join(broadcast_derived(cols.select("file_id", "label_col"), "label-columns"), "file_id", "inner")
     r = r.select(
         labels.decode_code(F.try_element_at("cells", F.col("label_col") + 1)).alias("label"),
         clean_text(discover.join_other_cells(F.col("cells"), F.col("label_col"))).alias("text"),
     )
     r = r.filter(F.col("label").isNotNull() & (F.length("text") >= 2))
-    return r.distinct()
+    return materialize(r.distinct(), "coded-pairs")
 
 
 def build_training_splits(
@@ -152,7 +153,7 @@ def build_training_splits(
     """
     pairs = coded_pairs(spark, tables_dir)
     split = sampling.stratified_split(pairs, ["label", "text"], test_size=test_size, seed=seed)
-    dictionary = labels.label_dictionary(pairs)
+    dictionary = broadcast_derived(labels.label_dictionary(pairs), "label-dictionary")
     out = split.join(dictionary, "label", "inner").select("text", "label", "label_id", "split")
     base = out_dir or fresh_output_dir(spark, "training-splits")
     out.write.mode("error").partitionBy("split").parquet(os.path.join(base, "splits"))

@@ -78,3 +78,16 @@ def default_buckets(spark: SparkSession) -> int:
     """
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(64, 4 * n)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a parquet table below the checkpoint folder and read it back.
+
+    Used where an intermediate result feeds several branches of a plan (a
+    table, its per-class counts and its bucket offsets): the branches then
+    scan a finished table instead of each recomputing the lineage, and the
+    lineage is cut, so a lost executor costs a re-read, not a re-run.
+    """
+    path = fresh_output_dir(df.sparkSession, name)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

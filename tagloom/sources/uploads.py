@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import strip_replacement_chars
+from tagloom.operators.joins import broadcast_derived
 from tagloom.operators.ranking import running_sum
 
 # Candidate delimiters, in tie-breaking order.
@@ -123,7 +124,7 @@ def read_sniffed(lines: DataFrame, candidates: Sequence[str] = DELIMITERS) -> Da
     """Every record of every upload: ``file_id, line_no, delimiter, cells``."""
     recs = assemble_records(lines)
     delims = sniff_delimiters(lines, candidates)
-    out = recs.join(delims, "file_id", "inner")
+    out = recs.join(broadcast_derived(delims, "upload-delimiters"), "file_id", "inner")
     return out.select("file_id", "line_no", "delimiter", split_cells(F.col("record"), F.col("delimiter")).alias("cells"))
 
 
@@ -137,7 +138,7 @@ def read_fixed(lines: DataFrame, header: bool = False) -> DataFrame:
     recs = recs.withColumn("cells", split_cells(F.col("record"), ","))
     if header:
         first = recs.groupBy("file_id").agg(F.min("line_no").alias("_first"))
-        recs = recs.join(first, "file_id").filter(F.col("line_no") != F.col("_first")).drop("_first")
+        recs = recs.join(broadcast_derived(first, "upload-first-records"), "file_id").filter(F.col("line_no") != F.col("_first")).drop("_first")
     out = recs.select(
         "file_id",
         "line_no",
