@@ -129,11 +129,14 @@ def all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return posts.unionByName(r.select("source", text.alias("text"), label.alias("label")))
 
 
-def coded_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct (label, cleaned text) pairs of the coded uploads."""
+def coded_pairs(spark: SparkSession, tables_dir: str, tolerance: float = 0.0) -> DataFrame:
+    """Distinct (label, cleaned text) pairs of the coded uploads.
+
+    ``tolerance`` lets a label column hold that share of out-of-range codes.
+    """
     recs = sniffed_records(spark, tables_dir)
     recs = recs.filter(F.exists("cells", has_visible_char))
-    cols = discover.detect_label_by_code(recs).filter(F.col("label_col").isNotNull())
+    cols = discover.detect_label_by_code(recs, tolerance=tolerance).filter(F.col("label_col").isNotNull())
     r = recs.join(broadcast_derived(cols.select("file_id", "label_col"), "label-columns"), "file_id", "inner")
     r = r.select(
         labels.decode_code(F.try_element_at("cells", F.col("label_col") + 1)).alias("label"),
@@ -144,14 +147,19 @@ def coded_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_training_splits(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, test_size: float = 0.2, seed=SEED
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    test_size: float = 0.2,
+    seed=SEED,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """Deduplicated code-labelled corpus split into stratified train and validation sets.
 
     The splits (parquet) and the label dictionary (JSON) are saved together
     under ``out_dir``.
     """
-    pairs = coded_pairs(spark, tables_dir)
+    pairs = coded_pairs(spark, tables_dir, tolerance)
     split = sampling.stratified_split(pairs, ["label", "text"], test_size=test_size, seed=seed)
     dictionary = broadcast_derived(labels.label_dictionary(pairs), "label-dictionary")
     out = split.join(dictionary, "label", "inner").select("text", "label", "label_id", "split")
