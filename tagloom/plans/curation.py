@@ -22,7 +22,7 @@ from tagloom.functions.text import clean_text, strip_ws, truncate_text
 from tagloom.operators import dedup, sampling
 from tagloom.operators.joins import broadcast_checked
 from tagloom.plans.scoring import FP32_EXPORT
-from tagloom.session import fresh_output_dir, read_table
+from tagloom.session import fresh_output_dir, materialize, read_table
 from tagloom.sources import files
 from tagloom.sources.posts import read_json_corpus
 
@@ -63,12 +63,13 @@ def curate(
     seed=SEED,
 ) -> tuple[DataFrame, DataFrame]:
     """The curated ``id, content, label`` rows and a one-row statistics table (not yet written)."""
-    pool = candidate_rows(spark, tables_dir, min_len)
+    pool = materialize(candidate_rows(spark, tables_dir, min_len), "curation-pool")
     known = _known(spark, tables_dir, model_id)
     kept = pool.join(known, F.col("label") == F.col("_known"), "left_semi")
     dropped = pool.join(known, F.col("label") == F.col("_known"), "left_anti")
 
     capped = sampling.cap_per_class(kept, ["post_id"], target=target, seed=seed, salt="balance")
+    capped = materialize(capped, "curation-capped")
     parts = [capped.select("post_id", "label", "text", F.lit(ORIGINAL).alias("origin"), F.lit(0).alias("slot"))]
     variants = None
     if augment:

@@ -15,7 +15,7 @@ from tagloom.functions.augment import augment_text
 from tagloom.functions.hashing import seeded_uuid
 from tagloom.functions.text import clean_text, has_visible_char, raw_text, strip_ws, truncate_text
 from tagloom.operators import dedup, labels, sampling
-from tagloom.session import fresh_output_dir, read_table
+from tagloom.session import fresh_output_dir, materialize, read_table
 from tagloom.sources import files
 from tagloom.sources.posts import distinct_posts, read_json_corpus, split_of
 
@@ -154,27 +154,33 @@ def prior_bias(spark: SparkSession, tables_dir: str, tau: float = 1.0) -> DataFr
     return labels.class_prior_bias(training_rows(spark, tables_dir), tau=tau)
 
 
+def _pair_rows(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
+    """The (label, text) rows written once, since ranking reads them several times."""
+    return materialize(label_text_pairs(spark, tables_dir).select("post_id", "label", *cols), "label-text-pairs")
+
+
 def random_split(spark: SparkSession, tables_dir: str, train_ratio: float = 0.8, seed=SEED) -> DataFrame:
     """Exact seeded train/dev split of the (label, text) rows."""
-    rows = label_text_pairs(spark, tables_dir).select("post_id", "label")
+    rows = _pair_rows(spark, tables_dir)
     return sampling.random_split(rows, ["post_id"], train_ratio=train_ratio, seed=seed)
 
 
 def stratified_split(spark: SparkSession, tables_dir: str, test_size: float = 0.2, seed=SEED) -> DataFrame:
     """Stratified train/validation split of the (label, text) rows."""
-    rows = label_text_pairs(spark, tables_dir).select("post_id", "label")
+    rows = _pair_rows(spark, tables_dir)
     return sampling.stratified_split(rows, ["post_id"], test_size=test_size, seed=seed)
 
 
 def stratified_limit(spark: SparkSession, tables_dir: str, n: int | None = 20_000, seed=SEED) -> DataFrame:
     """The train side of the stratified split, shrunk to ``n`` rows in class proportion."""
     train = stratified_split(spark, tables_dir, seed=seed).filter(F.col("split") == "train").drop("split")
+    train = materialize(train, "train-rows")
     return sampling.stratified_limit(train, ["post_id"], n=n, seed=seed)
 
 
 def capped_rows(spark: SparkSession, tables_dir: str, target: int = 4000, seed=SEED) -> DataFrame:
     """At most ``target`` random (label, text) rows per label, with their text."""
-    rows = label_text_pairs(spark, tables_dir)
+    rows = _pair_rows(spark, tables_dir, "text")
     return sampling.cap_per_class(rows, ["post_id"], target=target, seed=seed)
 
 
@@ -185,7 +191,7 @@ def cap_per_class(spark: SparkSession, tables_dir: str, target: int = 4000, seed
 
 def oversample_minority(spark: SparkSession, tables_dir: str, target: int = 4000, seed=SEED) -> DataFrame:
     """Copies that fill each short class of the capped rows up to ``target``."""
-    capped = capped_rows(spark, tables_dir, target=target, seed=seed)
+    capped = materialize(capped_rows(spark, tables_dir, target=target, seed=seed), "capped-rows")
     out = sampling.oversample_minority(capped, ["post_id"], target=target, seed=seed)
     return out.select("label", "slot", "post_id", "text")
 
@@ -194,7 +200,7 @@ def augment_minority(
     spark: SparkSession, tables_dir: str, target: int = 4000, max_per_class: int = 1000, seed=SEED
 ) -> DataFrame:
     """Augmented variants for each short class of the capped rows."""
-    capped = capped_rows(spark, tables_dir, target=target, seed=seed)
+    capped = materialize(capped_rows(spark, tables_dir, target=target, seed=seed), "capped-rows")
     out = sampling.augment_minority(capped, ["post_id"], target=target, max_per_class=max_per_class, seed=seed)
     return out.select("label", "slot", "post_id", "text")
 
@@ -202,6 +208,7 @@ def augment_minority(
 def balanced_resample(spark: SparkSession, tables_dir: str, seed=SEED, epoch: int = 0) -> DataFrame:
     """One epoch of class-balanced draws over the train side of the stratified split."""
     train = stratified_split(spark, tables_dir, seed=seed).filter(F.col("split") == "train").drop("split")
+    train = materialize(train, "train-rows")
     return sampling.balanced_resample(train, ["post_id"], seed=seed, epoch=epoch).select("draw", "post_id", "label")
 
 

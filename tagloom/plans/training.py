@@ -18,7 +18,7 @@ from tagloom.functions.text import strip_ws
 from tagloom.operators import labels as L
 from tagloom.operators import metrics, sampling, training
 from tagloom.operators.joins import broadcast_checked
-from tagloom.session import fresh_output_dir, read_table
+from tagloom.session import fresh_output_dir, materialize, read_table
 from tagloom.sources.posts import distinct_posts
 
 SEED = 42
@@ -44,7 +44,7 @@ def _indexed(rows: DataFrame, label_names: list[str]) -> DataFrame:
 
 
 def _prepare(spark: SparkSession, tables_dir: str):
-    rows = labelled_vectors(spark, tables_dir)
+    rows = materialize(labelled_vectors(spark, tables_dir), "labelled-vectors")
     train = rows.filter(~F.col("held_out"))
     dictionary = L.label_dictionary(train)
     names = [r["label"] for r in dictionary.orderBy("label_id").collect()]
