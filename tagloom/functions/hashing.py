@@ -49,4 +49,4 @@ def uniform_choice(options: list[str], u: Column) -> Column:
     """Pick one of ``options`` with the uniform draw ``u``."""
     n = len(options)
     idx = F.least(F.floor(u * n).cast("int"), F.lit(n - 1)) + 1
-    return F.element_at(F.array(*[F.lit(o) for o in options]), idx)
+    return F.try_element_at(F.array(*[F.lit(o) for o in options]), idx)

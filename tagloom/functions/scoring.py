@@ -37,7 +37,7 @@ def argmax(a: Column | str) -> Column:
 def top_two_gap(p: Column | str) -> Column:
     """Largest minus second-largest value (the margin); needs two or more values."""
     s = F.sort_array(_c(p), asc=False)
-    return F.element_at(s, 1) - F.element_at(s, 2)
+    return F.try_element_at(s, F.lit(1)) - F.try_element_at(s, F.lit(2))
 
 
 def entropy(p: Column | str, eps: float = 1e-8) -> Column:
@@ -73,7 +73,7 @@ def predict(df: DataFrame, logits: str, labels: Column | str, prefix: str = "")
     p = f"{prefix}probs"
     df = softmax(df, logits, p)
     df = df.withColumn(f"{prefix}pred_id", argmax(logits))
-    df = df.withColumn(f"{prefix}pred_label", F.element_at(_c(labels), F.col(f"{prefix}pred_id") + 1))
+    df = df.withColumn(f"{prefix}pred_label", F.try_element_at(_c(labels), F.col(f"{prefix}pred_id") + 1))
     df = df.withColumn(f"{prefix}conf", F.array_max(p))
     df = df.withColumn(f"{prefix}margin", top_two_gap(p))
     df = df.withColumn(f"{prefix}entropy", entropy(p))
@@ -87,10 +87,10 @@ def log_sum_exp(z: Column | str) -> Column:
 
 def cross_entropy(z: Column | str, y: Column | str) -> Column:
     """``logsumexp(z) - z[y]`` for a 0-based class index ``y``."""
-    return log_sum_exp(z) - F.element_at(_c(z), _c(y) + 1)
+    return log_sum_exp(z) - F.try_element_at(_c(z), _c(y) + 1)
 
 
 def focal_loss(p: Column | str, y: Column | str, alpha: Column | str, gamma: float = 2.0) -> Column:
     """``alpha * (1 - pt)^gamma * -ln(pt)`` with ``pt = clip(p[y], 1e-6, 1)``."""
-    pt = F.least(F.greatest(F.element_at(_c(p), _c(y) + 1), F.lit(1e-6)), F.lit(1.0))
+    pt = F.least(F.greatest(F.try_element_at(_c(p), _c(y) + 1), F.lit(1e-6)), F.lit(1.0))
     return _c(alpha) * F.pow(1 - pt, gamma) * -F.log(pt)

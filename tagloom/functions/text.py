@@ -82,3 +82,19 @@ def one_line(c: Column | str) -> Column:
 def strip_replacement_chars(c: Column | str) -> Column:
     """Drop U+FFFD, which marks bytes that could not be decoded."""
     return F.replace(_col(c), F.lit("\ufffd"), F.lit(""))
+
+
+# A finite decimal number as written in a cell: optional sign, digits with an
+# optional point (or a point and digits), optional exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def finite_number(c: Column | str) -> Column:
+    """The cell's value when, stripped of whitespace, it is a finite decimal number; else null.
+
+    Stricter than a cast, which would also accept forms such as ``1d``,
+    ``NaN`` or ``Infinity``.
+    """
+    t = strip_ws(c)
+    d = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return F.when(d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)

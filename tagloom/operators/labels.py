@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.text import strip_ws
+from tagloom.functions.text import finite_number, strip_ws
 from tagloom.operators.joins import broadcast_checked, broadcast_derived
 
 # Codes of the four-class upload scheme, in code order 0..3.
@@ -44,17 +44,20 @@ def code_of(c: Column) -> Column:
 
     Null when the cell is not a finite number ('nan', blanks and words are not).
     """
-    d = strip_ws(c).try_cast("double")
-    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
-    return F.when(finite, F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d)))
+    d = finite_number(c)
+    return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
 
 
 def decode_code(c: Column, names: Sequence[str] = CODE_LABELS) -> Column:
-    """Name of a whole-number code in ``0 .. len(names)-1``; null for anything else."""
-    d = strip_ws(c).try_cast("double")
-    valid = d.isNotNull() & ~F.isnan(d) & (d == F.floor(d)) & (d >= 0) & (d < len(names))
+    """Name of a whole-number code in ``0 .. len(names)-1``; null for anything else.
+
+    ``try_element_at`` rather than ``element_at``: in generated code the latter
+    returns the last element of a literal array for a null index.
+    """
+    d = finite_number(c)
+    valid = d.isNotNull() & (d == F.floor(d)) & (d >= 0) & (d < len(names))
     idx = F.when(valid, d.cast("int") + 1)
-    return F.element_at(F.array(*[F.lit(n) for n in names]), idx)
+    return F.try_element_at(F.array(*[F.lit(n) for n in names]), idx)
 
 
 def label_dictionary(df: DataFrame, label_col: str = "label") -> DataFrame:

@@ -138,7 +138,7 @@ def score_onnx(
 def first_token(hidden: Column | str) -> Column:
     """The first token's vector of a per-token hidden-state column."""
     h = F.col(hidden) if isinstance(hidden, str) else hidden
-    return F.element_at(h, 1)
+    return F.try_element_at(h, F.lit(1))
 
 
 def segment_means(vec: Column | str, bounds: Sequence[int] = (100, 200)) -> Column:

@@ -75,7 +75,7 @@ class LinearModel:
         z = self.logits(df, x, "_z", with_bias)
         idx = F.array_position(F.col("_z"), F.array_max("_z"))
         names = F.array(*[F.lit(lab) for lab in self.labels])
-        return z.withColumn(out, F.element_at(names, idx.cast("int"))).drop("_z")
+        return z.withColumn(out, F.try_element_at(names, idx.cast("int"))).drop("_z")
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:

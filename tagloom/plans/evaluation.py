@@ -157,8 +157,8 @@ def adjusted_predictions(spark: SparkSession, tables_dir: str, model_id: int = F
                     lambda x: x["b"]).alias("_bias")
     )
     s = s.join(broadcast_derived(vec, "logit-bias"), "_labels", "inner").withColumn("_adj", add_bias("logits", "_bias"))
-    plain = F.element_at("_labels", F.array_position("logits", F.array_max("logits")).cast("int"))
-    adjusted = F.element_at("_labels", F.array_position("_adj", F.array_max("_adj")).cast("int"))
+    plain = F.try_element_at("_labels", F.array_position("logits", F.array_max("logits")).cast("int"))
+    adjusted = F.try_element_at("_labels", F.array_position("_adj", F.array_max("_adj")).cast("int"))
     return s.select("post_id", plain.alias("pred_label"), adjusted.alias("adjusted_pred_label"))
 
 

@@ -29,3 +29,15 @@ def test_name_column_beats_number_column(spark):
     rows += [(2, i, ["t", str(i % 3)]) for i in range(1, 6)]
     got = {r["file_id"]: (r["label_col"], r["rule"]) for r in detect_label_by_name(_records(spark, rows)).collect()}
     assert got[1] == (1, "name") and got[2] == (1, "number")
+
+
+def test_decode_code_keeps_only_whole_codes(spark):
+    from pyspark.sql import functions as F
+
+    from tagloom.operators.labels import decode_code
+
+    cells = ["0", " 2.0", "3.5", "4", "1d", "NaN", "Infinity", "nan", "", "-0", "1e0", ".0", None, "3", "-1"]
+    want = ["joy", "disgust", None, None, None, None, None, None, None, "joy", "anger", "joy", None, "depress", None]
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
+    got = [r[0] for r in df.orderBy("i").select(decode_code(F.col("c"))).collect()]
+    assert got == want
