@@ -21,6 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+MODEL_SCHEMA = (
+    "labels array<string>, label2id map<string,int>, weights array<array<double>>, "
+    "intercept array<double>, bias array<double>, info string"
+)
+
+
 @dataclass
 class LinearModel:
     """Coefficients of a K-class linear softmax model over D features."""
@@ -40,19 +46,15 @@ class LinearModel:
             "bias": None if self.bias is None else [float(v) for v in self.bias],
             "info": json.dumps(self.info, sort_keys=True),
         }
-        schema = (
-            "labels array<string>, label2id map<string,int>, weights array<array<double>>, "
-            "intercept array<double>, bias array<double>, info string"
-        )
-        return spark.createDataFrame([row], schema)
+        return spark.createDataFrame([row], MODEL_SCHEMA)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """One JSON row: label list and map, weights, intercept, bias and training info."""
-        self.to_frame(spark).coalesce(1).write.mode("error").json(path)
+        self.to_frame(spark).coalesce(1).write.mode("error").option("ignoreNullFields", "false").json(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> LinearModel:
-        r = spark.read.json(path).first()
+        r = spark.read.schema(MODEL_SCHEMA).json(path).first()
         return LinearModel(
             labels=list(r["labels"]),
             weights=np.array(r["weights"], dtype=float),

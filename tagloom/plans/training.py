@@ -175,3 +175,69 @@ def train_two_stage(
     )
     _save(spark, final, base, "model")
     return _report(final, rows, with_bias=True)
+
+
+def _align_head(model: training.LinearModel, names: list[str], dim: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The saved coefficients when the label sets agree, else a fresh zero head for ``names``."""
+    if set(model.labels) == set(names) and model.weights.shape[1] == dim:
+        order = [model.labels.index(n) for n in names]
+        return model.weights[order].copy(), model.intercept[order].copy(), False
+    return np.zeros((len(names), dim)), np.zeros(len(names)), True
+
+
+def continue_training(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    start_model: str | None = None,
+    epochs: int = 4,
+    patience: int = 2,
+    steps: int = 10,
+    lr: float = 0.05,
+    smoothing: float = 0.05,
+) -> DataFrame:
+    """Warm-start a saved model and train on under smoothed class-weighted cross-entropy.
+
+    ``start_model`` is a folder saved by these jobs; without one, the plain
+    classifier is trained first and saved as the start. If the training rows'
+    label set differs from the model's, the head is rebuilt for the sorted new
+    labels. Each epoch is ``steps`` full-batch steps, then held-out macro-F1;
+    training stops after ``patience`` epochs without a gain, and the best
+    epoch's model is saved as ``best``. Returns one row per epoch run.
+    """
+    rows, train, names = _prepare(spark, tables_dir)
+    base = out_dir or fresh_output_dir(spark, "continued")
+    if start_model is None:
+        train_classifier(spark, tables_dir, out_dir=os.path.join(base, "start"))
+        start_model = os.path.join(base, "start", "model")
+    start = training.LinearModel.load(spark, start_model)
+    counts = _class_table(train, names)["n"]
+    k = len(names)
+    freq = (counts + smoothing) / (counts.sum() + smoothing * k)
+    weights = (1.0 / freq) / (1.0 / freq).mean()
+    wt = spark.createDataFrame([(x, float(w)) for x, w in zip(names, weights)], "label string, w double")
+    data = _indexed(train, names).join(broadcast_checked(wt), "label", "inner").select("x", "y", "w")
+    W, b, rebuilt = _align_head(start, names, len(_dim(data)))
+    data = data.persist()
+    history, best_f1, best_epoch, since_best = [], -1.0, 0, 0
+    for epoch in range(1, epochs + 1):
+        W, b, losses = training.fit_gradient(
+            lambda e: data, k, W.shape[1], epochs=1, steps_per_epoch=steps, lr=lr, init=(W, b), loss="ce"
+        )
+        model = training.LinearModel(names, W, b, info={"epoch": epoch, "rebuilt_head": rebuilt})
+        f1 = metrics.summary(_report(model, rows)).first()
+        improved = f1["macro_f1"] > best_f1
+        if improved:
+            best_f1, best_epoch, since_best = f1["macro_f1"], epoch, 0
+            best = model
+        else:
+            since_best += 1
+        history.append((epoch, float(losses[-1]), float(f1["accuracy"]), float(f1["macro_f1"]), rebuilt))
+        if since_best >= patience:
+            break
+    data.unpersist()
+    best.info.update({"loss": "smoothed_weighted_cross_entropy", "class_weights": dict(zip(names, weights.tolist()))})
+    _save(spark, best, base, "best")
+    schema = "epoch int, train_loss double, accuracy double, macro_f1 double, rebuilt_head boolean"
+    out = spark.createDataFrame(history, schema)
+    return out.withColumn("best", out["epoch"] == best_epoch)
