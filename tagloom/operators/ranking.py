@@ -1,4 +1,4 @@
-"""Exact, seeded ranks and running sums that never put a whole group on one task.
+"""Exact, seeded ranks and slot expansion that never put a whole group on one task.
 
 A plain ``row_number().over(Window.partitionBy(label).orderBy(u))`` sorts each
 class in a single task; with a handful of classes and one of them holding a
@@ -77,36 +77,6 @@ def rank_by(
     )
 
 
-def running_sum(
-    df: DataFrame,
-    value_col: str,
-    by: Sequence[str],
-    order_col: str,
-    out_col: str,
-    block_size: int = 4096,
-    inclusive: bool = True,
-) -> DataFrame:
-    """Running sum of ``value_col`` over ``order_col`` (an integer) within ``by``.
-
-    Rows are grouped in blocks of ``block_size`` consecutive order values; the
-    sum inside a block is a bounded window, the sum of earlier blocks comes
-    from a small per-block table. No group is ever sorted in one task.
-    """
-    blk = "_blk"
-    df = df.withColumn(blk, F.floor(F.col(order_col) / block_size).cast("long"))
-    totals = df.groupBy(*by, blk).agg(F.sum(value_col).alias("_bt"))
-    w_off = Window.partitionBy(*by).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, blk, F.coalesce(F.sum("_bt").over(w_off), F.lit(0)).alias("_boff"))
-    frame_end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*by, blk).orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
-    inner = F.coalesce(F.sum(value_col).over(w), F.lit(0))
-    return (
-        df.join(offsets, on=[*by, blk], how="inner")
-        .withColumn(out_col, F.col("_boff") + inner)
-        .drop("_boff", blk)
-    )
-
-
 def expand_slots(
     df: DataFrame,
     count_col: str,

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import strip_replacement_chars
 from tagloom.operators.joins import broadcast_derived
-from tagloom.operators.ranking import running_sum
+from tagloom.session import materialize
 
 # Candidate delimiters, in tie-breaking order.
 DELIMITERS = (",", ";", "\t")
@@ -65,46 +65,73 @@ def _unquote(c: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
 
 
-def assemble_records(lines: DataFrame, strip_undecodable: bool = True) -> DataFrame:
-    """Physical lines -> records ``(file_id, line_no, record)``.
+# Lines per block of the record-boundary pass; each block is sorted by one task.
+BLOCK_LINES = 4096
 
-    ``line_no`` is the record's first line; lines of one record are joined
-    with LF. Empty records (blank lines) are dropped. With
-    ``strip_undecodable`` the U+FFFD marks of undecodable bytes are removed.
+
+def assemble_records(lines: DataFrame, strip_undecodable: bool = True, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Physical lines -> records ``(file_id, line_no, offset, record)``.
+
+    ``line_no`` is the record's first line and ``offset`` the character
+    position where it starts in its file (each line counts one extra
+    character for its line break); lines of one record are joined with LF.
+    Empty records (blank lines) are dropped. With ``strip_undecodable`` the
+    U+FFFD marks of undecodable bytes are removed first.
+
+    A line starts a record when the quotes on the earlier lines of its file
+    are even in number. One pass over blocks of ``block_lines`` lines finds
+    it: inside a block the quote parity is a bounded window; per block the
+    starts are counted for both possible entering parities; a window over the
+    small block table then fixes each block's entering parity, the records
+    before it and its character offset. No file is ever sorted in one task.
     """
     line = strip_replacement_chars("line") if strip_undecodable else F.col("line")
     ls = lines.select("file_id", "line_no", line.alias("line"))
     ls = ls.withColumn("_q", F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit(""))))
-    ls = running_sum(ls, "_q", ["file_id"], "line_no", "_q_before", inclusive=False)
-    ls = ls.withColumn("_start", F.when(F.col("_q_before") % 2 == 0, 1).otherwise(0))
-    ls = running_sum(ls, "_start", ["file_id"], "line_no", "_rec")
-    recs = ls.groupBy("file_id", "_rec").agg(
+    ls = ls.withColumn("_len", F.length("line") + 1)
+    ls = ls.withColumn("_blk", F.floor(F.col("line_no") / block_lines).cast("long"))
+    w_in = Window.partitionBy("file_id", "_blk").orderBy("line_no")
+    before = w_in.rowsBetween(Window.unboundedPreceding, -1)
+    ls = ls.withColumn("_qb", F.coalesce(F.sum("_q").over(before), F.lit(0)))
+    ls = ls.withColumn("_lb", F.coalesce(F.sum("_len").over(before), F.lit(0)))
+    ls = ls.withColumn("_p", F.col("_qb") % 2)
+    blocks = ls.groupBy("file_id", "_blk").agg(
+        F.sum("_q").alias("_blk_quotes"),
+        F.sum("_len").alias("_blk_chars"),
+        F.count_if(F.col("_p") == 0).alias("_starts_even"),
+        F.count_if(F.col("_p") == 1).alias("_starts_odd"),
+    )
+    w_blk = Window.partitionBy("file_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_entry_parity", F.coalesce(F.sum("_blk_quotes").over(w_blk), F.lit(0)) % 2)
+    blocks = blocks.withColumn("_chars_before", F.coalesce(F.sum("_blk_chars").over(w_blk), F.lit(0)))
+    blocks = blocks.withColumn("_blk_starts", F.when(F.col("_entry_parity") == 0, F.col("_starts_even")).otherwise(F.col("_starts_odd")))
+    blocks = blocks.withColumn("_recs_before", F.coalesce(F.sum("_blk_starts").over(w_blk), F.lit(0)))
+    offsets = blocks.select("file_id", "_blk", "_entry_parity", "_chars_before", "_recs_before")
+    j = ls.join(offsets, ["file_id", "_blk"], "inner")
+    j = j.withColumn("_start", F.when((F.col("_entry_parity") + F.col("_p")) % 2 == 0, 1).otherwise(0))
+    j = j.withColumn("_rec", F.col("_recs_before") + F.sum("_start").over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
+    j = j.withColumn("_off", F.col("_chars_before") + F.col("_lb"))
+    recs = j.groupBy("file_id", "_rec").agg(
         F.min("line_no").alias("line_no"),
+        F.min("_off").alias("offset"),
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
     )
-    recs = recs.select("file_id", "line_no", F.array_join(F.col("_parts.line"), "\n").alias("record"))
+    recs = recs.select("file_id", "line_no", "offset", F.array_join(F.col("_parts.line"), "\n").alias("record"))
     return recs.filter(F.col("record") != "")
 
 
-def _file_prefix(lines: DataFrame) -> DataFrame:
-    """Records made of the first ``SNIFF_CHARS`` characters of each file."""
-    ls = lines.select("file_id", "line_no", strip_replacement_chars("line").alias("line"))
-    ls = ls.withColumn("_len", F.length("line") + 1)
-    ls = running_sum(ls, "_len", ["file_id"], "line_no", "_off", inclusive=False)
-    ls = ls.filter(F.col("_off") < SNIFF_CHARS)
-    ls = ls.withColumn("line", F.substring("line", F.lit(1), F.lit(SNIFF_CHARS) - F.col("_off").cast("int")))
-    return assemble_records(ls.select("file_id", "line_no", "line"), strip_undecodable=False)
-
-
-def sniff_delimiters(lines: DataFrame, candidates: Sequence[str] = DELIMITERS) -> DataFrame:
+def sniff_delimiters(records: DataFrame, candidates: Sequence[str] = DELIMITERS) -> DataFrame:
     """``(file_id, delimiter)``: the candidate that gives the most consistent cell count.
 
-    Over the records of a file's first 4,096 characters, a candidate scores
-    the number of records sharing its most common cell count of two or more;
-    the highest score wins, ties in candidate order. A file no candidate
-    splits gets the first candidate.
+    Judged on the records of a file's first 4,096 characters (``records`` as
+    ``assemble_records`` makes them, the last one cut at that boundary), a
+    candidate scores the number of records sharing its most common cell count
+    of two or more; the highest score wins, ties in candidate order. A file no
+    candidate splits gets the first candidate.
     """
-    prefix = _file_prefix(lines)
+    prefix = records.filter(F.col("offset") < SNIFF_CHARS).select(
+        "file_id", F.substring("record", F.lit(1), F.lit(SNIFF_CHARS) - F.col("offset").cast("int")).alias("record")
+    )
     opts = F.array(
         *[F.struct(F.lit(i).alias("ci"), F.lit(d).alias("d")) for i, d in enumerate(candidates)]
     )
@@ -114,16 +141,20 @@ def sniff_delimiters(lines: DataFrame, candidates: Sequence[str] = DELIMITERS) -
     counts = per.groupBy("file_id", "c", "cells").agg(F.count(F.lit(1)).alias("n"))
     score = counts.groupBy("file_id", "c").agg(F.max("n").alias("score"))
     best = score.groupBy("file_id").agg(F.max_by("c", F.struct("score", -F.col("c.ci"))).alias("c"))
-    files = lines.select("file_id").distinct()
+    files = records.select("file_id").distinct()
     return files.join(best.select("file_id", F.col("c.d").alias("delimiter")), "file_id", "left").select(
         "file_id", F.coalesce("delimiter", F.lit(candidates[0])).alias("delimiter")
     )
 
 
 def read_sniffed(lines: DataFrame, candidates: Sequence[str] = DELIMITERS) -> DataFrame:
-    """Every record of every upload: ``file_id, line_no, delimiter, cells``."""
-    recs = assemble_records(lines)
-    delims = sniff_delimiters(lines, candidates)
+    """Every record of every upload: ``file_id, line_no, delimiter, cells``.
+
+    The assembled records are written once; the delimiter is sniffed from
+    them and they are cut into cells with it.
+    """
+    recs = materialize(assemble_records(lines), "upload-record-text")
+    delims = sniff_delimiters(recs, candidates)
     out = recs.join(broadcast_derived(delims, "upload-delimiters"), "file_id", "inner")
     return out.select("file_id", "line_no", "delimiter", split_cells(F.col("record"), F.col("delimiter")).alias("cells"))
 
