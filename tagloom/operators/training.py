@@ -3,7 +3,7 @@
 Plain and class-weighted cross-entropy use MLlib's multinomial logistic
 regression. Losses MLlib lacks (focal loss, cross-entropy of logits plus a
 fixed bias) use a gradient job: every pass, each partition sums its loss and
-gradient with numpy over Arrow batches and returns one small row; the driver
+gradient with numpy over Arrow batches (no per-row conversion) and returns one small row; the driver
 adds those rows and keeps only the K x (D + 1) coefficients.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,7 +87,7 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def _partial_gradient(params: dict):
-    """Per-partition loss and gradient sums for the current coefficients."""
+    """Per-partition loss and gradient sums for the current coefficients, over Arrow batches."""
     W = np.asarray(params["W"])
     b = np.asarray(params["b"])
     loss_kind = params["loss"]
@@ -96,22 +96,23 @@ def _partial_gradient(params: dict):
     shift = np.asarray(params["shift"]) if params.get("shift") is not None else 0.0
     K, D = W.shape
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gW = np.zeros((K, D))
         gb = np.zeros(K)
         loss = 0.0
         wsum = 0.0
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
                 continue
-            X = np.stack(pdf["x"].to_numpy()).astype(float)
-            y = pdf["y"].to_numpy().astype(int)
-            w = pdf["w"].to_numpy().astype(float)
+            X = batch.column("x").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(n, D)
+            y = batch.column("y").to_numpy(zero_copy_only=False).astype(int)
+            w = batch.column("w").to_numpy(zero_copy_only=False).astype(float)
             z = X @ W.T + b + shift
             p = _softmax(z)
             onehot = np.zeros_like(p)
-            onehot[np.arange(len(y)), y] = 1.0
-            py = p[np.arange(len(y)), y]
+            onehot[np.arange(n), y] = 1.0
+            py = p[np.arange(n), y]
             ce = -np.log(np.clip(py, 1e-300, None))
             if loss_kind == "focal":
                 pt = np.clip(py, 1e-6, 1.0)
@@ -129,13 +130,19 @@ def _partial_gradient(params: dict):
             gb += g.sum(axis=0)
             loss += float((row_loss * w).sum())
             wsum += float(w.sum())
-        yield pd.DataFrame(
-            {"gW": [gW.ravel().tolist()], "gb": [gb.tolist()], "loss": [loss], "wsum": [wsum]}
+        yield pa.RecordBatch.from_pydict(
+            {"gW": [gW.ravel().tolist()], "gb": [gb.tolist()], "loss": [loss], "wsum": [wsum]},
+            schema=_GRAD_ARROW_SCHEMA,
         )
 
     return run
 
 
+_GRAD_ARROW_SCHEMA = pa.schema(
+    [("gW", pa.list_(pa.float64())), ("gb", pa.list_(pa.float64())), ("loss", pa.float64()), ("wsum", pa.float64())]
+)
+
+
 _GRAD_SCHEMA = T.StructType(
     [
         T.StructField("gW", T.ArrayType(T.DoubleType())),
@@ -153,7 +160,9 @@ def loss_and_gradient(train: DataFrame, W: np.ndarray, b: np.ndarray, **loss) ->
         params["alpha"] = list(params["alpha"])
     if params.get("shift") is not None:
         params["shift"] = list(params["shift"])
-    parts = train.mapInPandas(_partial_gradient(params), _GRAD_SCHEMA).collect()
+    rows = train.select(F.col("x").cast("array<double>").alias("x"), F.col("y").cast("int").alias("y"),
+                        F.col("w").cast("double").alias("w"))
+    parts = rows.mapInArrow(_partial_gradient(params), _GRAD_SCHEMA).collect()
     K, D = W.shape
     gW = np.zeros(K * D)
     gb = np.zeros(K)
