@@ -21,6 +21,8 @@ from tagloom.functions.hashing import seeded_uuid
 from tagloom.functions.text import clean_text, strip_ws, truncate_text
 from tagloom.operators import dedup, sampling
 from tagloom.operators.joins import broadcast_checked
+from tagloom.functions.scoring import predict
+from tagloom.plans.evaluation import model_scores
 from tagloom.plans.scoring import FP32_EXPORT
 from tagloom.session import fresh_output_dir, materialize, read_table
 from tagloom.sources import files
@@ -61,12 +63,30 @@ def curate(
     max_chars: int = 256,
     final_dedup: bool = True,
     seed=SEED,
+    auto_label: bool = False,
+    conf_threshold: float = 0.5,
 ) -> tuple[DataFrame, DataFrame]:
-    """The curated ``id, content, label`` rows and a one-row statistics table (not yet written)."""
+    """The curated ``id, content, label`` rows and a one-row statistics table (not yet written).
+
+    Labelled mode keeps rows whose normalised label the model knows. Auto
+    mode (``auto_label``, or when no row has a label) labels every row the
+    model scored with its prediction and keeps those with confidence at
+    least ``conf_threshold``; rows the model did not score are counted apart.
+    """
     pool = materialize(candidate_rows(spark, tables_dir, min_len), "curation-pool")
-    known = _known(spark, tables_dir, model_id)
-    kept = pool.join(known, F.col("label") == F.col("_known"), "left_semi")
-    dropped = pool.join(known, F.col("label") == F.col("_known"), "left_anti")
+    auto = auto_label or pool.filter(F.col("label").isNotNull()).limit(1).count() == 0
+    if auto:
+        preds = predict(model_scores(spark, tables_dir, model_id), "logits", "_labels")
+        scored = pool.drop("label").join(preds.select("post_id", "pred_label", "conf"), "post_id", "left")
+        kept = scored.filter(F.col("conf") >= conf_threshold).select(
+            "post_id", "source", "text", F.col("pred_label").alias("label")
+        )
+        low = scored.filter(F.col("conf") < conf_threshold)
+        unscored = scored.filter(F.col("conf").isNull())
+    else:
+        known = _known(spark, tables_dir, model_id)
+        kept = pool.join(known, F.col("label") == F.col("_known"), "left_semi")
+        dropped = pool.join(known, F.col("label") == F.col("_known"), "left_anti")
 
     capped = sampling.cap_per_class(kept, ["post_id"], target=target, seed=seed, salt="balance")
     capped = materialize(capped, "curation-capped")
@@ -102,12 +122,12 @@ def curate(
         lab = F.col("label") if by_label else F.lit(None).cast("string")
         return g.agg(F.count(F.lit(1)).alias("n")).select(F.lit(kind).alias("kind"), lab.alias("label"), "n")
 
-    tallies = [
-        tally(pool, "total_in", False),
-        tally(dropped, "dropped_unknown_label", False),
-        tally(out, "after_total", False),
-        tally(out, "class_dist", True),
-    ]
+    tallies = [tally(pool, "total_in", False), tally(out, "after_total", False), tally(out, "class_dist", True)]
+    if auto:
+        tallies += [tally(kept, "auto_labeled", False), tally(low, "auto_dropped_low_conf", False),
+                    tally(unscored, "auto_unscored", False)]
+    else:
+        tallies.append(tally(dropped, "dropped_unknown_label", False))
     if variants is not None:
         tallies.append(tally(variants, "augment_count", True))
     t = tallies[0]
@@ -121,10 +141,16 @@ def curate(
         entries = F.collect_list(F.when(F.col("kind") == kind, F.struct("label", "n")))
         return F.map_from_entries(F.sort_array(entries)).alias(kind)
 
+    mode = (
+        [F.lit(conf_threshold).alias("auto_conf_thres"), scalar("auto_labeled"), scalar("auto_dropped_low_conf"),
+         scalar("auto_unscored")]
+        if auto
+        else [scalar("dropped_unknown_label")]
+    )
     stats = t.agg(
         scalar("total_in"),
-        F.lit(False).alias("auto_label"),
-        scalar("dropped_unknown_label"),
+        F.lit(auto).alias("auto_label"),
+        *mode,
         scalar("after_total"),
         per_label("class_dist"),
         F.lit(target).cast("int").alias("target_per_class"),

@@ -44,3 +44,15 @@ def test_without_final_dedup_every_class_is_full(spark):
     dist = stats.first()["class_dist"]
     assert set(dist.values()) == {40}
     assert rows.count() == 40 * len(dist)
+
+
+def test_auto_mode_labels_confident_scored_rows(spark):
+    d = tables_dir("sf0.001")
+    rows, stats = curation.curate(spark, d, target=40, augment_max_per_class=15, auto_label=True, conf_threshold=0.5)
+    s = stats.first()
+    assert s["auto_label"] is True and s["auto_conf_thres"] == 0.5
+    assert s["auto_labeled"] + s["auto_dropped_low_conf"] + s["auto_unscored"] == s["total_in"]
+    names = set(spark.read.parquet(f"{d}/models.parquet").filter("model_id = 9301").first()["labels"])
+    assert set(s["class_dist"]) <= names
+    assert s["after_total"] == rows.count() == sum(s["class_dist"].values())
+    assert "dropped_unknown_label" not in stats.columns
