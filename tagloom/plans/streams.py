@@ -7,6 +7,8 @@ with a folder of your own.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.session import fresh_output_dir, read_table
@@ -16,12 +18,12 @@ from tagloom.streaming import posts as S
 def ingest_posts_stream(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
     """Posts read as a stream into a deduplicated corpus table; unusable rows quarantined."""
     table, checkpoint = S.stream_dirs(base_dir or fresh_output_dir(spark, "ingest-posts"))
-    stream = S.post_stream(spark, tables_dir, "posts.parquet")
+    stream = S.table_stream(spark, os.path.join(tables_dir, "posts.parquet"))
     return S.ingest_posts(spark, stream, table, checkpoint)
 
 
 def stream_label_counts(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
     """Running counts of distinct posts per source and normalised label."""
     table, checkpoint = S.stream_dirs(base_dir or fresh_output_dir(spark, "label-counts"))
-    stream = S.post_stream(spark, tables_dir, "posts.parquet")
+    stream = S.table_stream(spark, os.path.join(tables_dir, "posts.parquet"))
     return S.label_counts(spark, stream, read_table(spark, tables_dir, "label_aliases"), table, checkpoint)

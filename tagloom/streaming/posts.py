@@ -42,6 +42,19 @@ def post_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of a parquet table stored either as one file or as a folder of files.
+
+    The path is inspected through Hadoop's FileSystem, so it works the same
+    on local disk and on cluster storage.
+    """
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isDirectory():
+        return post_stream(spark, path, "*.parquet", max_files_per_trigger)
+    return post_stream(spark, jpath.getParent().toString(), jpath.getName(), max_files_per_trigger)
+
+
 def _batch_writer(table_dir: str, partition_cols: tuple[str, ...] = ()):
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))

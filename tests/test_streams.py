@@ -62,3 +62,13 @@ def test_stop_and_resume_loses_nothing_and_repeats_nothing(spark):
     total = spark.read.parquet(os.path.join(d, "posts.parquet")).select("post_id").distinct().count()
     assert corpus.count() + quarantine.count() == total
     assert rows_of_spark(corpus)
+
+
+def test_table_stream_reads_a_folder_table_too(spark):
+    d = tables_dir("odd")
+    folder = os.path.join(tempfile.mkdtemp(prefix="posts-folder-"), "posts.parquet")
+    spark.read.parquet(os.path.join(d, "posts.parquet")).repartition(3).write.parquet(folder)
+    base = tempfile.mkdtemp(prefix="stream-")
+    table, ck = ST.stream_dirs(base)
+    corpus = ST.ingest_posts(spark, ST.table_stream(spark, folder), table, ck)
+    assert_same_rows(corpus, S.INGESTED_CORPUS_SQL, "odd")
