@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tagloom.functions.scoring import argmax, softmax
 
 
-def score_parity(scores: DataFrame, reference_model: int, candidate_model: int, tol: float = 1e-4) -> DataFrame:
-    """One row checking a candidate model against a reference over the posts the candidate scored.
+def score_parity(scores: DataFrame, source_model: int, candidate_model: int, tol: float = 1e-4) -> DataFrame:
+    """One row checking a candidate model against its source model over the posts the candidate scored.
 
     A post is matched when both logits are present with equal length;
     everything else counts as unmatched. Gaps are the largest absolute
@@ -18,7 +18,7 @@ def score_parity(scores: DataFrame, reference_model: int, candidate_model: int,
     One global aggregate, combined map-side.
     """
     b = scores.filter(F.col("model_id") == candidate_model).select("post_id", F.col("logits").alias("zb"))
-    a = scores.filter(F.col("model_id") == reference_model).select("post_id", F.col("logits").alias("za"))
+    a = scores.filter(F.col("model_id") == source_model).select("post_id", F.col("logits").alias("za"))
     j = b.join(a, "post_id", "left")
     matched = F.col("za").isNotNull() & F.col("zb").isNotNull() & (F.size("za") == F.size("zb"))
     j = j.withColumn("_m", matched)

@@ -18,10 +18,10 @@ INT8_EXPORT = 9302
 
 
 def export_parity(
-    spark: SparkSession, tables_dir: str, reference: int = FP32_EXPORT, candidate: int = INT8_EXPORT, tol: float = 1e-4
+    spark: SparkSession, tables_dir: str, source: int = FP32_EXPORT, candidate: int = INT8_EXPORT, tol: float = 1e-4
 ) -> DataFrame:
     """Top-1 agreement and largest logit and probability gaps of an export against its source."""
-    return parity.score_parity(read_table(spark, tables_dir, "scores"), reference, candidate, tol=tol)
+    return parity.score_parity(read_table(spark, tables_dir, "scores"), source, candidate, tol=tol)
 
 
 def scored_posts(spark: SparkSession, tables_dir: str, model_id: int = FP32_EXPORT) -> DataFrame:
