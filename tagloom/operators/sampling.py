@@ -20,9 +20,10 @@ from tagloom.functions.hashing import unit_hash
 from tagloom.operators.joins import broadcast_derived
 from tagloom.operators.ranking import expand_slots, seeded_rank
 
-# Samples up to this size are taken with a top-k (each task keeps only its best
-# n rows); larger ones use the bucketed rank.
-TOP_K_MAX = 100_000
+# Samples up to this size are taken with a top-k: each task keeps only its best
+# n rows, and one task merges n rows per partition. Larger samples use the
+# bucketed rank, which never gathers more than a bucket in one task.
+TOP_K_MAX = 10_000
 
 
 def _class_sizes(df: DataFrame, label_col: str) -> DataFrame:

@@ -221,7 +221,7 @@ def fit_mllib(train: DataFrame, K: int, weight_col: str | None = None, max_iter:
 
     data = train.select(array_to_vector("x").alias("features"), F.col("y").cast("double").alias("label"), "w")
     lr = LogisticRegression(
-        family="multinomial", maxIter=max_iter, regParam=0.0, standardization=True, tol=1e-8
+        family="multinomial", maxIter=max_iter, regParam=0.0, standardization=True, tol=1e-6
     )
     if weight_col:
         lr = lr.setWeightCol(weight_col)
