@@ -88,9 +88,8 @@ def stratified_split(
     ).select(F.col("_label").alias(label_col), "_quota")
     r = seeded_rank(df, key_cols, seed, salt, by=[label_col], rank_col="_rank")
     r = r.join(broadcast_derived(q, "split-quotas"), on=label_col, how="inner")
-    return r.withColumn(
-        "split", F.when(F.col("_rank") <= F.col("_quota"), "validation").otherwise("train")
-    ).drop("_rank", "_quota", "_u")
+    r = r.withColumn("split", F.when(F.col("_rank") <= F.col("_quota"), "validation").otherwise("train"))
+    return r.select(*df.columns, "split")
 
 
 def stratified_limit(
@@ -110,7 +109,7 @@ def stratified_limit(
     q = q.select(F.col("_label").alias(label_col), "_quota")
     r = seeded_rank(df, key_cols, seed, salt, by=[label_col], rank_col="_rank")
     r = r.join(broadcast_derived(q, "limit-quotas"), on=label_col, how="inner")
-    return r.filter(F.col("_rank") <= F.col("_quota")).drop("_rank", "_quota", "_u")
+    return r.filter(F.col("_rank") <= F.col("_quota")).select(*df.columns)
 
 
 def cap_per_class(

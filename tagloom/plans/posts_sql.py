@@ -135,7 +135,7 @@ q AS (SELECT label, base + CASE WHEN rr <= leftover THEN 1 ELSE 0 END AS quota F
 r AS (SELECT post_id, label,
              row_number() OVER (PARTITION BY label ORDER BY {unit_hash_sql(42, "stratify", "post_id")}, post_id) AS rk
       FROM rows)
-SELECT r.label, r.post_id, CASE WHEN rk <= quota THEN 'validation' ELSE 'train' END AS split
+SELECT r.post_id, r.label, CASE WHEN rk <= quota THEN 'validation' ELSE 'train' END AS split
 FROM r JOIN q USING (label)
 """
 
