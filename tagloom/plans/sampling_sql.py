@@ -4,7 +4,9 @@ Every seeded choice uses the same MD5-derived uniform number as the jobs, so
 the chosen rows themselves are comparable, not only their counts.
 """
 
+from tagloom.functions.augment import DEFAULT_INTERJECTIONS, DEFAULT_RULES, DEFAULT_TAILS, SENTENCE_ENDINGS
 from tagloom.plans.posts_sql import (
+    CLEANED_POSTS_SQL,
     DISTINCT_POSTS,
     LABEL_TEXT_PAIRS_SQL,
     RAW,
@@ -105,3 +107,64 @@ SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '
        || substr(h, 21, 12) AS id, content, label
 FROM h
 """
+
+
+def augment_sql(src: str, keys: list[str], carry: tuple[str, ...] = (), max_chars: int = 256) -> str:
+    """The augmentation edits over ``src`` rows (a ``text`` column), keyed by ``keys``, as DuckDB steps.
+
+    ``carry`` columns pass through beside the keys.
+    """
+    def draw(salt: str) -> str:
+        parts = ", ".join(f"CAST({k} AS VARCHAR)" for k in keys)
+        return (
+            f"(('0x' || substr(md5(concat_ws(':', '42', 'augment:{salt}', {parts})), 1, 13))::BIGINT"
+            " / 4503599627370496.0)"
+        )
+
+    def pick(options, salt: str) -> str:
+        lst = "[" + ", ".join(f"'{o}'" for o in options) + "]"
+        return f"{lst}[least(CAST(floor({draw(salt)} * {len(options)}) AS INTEGER), {len(options) - 1}) + 1]"
+
+    cols = ", ".join([*keys, *carry])
+    steps = [f"s0 AS (SELECT {cols}, text AS s FROM ({src}))"]
+    for i, (key, choices) in enumerate(DEFAULT_RULES):
+        pos = f"instr(s, '{key}')"
+        steps.append(
+            f"s{i + 1} AS (SELECT {cols}, CASE WHEN {pos} > 0 AND {draw(f'rule{i}')} < 0.5 "
+            f"THEN substr(s, 1, {pos} - 1) || {pick(choices, f'rule{i}:pick')} || substr(s, {pos} + {len(key)}) "
+            f"ELSE s END AS s FROM s{i})"
+        )
+    n = len(DEFAULT_RULES)
+    ends = " OR ".join(f"ends_with(s, '{e}')" for e in SENTENCE_ENDINGS)
+    steps.append(
+        f"s{n + 1} AS (SELECT {cols}, CASE WHEN length(s) <= {max_chars} AND NOT ({ends}) AND {draw('tail')} < 0.4 "
+        f"THEN s || {pick(DEFAULT_TAILS, 'tail:pick')} ELSE s END AS s FROM s{n})"
+    )
+    chars = "".join(DEFAULT_INTERJECTIONS)
+    pat = f"(?s)^(.*?)([{chars}])(.*)$"
+    times = f"2 + least(CAST(floor({draw('stretch:times')} * 2) AS INTEGER), 1)"
+    stretched = (
+        f"regexp_extract(s, '{pat}', 1) || repeat(regexp_extract(s, '{pat}', 2), {times}) || regexp_extract(s, '{pat}', 3)"
+    )
+    steps.append(
+        f"s{n + 2} AS (SELECT {cols}, CASE WHEN regexp_matches(s, '[{chars}]') AND {draw('stretch')} < 0.3 "
+        f"THEN {stretched} ELSE s END AS s FROM s{n + 1})"
+    )
+    return "WITH " + ",\n".join(steps) + f"\nSELECT {cols}, substr(s, 1, {max_chars}) AS text FROM s{n + 2}"
+
+
+AUGMENT_TEXT_SQL = augment_sql(f"SELECT post_id, text FROM ({CLEANED_POSTS_SQL})", ["post_id"])
+
+AUGMENT_MINORITY_SQL = augment_sql(
+    f"""
+    WITH capped AS ({_CAPPED}),
+    sh AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY {u("augment", "post_id")}, post_id) - 1 AS pos
+           FROM capped),
+    sizes AS (SELECT label, count(*) AS nc FROM capped GROUP BY label),
+    slots AS (SELECT label, nc, unnest(range(least(1000, 4000 - nc))) AS slot FROM sizes WHERE nc < 4000)
+    SELECT s.label, CAST(s.slot AS INTEGER) AS slot, sh.post_id, sh.text
+    FROM slots s JOIN sh ON sh.label = s.label AND sh.pos = s.slot % s.nc
+    """,
+    ["label", "slot"],
+    carry=("post_id",),
+)

@@ -18,6 +18,8 @@ CASES = [
     (P.text_lines_round_trip, S.WRITE_TEXT_LINES_SQL),
     (P.json_records_round_trip, S.WRITE_JSON_RECORDS_SQL),
     (P.record_ids, S.ASSIGN_RECORD_IDS_SQL),
+    (P.augmented_posts, S.AUGMENT_TEXT_SQL),
+    (P.augment_minority, S.AUGMENT_MINORITY_SQL),
 ]
 
 
