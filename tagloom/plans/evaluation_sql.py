@@ -253,3 +253,59 @@ picked AS (SELECT * FROM s ORDER BY {unit_hash_sql(42, 'evaluate', 'post_id')},
 SELECT n, errors, accuracy, macro_f1, weighted_f1
 FROM ({summary_sql(report_sql(predictions_sql('SELECT * FROM picked'), []), [])})
 """
+
+
+def _softmax_sql(z: str) -> str:
+    return (
+        f"list_transform({z}, lambda x: exp(x - list_max({z})) / "
+        f"list_sum(list_transform({z}, lambda y: exp(y - list_max({z})))))"
+    )
+
+
+SCORE_PARITY_SQL = f"""
+WITH b AS (SELECT post_id, logits AS zb FROM scores WHERE model_id = {INT8}),
+a AS (SELECT post_id, logits AS za FROM scores WHERE model_id = {FP32}),
+j AS (
+  SELECT b.post_id, a.za, b.zb, coalesce(a.za IS NOT NULL AND b.zb IS NOT NULL AND len(a.za) = len(b.zb), FALSE) AS m
+  FROM b LEFT JOIN a USING (post_id)
+),
+g AS (
+  SELECT m,
+    CASE WHEN m THEN list_position(za, list_max(za)) = list_position(zb, list_max(zb)) END AS same,
+    CASE WHEN m THEN list_max(list_transform(range(1, len(za) + 1), lambda i: abs(za[i] - zb[i]))) END AS lg,
+    CASE WHEN m THEN list_max(list_transform(range(1, len(za) + 1),
+      lambda i: abs({_softmax_sql('za')}[i] - {_softmax_sql('zb')}[i]))) END AS pg
+  FROM j
+),
+s AS (
+  SELECT count(*) FILTER (WHERE m) AS matched, count(*) FILTER (WHERE NOT m) AS unmatched,
+         coalesce(bool_and(same) FILTER (WHERE m), TRUE) AS all_same, max(lg) AS max_logit_gap, max(pg) AS max_prob_gap
+  FROM g
+)
+SELECT matched, unmatched, all_same AND unmatched = 0 AS top1_match, max_logit_gap, max_prob_gap,
+       coalesce(max_logit_gap < 1e-4, TRUE) AND unmatched = 0 AS logit_ok,
+       coalesce(max_prob_gap < 1e-4, TRUE) AND unmatched = 0 AS prob_ok
+FROM s
+"""
+
+_HARD = f"""
+SELECT l.post_id, {clean_sql('coalesce(p.content, p.text)')} AS text, l.label, l.pred_label, l.conf, l.margin,
+       l.entropy, round((1 - l.margin) + l.entropy, 9) AS score
+FROM ({labelled_sql(f"s.model_id = {FP32}")}) l JOIN {DISTINCT_POSTS} p USING (post_id)
+WHERE l.pred_label <> l.label OR l.margin < 0.2
+"""
+
+MINE_HARD_EXAMPLES_SQL = f"SELECT * FROM ({_HARD}) ORDER BY score DESC, post_id LIMIT 2000"
+
+REVIEW_QUEUE_SQL = f"""
+SELECT row_number() OVER (ORDER BY score DESC, post_id) AS id, post_id, text, label, pred_label, conf, margin,
+       entropy, '' AS new_label
+FROM ({MINE_HARD_EXAMPLES_SQL})
+"""
+
+REVIEW_LABEL_OPTIONS_SQL = f"""
+WITH o AS (SELECT label AS option FROM ({MINE_HARD_EXAMPLES_SQL}) UNION SELECT pred_label FROM ({MINE_HARD_EXAMPLES_SQL}))
+SELECT CAST(row_number() OVER (ORDER BY option) AS INTEGER) AS position, option FROM o WHERE option IS NOT NULL
+UNION ALL SELECT CAST((SELECT count(*) FROM o WHERE option IS NOT NULL) + 1 AS INTEGER), 'skip'
+UNION ALL SELECT CAST((SELECT count(*) FROM o WHERE option IS NOT NULL) + 2 AS INTEGER), 'uncertain'
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.plans import evaluation as J
 from tagloom.plans import evaluation_sql as S
-from tagloom.plans.scoring import mine_hard_examples
+from tagloom.plans.scoring import export_parity, mine_hard_examples
 
 from .conftest import assert_same_rows, tables_dir
 
@@ -30,6 +30,10 @@ CASES = [
     (J.legacy_label_diff, S.LABEL_SET_DIFF_SQL),
     (J.known_label_rows, S.FILTER_KNOWN_LABELS_SQL),
     (J.encoded_labels, S.ENCODE_LABELS_SQL),
+    (J.review_sheet, S.REVIEW_QUEUE_SQL),
+    (J.review_options, S.REVIEW_LABEL_OPTIONS_SQL),
+    (mine_hard_examples, S.MINE_HARD_EXAMPLES_SQL),
+    (export_parity, S.SCORE_PARITY_SQL),
 ]
 
 
