@@ -69,7 +69,7 @@ def confidence_band(conf: Column | str) -> Column:
 
 
 def predict(df: DataFrame, logits: str, labels: Column | str, prefix: str = "") -> DataFrame:
-    """Append ``probs, pred_id, pred_label, conf, margin, entropy`` (and a label->prob map)."""
+    """Append ``probs, pred_id, pred_label, conf, margin, entropy, probs_by_label`` (label -> probability)."""
     p = f"{prefix}probs"
     df = softmax(df, logits, p)
     df = df.withColumn(f"{prefix}pred_id", argmax(logits))
@@ -77,7 +77,7 @@ def predict(df: DataFrame, logits: str, labels: Column | str, prefix: str = "")
     df = df.withColumn(f"{prefix}conf", F.array_max(p))
     df = df.withColumn(f"{prefix}margin", top_two_gap(p))
     df = df.withColumn(f"{prefix}entropy", entropy(p))
-    return df
+    return df.withColumn(f"{prefix}probs_by_label", F.map_from_arrays(_c(labels), F.col(p)))
 
 
 def log_sum_exp(z: Column | str) -> Column:

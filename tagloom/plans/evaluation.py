@@ -65,10 +65,11 @@ def labelled_predictions(spark: SparkSession, tables_dir: str, model_id: int | N
 
 
 def predicted_labels(spark: SparkSession, tables_dir: str, model_id: int = FP32_EXPORT) -> DataFrame:
-    """Every post the model scored: first-maximum prediction, confidence, margin, entropy, band."""
+    """Every post the model scored: first-maximum prediction, confidence, margin, entropy, band, and
+    each label's probability."""
     p = predict(model_scores(spark, tables_dir, model_id), "logits", "_labels")
     return p.select(
-        "post_id", "pred_id", "pred_label", "conf", "margin", "entropy", band_of("conf").alias("band")
+        "post_id", "pred_id", "pred_label", "conf", "margin", "entropy", band_of("conf").alias("band"), "probs_by_label"
     )
 
 

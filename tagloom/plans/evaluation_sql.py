@@ -87,7 +87,7 @@ FROM ({report}) GROUP BY ALL
 PREDICT_LABEL_SQL = f"""
 SELECT post_id, pred_id, pred_label, conf, margin, entropy,
        CASE WHEN conf >= 0.8 THEN 'very high' WHEN conf >= 0.6 THEN 'high' WHEN conf >= 0.4 THEN 'medium'
-            ELSE 'low' END AS band
+            ELSE 'low' END AS band, map(labels, probs) AS probs_by_label
 FROM ({predictions_sql(scores_sql(f"s.model_id = {FP32}"))})
 """
 
