@@ -239,3 +239,109 @@ def save_json_rows(df: DataFrame, path: str) -> None:
 
 def model_dir(base: str, name: str) -> str:
     return os.path.join(base, name)
+
+
+def _partial_newton(params: dict):
+    """Per-partition weighted cross-entropy loss, gradient and Hessian sums (bias ``shift`` fixed)."""
+    W = np.asarray(params["W"])
+    b = np.asarray(params["b"])
+    shift = np.asarray(params["shift"]) if params.get("shift") is not None else 0.0
+    K, D = W.shape
+    P = K * (D + 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        g = np.zeros(P)
+        H = np.zeros((P, P))
+        loss = 0.0
+        wsum = 0.0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            X = batch.column("x").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(n, D)
+            y = batch.column("y").to_numpy(zero_copy_only=False).astype(int)
+            w = batch.column("w").to_numpy(zero_copy_only=False).astype(float)
+            Xt = np.hstack([X, np.ones((n, 1))])
+            p = _softmax(X @ W.T + b + shift)
+            onehot = np.zeros_like(p)
+            onehot[np.arange(n), y] = 1.0
+            loss += float((w * -np.log(np.clip(p[np.arange(n), y], 1e-300, None))).sum())
+            wsum += float(w.sum())
+            r = (p - onehot) * w[:, None]
+            g += np.einsum("nk,nd->kd", r, Xt).ravel()
+            # Hessian blocks: sum_i w_i (diag(p_i) - p_i p_i^T)[k, l] * x_i x_i^T
+            for k in range(K):
+                for m in range(k, K):
+                    coef = w * (p[:, k] * ((k == m) - p[:, m]))
+                    block = (Xt * coef[:, None]).T @ Xt
+                    H[k * (D + 1):(k + 1) * (D + 1), m * (D + 1):(m + 1) * (D + 1)] += block
+                    if m != k:
+                        H[m * (D + 1):(m + 1) * (D + 1), k * (D + 1):(k + 1) * (D + 1)] += block.T
+        yield pa.RecordBatch.from_pydict(
+            {"g": [g.tolist()], "H": [H.ravel().tolist()], "loss": [loss], "wsum": [wsum]}, schema=_NEWTON_ARROW_SCHEMA
+        )
+
+    return run
+
+
+_NEWTON_ARROW_SCHEMA = pa.schema(
+    [("g", pa.list_(pa.float64())), ("H", pa.list_(pa.float64())), ("loss", pa.float64()), ("wsum", pa.float64())]
+)
+_NEWTON_SCHEMA = "g array<double>, H array<double>, loss double, wsum double"
+
+
+def _newton_pass(rows: DataFrame, W: np.ndarray, b: np.ndarray, shift) -> tuple[float, np.ndarray, np.ndarray]:
+    K, D = W.shape
+    params = {"W": W.tolist(), "b": b.tolist(), "shift": None if shift is None else list(shift)}
+    parts = rows.mapInArrow(_partial_newton(params), _NEWTON_SCHEMA).collect()
+    P = K * (D + 1)
+    g, H, loss, wsum = np.zeros(P), np.zeros((P, P)), 0.0, 0.0
+    for r in parts:
+        g += np.asarray(r["g"])
+        H += np.asarray(r["H"]).reshape(P, P)
+        loss += r["loss"]
+        wsum += r["wsum"]
+    wsum = max(wsum, 1e-12)
+    return loss / wsum, g / wsum, H / wsum
+
+
+def fit_newton(
+    rows: DataFrame,
+    init: tuple[np.ndarray, np.ndarray],
+    shift=None,
+    max_iter: int = 10,
+    tol: float = 1e-7,
+    ridge: float = 1e-6,
+) -> tuple[np.ndarray, np.ndarray, list[float]]:
+    """Newton steps with backtracking on weighted cross-entropy of ``x W^T + b + shift``.
+
+    ``rows`` holds ``x, y, w`` (persist it: every pass reads it). Each pass
+    returns one gradient and one Hessian per task, K (D + 1) squared numbers,
+    so the driver holds only coefficients and that small matrix. A small
+    ridge keeps the step defined, since softmax logits are shift-invariant.
+    Stops when the loss improves by less than ``tol``.
+    """
+    W, b = init[0].copy(), init[1].copy()
+    K, D = W.shape
+    loss, g, H = _newton_pass(rows, W, b, shift)
+    history = [loss]
+    for _ in range(max_iter):
+        theta = np.hstack([W, b[:, None]]).ravel()
+        step = np.linalg.solve(H + ridge * np.eye(H.shape[0]), g)
+        t, accepted = 1.0, False
+        while t > 1e-4:
+            cand = (theta - t * step).reshape(K, D + 1)
+            new_loss, new_g, new_H = _newton_pass(rows, cand[:, :D], cand[:, D], shift)
+            if new_loss <= loss - 1e-4 * t * float(g @ step):
+                accepted = True
+                break
+            t *= 0.5
+        if not accepted:
+            break
+        W, b = cand[:, :D], cand[:, D]
+        improved = loss - new_loss
+        loss, g, H = new_loss, new_g, new_H
+        history.append(loss)
+        if improved < tol:
+            break
+    return W, b, history

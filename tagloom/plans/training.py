@@ -152,10 +152,13 @@ def train_two_stage(
     seed=SEED,
     epochs: int = 6,
     steps: int = 10,
-    stage2_steps: int = 30,
+    stage2_steps: int = 10,
 ) -> DataFrame:
     """Stage 1: focal loss on balanced resamples. Stage 2: from stage 1, CE of logits + prior bias.
 
+    Stage 2 takes at most ``stage2_steps`` Newton steps with line search (one
+    distributed pass per trial point).
+
     The stage 1 model is saved before stage 2 starts; the final model is
     saved with its label dictionary and bias.
     """
@@ -166,10 +169,9 @@ def train_two_stage(
     stage1 = training.LinearModel(names, W1, b1, info={"stage": 1, "loss": "focal", "loss_history": h1})
     _save(spark, stage1, base, "stage1")
     indexed = _indexed(train, names).withColumn("w", F.lit(1.0)).select("x", "y", "w")
-    W2, b2, h2 = training.fit_gradient(
-        lambda e: indexed, len(names), W1.shape[1], epochs=1, steps_per_epoch=stage2_steps, lr=0.05,
-        init=(W1, b1), loss="ce", shift=ct["bias"].tolist(),
-    )
+    indexed = indexed.persist()
+    W2, b2, h2 = training.fit_newton(indexed, (W1, b1), shift=ct["bias"].tolist(), max_iter=stage2_steps)
+    indexed.unpersist()
     final = training.LinearModel(
         names, W2, b2, bias=ct["bias"], info={"stage": 2, "loss": "logit_adjusted_cross_entropy", "loss_history": h2}
     )

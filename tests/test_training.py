@@ -74,3 +74,32 @@ def test_continued_training_picks_its_best_epoch(spark):
     assert len(best) == 1
     assert best[0]["macro_f1"] == max(r["macro_f1"] for r in out)
     assert best[0]["epoch"] == min(r["epoch"] for r in out if r["macro_f1"] == best[0]["macro_f1"])
+
+
+def test_newton_pass_gradient_and_hessian(spark):
+    df = _rows(spark).persist()
+    rng = np.random.RandomState(2)
+    W, b = rng.randn(3, 3) * 0.3, rng.randn(3) * 0.3
+    shift = [0.3, -0.2, 0.1]
+    loss, g, H = training._newton_pass(df, W, b, shift)
+    ref_loss, gW, gb = training.loss_and_gradient(df, W, b, loss="ce", shift=shift)
+    assert loss == pytest.approx(ref_loss)
+    assert np.allclose(g, np.hstack([gW, gb[:, None]]).ravel())
+    assert np.allclose(H, H.T)
+    eps = 1e-5
+    theta = np.hstack([W, b[:, None]]).ravel()
+    for idx in (0, 5, 10):
+        tp, tm = theta.copy(), theta.copy()
+        tp[idx] += eps
+        tm[idx] -= eps
+        gp = training._newton_pass(df, tp.reshape(3, 4)[:, :3], tp.reshape(3, 4)[:, 3], shift)[1]
+        gm = training._newton_pass(df, tm.reshape(3, 4)[:, :3], tm.reshape(3, 4)[:, 3], shift)[1]
+        assert np.allclose((gp - gm) / (2 * eps), H[:, idx], atol=1e-6)
+
+
+def test_newton_fit_descends_to_a_stationary_point(spark):
+    df = _rows(spark, n=60).persist()
+    W, b, history = training.fit_newton(df, (np.zeros((3, 3)), np.zeros(3)), shift=[0.1, 0.0, -0.1], max_iter=20)
+    assert all(a >= c for a, c in zip(history, history[1:]))
+    _, g, _ = training._newton_pass(df, W, b, [0.1, 0.0, -0.1])
+    assert np.abs(g).max() < 1e-3
