@@ -194,8 +194,7 @@ def continue_training(
     start_model: str | None = None,
     epochs: int = 4,
     patience: int = 2,
-    steps: int = 10,
-    lr: float = 0.05,
+    steps: int = 1,
     smoothing: float = 0.05,
 ) -> DataFrame:
     """Warm-start a saved model and train on under smoothed class-weighted cross-entropy.
@@ -203,7 +202,8 @@ def continue_training(
     ``start_model`` is a folder saved by these jobs; without one, the plain
     classifier is trained first and saved as the start. If the training rows'
     label set differs from the model's, the head is rebuilt for the sorted new
-    labels. Each epoch is ``steps`` full-batch steps, then held-out macro-F1;
+    labels. Each epoch is ``steps`` Newton steps with line search over all
+    training rows, then held-out macro-F1;
     training stops after ``patience`` epochs without a gain, and the best
     epoch's model is saved as ``best``. Returns one row per epoch run.
     """
@@ -223,9 +223,7 @@ def continue_training(
     data = data.persist()
     history, best_f1, best_epoch, since_best = [], -1.0, 0, 0
     for epoch in range(1, epochs + 1):
-        W, b, losses = training.fit_gradient(
-            lambda e: data, k, W.shape[1], epochs=1, steps_per_epoch=steps, lr=lr, init=(W, b), loss="ce"
-        )
+        W, b, losses = training.fit_newton(data, (W, b), max_iter=steps)
         model = training.LinearModel(names, W, b, info={"epoch": epoch, "rebuilt_head": rebuilt})
         f1 = metrics.summary(_report(model, rows)).first()
         improved = f1["macro_f1"] > best_f1
