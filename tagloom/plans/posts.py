@@ -256,3 +256,14 @@ def calibration_set(
     picked = sampling.sample_n(posts_with_text(spark, tables_dir), ["post_id"], n=n, seed=seed, salt="calibration")
     files.write_text_lines(picked.select(F.col("raw").alias("value")), path)
     return files.read_text_lines(spark, path)
+
+
+def head_label_counts(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """Label counts among the first ``n`` posts (lowest post_id) of each released split.
+
+    A quick look at whether a split's head is representative; the per-split
+    limit is applied before the count, so each task keeps at most ``n`` rows
+    per split.
+    """
+    head = head_per_split(spark, tables_dir, n=n)
+    return head.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))

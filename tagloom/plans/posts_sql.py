@@ -164,3 +164,16 @@ SELECT split, CAST(rk AS INTEGER) AS rank, post_id, label, text FROM (
   SELECT *, row_number() OVER (PARTITION BY split ORDER BY post_id) AS rk FROM p WHERE split IS NOT NULL
 ) WHERE rk <= 3
 """
+
+HEAD_LABEL_COUNTS_SQL = f"""
+SELECT split, label, count(*) AS n FROM (
+  SELECT *, row_number() OVER (PARTITION BY split ORDER BY post_id) AS rk
+  FROM (
+    SELECT post_id, label,
+           CASE WHEN contains(source, '_train-') THEN 'train'
+                WHEN contains(source, '_dev-') THEN 'dev'
+                WHEN contains(source, '_test_labeled-') THEN 'test' END AS split
+    FROM {DISTINCT_POSTS}
+  ) WHERE split IS NOT NULL
+) WHERE rk <= 100 GROUP BY split, label
+"""

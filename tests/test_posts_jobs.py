@@ -29,6 +29,7 @@ CASES = [
     (P.cap_per_class, S.CAP_PER_CLASS_SQL),
     (P.sample_n, S.SAMPLE_N_SQL),
     (P.head_per_split, S.HEAD_PER_SPLIT_SQL),
+    (P.head_label_counts, S.HEAD_LABEL_COUNTS_SQL),
 ]
 
 
