@@ -62,6 +62,8 @@ def score_onnx(
 
     ``encoded`` holds ``input_ids`` and ``attention_mask`` (and optionally
     ``token_type_ids``) as fixed-length int arrays, as ``tokenize`` makes them.
+    The file travels by ``addFile``, which names files by their base name:
+    within one session, two different models need different file names.
     ``output`` chooses what is kept of the model's first output:
 
     - ``logits``: a rank-2 output ``[batch, K]`` as ``array<double>``.
