@@ -41,3 +41,14 @@ def test_decode_code_keeps_only_whole_codes(spark):
     df = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string")
     got = [r[0] for r in df.orderBy("i").select(decode_code(F.col("c"))).collect()]
     assert got == want
+
+
+def test_label_distribution_counts_per_split_and_total(spark):
+    from tagloom.operators.labels import label_distribution
+
+    rows = [("train", "a"), ("train", "a"), ("dev", "a"), ("train", "b"), ("dev", "B"), ("dev", "B")]
+    df = spark.createDataFrame(rows, "split string, label string")
+    got = sorted((r["split"] or "", r["label"], r["n"]) for r in label_distribution(df).collect())
+    want = sorted([("train", "a", 2), ("dev", "a", 1), ("train", "b", 1), ("dev", "B", 2),
+                   ("", "a", 3), ("", "b", 1), ("", "B", 2)])
+    assert got == want
