@@ -8,6 +8,8 @@ Posts are deduplicated on ``post_id`` and their raw labels normalised through
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from tagloom.operators import sampling
 from tagloom.operators.joins import broadcast_checked, broadcast_derived
 from tagloom.plans.posts import training_rows
 from tagloom.plans.scoring import FP32_EXPORT, INT8_EXPORT, mine_hard_examples
-from tagloom.session import read_table
+from tagloom.session import fresh_output_dir, materialize, read_table
 from tagloom.sources.posts import distinct_posts, split_of
 
 SEED = 42
@@ -216,19 +218,36 @@ def encoded_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluation_summary(
-    spark: SparkSession, tables_dir: str, model_id: int = FP32_EXPORT, n: int = 1000, seed=SEED
+    spark: SparkSession, tables_dir: str, model_id: int = FP32_EXPORT, n: int = 1000, seed=SEED,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Held-out evaluation of a model on a seeded sample of released test posts.
 
     Decoy and unlabelled rows go first, labels are normalised, ``n`` scored
     posts are drawn, and accuracy, macro-F1, weighted F1 and the error count
-    are reported.
+    are returned. The per-class report, the confusion matrix, the commonest
+    confusions and the first examples are written beside it as JSON under
+    ``out_dir`` (the sample is bounded by ``n``, so it is kept in memory
+    while they are computed).
     """
     posts = normalized_labels(spark, tables_dir, "source").filter(split_of("source") == "test")
     scored = model_scores(spark, tables_dir, model_id).join(posts.select("post_id", "label"), "post_id", "inner")
     scored = scored.filter(F.array_contains("_labels", F.col("label")))
     picked = sampling.sample_n(scored, ["post_id"], n=n, seed=seed, salt="evaluate")
-    p = predict(picked, "logits", "_labels")
-    report = E.class_report(E.confusion_counts(p))
-    summary = E.summary_metrics(report)
+    p = predict(picked, "logits", "_labels").persist()
+    counts = E.confusion_counts(p)
+    report = E.class_report(counts)
+    base = out_dir or fresh_output_dir(spark, "evaluation")
+    texts = distinct_posts(read_table(spark, tables_dir, "posts"), "content", "text")
+    texts = texts.select("post_id", clean_text(raw_text("content", "text")).alias("text"))
+    outputs = {
+        "report": E.report_with_averages(report),
+        "confusion_matrix": E.confusion_matrix(counts),
+        "top_confusions": E.top_confusions(counts, k=5),
+        "examples": E.prediction_examples(p.join(texts, "post_id", "inner"), n=10),
+    }
+    for name, df in outputs.items():
+        df.coalesce(1).write.mode("error").json(os.path.join(base, name))
+    summary = materialize(E.summary_metrics(report), "evaluation-summary")
+    p.unpersist()
     return summary.select("n", "errors", "accuracy", "macro_f1", "weighted_f1")

@@ -62,3 +62,19 @@ def test_encode_labels_fails_on_unknown_label(spark):
     d = spark.createDataFrame([(0, "a")], "label_id int, label string")
     with pytest.raises(Exception, match="label not in dictionary"):
         encode_labels(rows, d).collect()
+
+
+def test_evaluation_writes_its_tables(spark):
+    import os
+    import tempfile
+
+    out = os.path.join(tempfile.mkdtemp(prefix="evaluation-"), "run")
+    summary = J.evaluation_summary(spark, tables_dir("sf0.01"), out_dir=out).first()
+    report = spark.read.json(os.path.join(out, "report")).collect()
+    matrix = spark.read.json(os.path.join(out, "confusion_matrix")).collect()
+    top = spark.read.json(os.path.join(out, "top_confusions")).collect()
+    examples = spark.read.json(os.path.join(out, "examples")).collect()
+    assert sum(r["n"] for r in matrix) == summary["n"]
+    assert {r["label"] for r in report} >= {"accuracy", "macro avg", "weighted avg"}
+    assert all(r["total_errors"] == summary["errors"] for r in top)
+    assert len(examples) == min(10, summary["n"])
