@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tagloom.plans import evaluation, posts, scoring, uploads
@@ -49,3 +51,27 @@ def test_sql_only_jobs_have_no_python_and_no_pairwise_joins(spark, job):
     plan = _plan(job(spark, tables_dir("sf0.001")))
     assert not [n for n in PYTHON_NODES if n in plan]
     assert not [n for n in PAIRWISE_NODES if n in plan]
+
+
+RANKED = [
+    posts.random_split,
+    posts.stratified_split,
+    posts.cap_per_class,
+    posts.augment_minority,
+    posts.oversample_minority,
+    posts.balanced_resample,
+]
+
+
+@pytest.mark.parametrize("job", RANKED, ids=lambda f: f.__name__)
+def test_rows_are_never_shuffled_by_label_alone(spark, job):
+
+    lines = _plan(job(spark, tables_dir("sf0.001"))).splitlines()
+    for i, line in enumerate(lines):
+        if re.search(r"Exchange hashpartitioning\(label#\d+, \d+\)", line):
+            # Only aggregated rows may move by label alone: the per-(label, bucket)
+            # count table, or per-task partial counts of a class-size aggregate.
+            below = lines[i + 1]
+            assert "HashAggregate(keys=[label#" in below, below
+            assert "_bucket#" in below or "partial_" in below, below
+    assert any("_bucket#" in line for line in lines)
