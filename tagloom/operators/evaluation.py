@@ -180,3 +180,14 @@ def select_best(metrics: DataFrame, by: Sequence[str], order_col: str = "epoch",
     """Per group, the row with the highest ``metric``; the earliest ``order_col`` wins ties."""
     w = Window.partitionBy(*by).orderBy(F.desc(metric), F.asc(order_col))
     return metrics.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+
+
+def confusion_matrix_wide(counts: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The confusion matrix for display: one row per true label, one column per predicted label.
+
+    ``labels`` are given (a model's label list), so the pivot needs no extra
+    pass to find its columns; cells without rows are 0.
+    """
+    cells = confusion_matrix(counts)
+    wide = cells.groupBy("label").pivot("pred_label", list(labels)).agg(F.sum("n"))
+    return wide.fillna(0, subset=list(labels)).orderBy("label")

@@ -78,3 +78,12 @@ def test_evaluation_writes_its_tables(spark):
     assert {r["label"] for r in report} >= {"accuracy", "macro avg", "weighted avg"}
     assert all(r["total_errors"] == summary["errors"] for r in top)
     assert len(examples) == min(10, summary["n"])
+
+
+def test_wide_confusion_matrix(spark):
+    from tagloom.operators.evaluation import confusion_counts, confusion_matrix_wide
+
+    rows = [(1, "a", "a"), (2, "a", "b"), (3, "b", "b"), (4, "c", "a"), (5, "a", "a")]
+    df = spark.createDataFrame(rows, "post_id long, label string, pred_label string")
+    got = [tuple(r) for r in confusion_matrix_wide(confusion_counts(df), ["a", "b", "c"]).collect()]
+    assert got == [("a", 2, 1, 0), ("b", 0, 1, 0), ("c", 1, 0, 0)]
