@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import toxic_passages
+from tagloom.llm import repeated_lines, toxic_passages
 from tagloom.session import read_table
 
 
@@ -31,3 +31,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"),
         F.size("toxic_passages").alias("n_passages"),
     )
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines an earlier one has, up to one word."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_lines.drop_repeated_lines(docs)
