@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import repeated_lines, toxic_passages
+from tagloom.llm import order_minhash, repeated_lines, toxic_passages
 from tagloom.session import read_table
 
 
@@ -37,3 +37,9 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines an earlier one has, up to one word."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_lines.drop_repeated_lines(docs)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return order_minhash.near_duplicates(docs)

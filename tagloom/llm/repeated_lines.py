@@ -16,11 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.llm.graph import only_near
 from tagloom.session import materialize
 
-RESIDUES = 1 << 20  # most rows of the broadcast pre-filter, whatever the input's size
-
-
 def _plain(line: Column) -> Column:
     return F.lower(F.trim(line))
 
@@ -101,10 +99,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", min_chars: int = 40, edi
     keyed = firsts.select("h1", "h2", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").count().where("count > 1").select("key")
     near = materialize(keyed.join(shared, "key").select("h1", "h2").distinct(), "line-candidates")
-    # The filter has RESIDUES rows at most; it spares most texts the shuffle of the exact join after it.
-    residue = F.pmod("h1", F.lit(RESIDUES))
-    few = F.broadcast(near.select(residue.alias("residue")).distinct())
-    texts = lines.select("h1", "h2", "line").withColumn("residue", residue).join(few, "residue", "left_semi").join(near, ["h1", "h2"], "left_semi")
+    texts = only_near(lines.select("h1", "h2", "line"), near, "h1").join(near, ["h1", "h2"], "left_semi")
     texts = texts.groupBy("h1", "h2").agg(F.any_value("line").alias("line")).join(firsts.select("h1", "h2", "first"), ["h1", "h2"])
     texts = materialize(texts.withColumn("words", words), "line-texts")
     variants = word_keys(texts)
