@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import order_minhash, repeated_lines, toxic_passages
+from tagloom.llm import benchmark_overlap, order_minhash, repeated_lines, toxic_passages
 from tagloom.session import read_table
 
 
@@ -43,3 +43,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near copies and its number of links."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return order_minhash.near_duplicates(docs)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items each document contains."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return benchmark_overlap.benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"))

@@ -51,24 +51,31 @@ def block_keys(line: Column, words: Column, blocks: int) -> Column:
     return F.array(*(key(size, i) for size in (words, words + 1) for i in range(blocks)))
 
 
-def word_keys(texts: DataFrame) -> DataFrame:
+def word_keys(texts: DataFrame, blocks: int) -> DataFrame:
     """``h1, h2, first, key`` of each line with any one word deleted or one gap opened.
 
-    The words on either side are hashed with their distance from their end of
-    the line and xored in running sums, so a line costs as much as its words.
+    Only places inside the stretches in ``shared`` count, numbered as in
+    ``block_keys``. The words on either side are hashed with their distance from
+    their end of the line and xored in running sums, so a line costs as much as
+    its words.
     """
     # One more place after the last word, for a gap at the end.
     places = F.posexplode(F.concat(F.split("line", " "), F.array(F.lit(None).cast("string"))))
-    rows = texts.select("h1", "h2", "first", "words", places.alias("i", "word"))
+    rows = texts.repartition("h1", "h2").select("h1", "h2", "first", "words", "shared", places.alias("i", "word"))
     known = F.col("word").isNotNull()
     rows = rows.withColumn("left", F.when(known, F.xxhash64("word", "i")).otherwise(0))
     rows = rows.withColumn("right", F.when(known, F.xxhash64("word", F.col("i") - F.col("words"))).otherwise(0))
-    line = Window.partitionBy("h1", "h2", "first")
+    line = Window.partitionBy("h1", "h2")
     before = line.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("before", F.coalesce(F.bit_xor("left").over(before), F.lit(0)))
     rows = rows.withColumn("since", F.bit_xor("right").over(line).bitwiseXOR(F.coalesce(F.bit_xor("right").over(before), F.lit(0))))
-    deleted = F.when(known, F.xxhash64("words", "i", "before", F.col("since").bitwiseXOR(F.col("right"))))
-    opened = F.xxhash64(F.col("words") + 1, "i", "before", "since")
+
+    def inside(size: Column, more: int) -> Column:
+        return F.array_contains("shared", (F.floor(F.col("i") / F.ceil(size / blocks)) + more * blocks).cast("int"))
+
+    longer = F.col("words") + 1
+    deleted = F.when(known & inside(F.col("words"), 0), F.xxhash64("words", "i", "before", F.col("since").bitwiseXOR(F.col("right"))))
+    opened = F.when(inside(longer, 1), F.xxhash64(longer, "i", "before", "since"))
     return rows.select("h1", "h2", "first", F.explode(F.array(deleted, opened)).alias("key")).where("key is not null")
 
 
@@ -96,21 +103,22 @@ def repeated_lines(docs: DataFrame, text: str = "text", min_chars: int = 40, edi
         lines.withColumn("words", words).withColumn("keys", F.when(F.col("words") >= edit_words, block_keys(F.col("line"), F.col("words"), blocks))).groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.any_value("keys").alias("keys")),
         "line-firsts",
     )
-    keyed = firsts.select("h1", "h2", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").count().where("count > 1").select("key")
-    near = materialize(keyed.join(shared, "key").select("h1", "h2").distinct(), "line-candidates")
-    texts = only_near(lines.select("h1", "h2", "line"), near, "h1").join(near, ["h1", "h2"], "left_semi")
-    texts = texts.groupBy("h1", "h2").agg(F.any_value("line").alias("line")).join(firsts.select("h1", "h2", "first"), ["h1", "h2"])
-    texts = materialize(texts.withColumn("words", words), "line-texts")
-    variants = word_keys(texts)
-    earliest = variants.groupBy("key").agg(F.min(F.struct("first", "h1", "h2")).alias("other"), F.count("*").alias("lines")).where("lines > 1")
-    met = variants.join(earliest, "key").where("other.first < first").groupBy("h1", "h2").agg(F.min("other").alias("other"))
-    pairs = met.join(texts.select("h1", "h2", "line"), ["h1", "h2"]).withColumns({"g1": F.col("other.h1"), "g2": F.col("other.h2")})
-    pairs = pairs.join(texts.select(F.col("h1").alias("g1"), F.col("h2").alias("g2"), F.col("line").alias("other_line")), ["g1", "g2"])
-    edited = pairs.where(within_one_word(F.split("line", " "), F.split("other_line", " "))).select("h1", "h2", F.col("other.first").alias("earlier"))
+    keyed = firsts.select("h1", "h2", F.posexplode("keys").alias("stretch", "key"))
+    shared = materialize(keyed.groupBy("key").count().where("count > 1").select("key"), "line-keys")
+    near = only_near(keyed, shared, "key").join(shared, "key").groupBy("h1", "h2").agg(F.collect_set("stretch").alias("shared"))
+    near = materialize(near, "line-candidates")
+    texts = only_near(lines.select("h1", "h2", "line"), near, "h1").join(near, ["h1", "h2"])
+    texts = texts.groupBy("h1", "h2").agg(F.any_value("line").alias("line"), F.any_value("shared").alias("shared"))
+    texts = materialize(texts.join(firsts.select("h1", "h2", "first"), ["h1", "h2"]).withColumn("words", words), "line-texts")
+    variants = word_keys(texts, blocks)
+    earliest = variants.groupBy("key").agg(F.min("first").alias("other"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
+    met = variants.select("key", "h1", "h2").join(earliest, "key").groupBy("h1", "h2").agg(F.min("other").alias("other"))
+    pairs = met.join(texts.select("h1", "h2", "first", "line"), ["h1", "h2"]).where("other < first")
+    pairs = pairs.join(texts.select(F.col("first").alias("other"), F.col("line").alias("other_line")), "other")
+    edited = pairs.where(within_one_word(F.split("line", " "), F.split("other_line", " "))).select("h1", "h2", F.col("other").alias("earlier"))
     known = firsts.select("h1", "h2", "first", "times").join(edited, ["h1", "h2"], "left").where("times > 1 or earlier is not null")
-    known = known.select("h1", "h2", F.coalesce("earlier", "first").alias("first"))
-    found = lines.select("place", "h1", "h2").join(known, ["h1", "h2"]).where("first < place")
+    known = materialize(known.select("h1", "h2", F.coalesce("earlier", "first").alias("first")), "line-repeats")
+    found = only_near(lines.select("place", "h1", "h2"), known, "h1").join(known, ["h1", "h2"]).where("first < place")
     return found.select("place.*", "first")
 
 
