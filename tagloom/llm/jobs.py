@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import benchmark_overlap, order_minhash, repeated_lines, toxic_passages
+from tagloom.llm import benchmark_overlap, order_minhash, repeated_lines, toxic_passages, window_packing
 from tagloom.session import read_table
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, or in the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def held_out(doc_id: str = "doc_id"):
     """Whether a document is kept from training: a quarter of all, by checksum of its id."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(4)) == 2
@@ -49,3 +56,8 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items each document contains."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return benchmark_overlap.benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of up to 2,048 tokens."""
+    return window_packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
