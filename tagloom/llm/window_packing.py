@@ -11,6 +11,7 @@ window lacks is the only padding.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
@@ -31,6 +32,20 @@ PIECE_TYPE = (
 )
 
 
+#: How a byte-level tokenizer parts a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
+    """The vocabulary by its bytes. A file spells printable bytes as themselves, the others from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    spelled = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    model, added = (json.loads(tokenizer_json)[k] for k in ("model", "added_tokens"))
+    special = {t["content"] for t in added}
+    return {bytes(spelled[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+
+
 class TextIds:
     """Token ids of texts as little-endian unsigned 32-bit numbers.
 
@@ -40,10 +55,14 @@ class TextIds:
     """
 
     def __init__(self, tokenizer_json: str, most: int = 600_000):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Merges new words several times faster; special strings are left to the tokenizer itself.
+        self.merger = Encoding("words", pat_str=SPLIT, mergeable_ranks=_byte_ranks(tokenizer_json), special_tokens={})
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.words: dict[str, bytes | None] = {}
         self.most = most
@@ -55,14 +74,15 @@ class TextIds:
     def _learn(self, words: list[str]) -> None:
         """Encode new words, one a line: a line break between them is a token of its own."""
         self.words.update(dict.fromkeys(words))
-        plain = [w for w in words if w and "\n" not in w and not w[0].isspace() and not w[-1].isspace()]
-        ids = np.frombuffer(self._encoded(["".join(f" {w}\n" for w in plain)])[0], "<u4")
+        closed = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
+        broken = [w for w in closed if "\n" in w or any(x in w for x in self.special)]
+        plain = list(set(closed).difference(broken))
+        ids = np.array(self.merger.encode_ordinary("".join(f" {w}\n" for w in plain)), "<u4")
         ends = np.flatnonzero(ids == self.line_break).tolist()
         raw, start = ids.tobytes(), 0
         for word, end in zip(plain, ends, strict=True):
             self.words[word] = raw[4 * start : 4 * end]
             start = end + 1
-        broken = [w for w in words if "\n" in w and not w[0].isspace() and not w[-1].isspace()]
         self.words.update(zip(broken, self._encoded([f" {w}" for w in broken]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
