@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import benchmark_overlap, order_minhash, repeated_lines, toxic_passages, window_packing
+from tagloom.llm import benchmark_overlap, order_minhash, piece_counts, repeated_lines, secret_network, toxic_passages, window_packing
 from tagloom.session import read_table
 
 
@@ -61,3 +61,22 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of up to 2,048 tokens."""
     return window_packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    counted = piece_counts.count_pieces(docs, tokenizer_path("piece_bpe_32k.model"))
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: counts and digest of the base findings, and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    network = secret_network.train(*secret_network.labelled_findings(docs))
+    rows = secret_network.find_secrets(docs, network).select("doc_id", "secrets")
+    spelled = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda s: s["kind"] != "model")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return rows.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(spelled(base), 256).alias("base_sha256"), spelled(F.col("secrets")).alias("spans"))

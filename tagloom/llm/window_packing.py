@@ -90,8 +90,8 @@ class TextIds:
         if len(self.words) > self.most:
             self.words.clear()
         known = self.words
-        self._learn(list({w for p in parts for w in p[1:] if w not in known}))
-        tails = [[known[w] for w in p[1:]] for p in parts]
+        self._learn(list(set().union(*(p[1:] for p in parts)).difference(known)))
+        tails = [list(map(known.__getitem__, p[1:])) for p in parts]
         whole = [None in t or p[0][-1:].isspace() for t, p in zip(tails, parts, strict=True)]
         heads = self._encoded([t if w else p[0] for t, w, p in zip(texts, whole, parts, strict=True)])
         return [h if w else h + b"".join(t) for h, w, t in zip(heads, whole, tails, strict=True)]
