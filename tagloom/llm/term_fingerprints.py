@@ -70,14 +70,14 @@ def build_lexicon(docs: DataFrame, text: str = "text", band: tuple[int, float] =
 
 def fingerprint_terms(terms: np.ndarray) -> str:
     """Four hexadecimal digits for each part of the lexicon; 0000 where it has no term of the text."""
-    out = np.zeros((SEEDS, LEVELS), np.uint64)
-    for seed in range(SEEDS):
-        drawn = _mixed(terms + np.uint64((seed + 1) * _MIX % (1 << 64)))
-        # A term is in the parts up to the number of leading zeros drawn for it.
-        level = np.minimum(63 - np.log2(np.maximum(drawn, 1).astype(float)), LEVELS - 1).astype(np.int64).clip(0)
-        np.add.at(out[seed], level, _mixed(drawn) | np.uint64(1))
-    sums = np.cumsum(out[:, ::-1], axis=1, dtype=np.uint64)[:, ::-1]
-    return "".join(f"{x:04x}" for x in np.where(sums == 0, 0, _mixed(sums) % np.uint64(65_535) + np.uint64(1)).ravel().tolist())
+    seeds = np.arange(1, SEEDS + 1, dtype=np.uint64)[:, None]
+    drawn = _mixed(terms[None, :] + seeds * np.uint64(_MIX))
+    # A term is in the parts up to the number of leading zeros drawn for it.
+    level = (64 - np.frexp(drawn.astype(float))[1]).clip(0, LEVELS - 1)
+    out = np.zeros(SEEDS * LEVELS, np.uint64)
+    np.add.at(out, (level + np.arange(SEEDS)[:, None] * LEVELS).ravel(), (_mixed(drawn) | np.uint64(1)).ravel())
+    sums = np.cumsum(out.reshape(SEEDS, LEVELS)[:, ::-1], axis=1, dtype=np.uint64)[:, ::-1]
+    return np.where(sums == 0, 0, _mixed(sums) % np.uint64(65_535) + np.uint64(1)).astype(">u2").tobytes().hex()
 
 
 def add_fingerprint(docs: DataFrame, lexicon: np.ndarray, text: str = "text", name: str = "fingerprint") -> DataFrame:
