@@ -91,6 +91,10 @@ def cross_entropy(z: Column | str, y: Column | str) -> Column:
 
 
 def focal_loss(p: Column | str, y: Column | str, alpha: Column | str, gamma: float = 2.0) -> Column:
-    """``alpha * (1 - pt)^gamma * -ln(pt)`` with ``pt = clip(p[y], 1e-6, 1)``."""
-    pt = F.least(F.greatest(F.try_element_at(_c(p), _c(y) + 1), F.lit(1e-6)), F.lit(1.0))
-    return _c(alpha) * F.pow(1 - pt, gamma) * -F.log(pt)
+    """``alpha * (1 - pt)^gamma * -ln(p[y])`` with ``pt = clip(p[y], 1e-6, 1)``.
+
+    Only the focusing factor is clipped; the cross-entropy keeps growing for ever smaller ``p[y]``.
+    """
+    own = F.try_element_at(_c(p), _c(y) + 1)
+    pt = F.least(F.greatest(own, F.lit(1e-6)), F.lit(1.0))
+    return _c(alpha) * F.pow(1 - pt, gamma) * -F.log(F.least(F.greatest(own, F.lit(1e-300)), F.lit(1.0)))

@@ -117,10 +117,10 @@ def _partial_gradient(params: dict):
             if loss_kind == "focal":
                 pt = np.clip(py, 1e-6, 1.0)
                 a = alpha[y]
-                ce_t = -np.log(pt)
-                row_loss = a * (1 - pt) ** gamma * ce_t
-                scale = a * (gamma * (1 - pt) ** (gamma - 1) * pt * ce_t + (1 - pt) ** gamma)
-                scale = np.where(py < 1e-6, 0.0, scale)
+                row_loss = a * (1 - pt) ** gamma * ce
+                # Below the clip the focusing factor is constant, and the cross-entropy still teaches.
+                focus = np.where(py < 1e-6, 0.0, gamma * (1 - pt) ** (gamma - 1) * pt * ce)
+                scale = a * (focus + (1 - pt) ** gamma)
                 g = (p - onehot) * scale[:, None]
             else:
                 row_loss = ce

@@ -162,7 +162,7 @@ WITH c AS (SELECT label, count(*) AS n FROM ({_TRAIN_ROWS}) GROUP BY label),
 w AS (SELECT label, (SELECT sum(n) FROM c) / ((SELECT count(*) FROM c) * n) AS w FROM c),
 a AS (SELECT label, w / (SELECT avg(w) FROM w) AS alpha FROM w),
 p AS (SELECT l.*, a.alpha, least(greatest(l.probs[l.y + 1], 1e-6), 1.0) AS pt FROM ({labelled_sql()}) l JOIN a USING (label))
-SELECT model_id, count(*) AS n, avg(alpha * pow(1 - pt, 2.0) * -ln(pt)) AS focal_loss FROM p GROUP BY model_id
+SELECT model_id, count(*) AS n, avg(alpha * pow(1 - pt, 2.0) * -ln(least(greatest(probs[y + 1], 1e-300), 1.0))) AS focal_loss FROM p GROUP BY model_id
 """
 
 PREDICTION_EXAMPLES_SQL = f"""

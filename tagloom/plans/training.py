@@ -26,11 +26,12 @@ SEED = 42
 
 def labelled_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``post_id, label, x, held_out`` for distinct posts with a vector and an emotion label."""
-    posts = distinct_posts(read_table(spark, tables_dir, "posts"), "label")
-    posts = posts.select("post_id", strip_ws("label").alias("label")).filter(
-        F.col("label").isin(*L.EMOTION_LABELS)
-    )
-    vecs = read_table(spark, tables_dir, "sentence_vectors").select(
+    # Repeated posts are whole copies, so the filter can run before they are gathered.
+    posts = read_table(spark, tables_dir, "posts").filter(strip_ws("label").isin(*L.EMOTION_LABELS))
+    posts = distinct_posts(posts, "label").select("post_id", strip_ws("label").alias("label"))
+    # Vectors of different encoders don't share a space.
+    encoder = read_table(spark, tables_dir, "models").where("kind = 'encoder'").agg(F.min("model_id")).first()[0]
+    vecs = read_table(spark, tables_dir, "sentence_vectors").where(F.col("model_id") == encoder).select(
         "post_id", F.col("vec").cast("array<double>").alias("x")
     )
     vecs = vecs.dropDuplicates(["post_id"])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tagloom.functions.scoring import focal_loss
 from tagloom.operators import training
 from tagloom.plans import training as jobs
 
@@ -47,6 +49,17 @@ def test_gradient_matches_finite_differences(spark, loss):
     assert gb[1] == pytest.approx(num, rel=1e-4, abs=1e-6)
 
 
+def test_rows_far_from_their_class_still_teach(spark):
+    # Two classes 20.7233 apart: the true one has probability 1e-9, so its loss is alpha * 20.7233.
+    df = spark.createDataFrame([([1.0], 0, 1.0)], "x array<double>, y int, w double")
+    W, b = np.array([[0.0], [20.72326583694641]]), np.zeros(2)
+    loss, gW, _ = training.loss_and_gradient(df, W, b, loss="focal", alpha=[0.5, 1.0], gamma=2.0)
+    assert loss == pytest.approx(0.5 * 20.72326583694641, rel=1e-4)
+    assert gW[0, 0] == pytest.approx(-0.5, rel=1e-4)
+    row = spark.sql("SELECT array(1e-9D, 1 - 1e-9D) AS p, 0 AS y").select(focal_loss("p", "y", F.lit(0.5)).alias("l")).first()
+    assert row["l"] == pytest.approx(0.5 * 20.72326583694641, rel=1e-4)
+
+
 def test_head_is_kept_reordered_or_rebuilt():
     m = training.LinearModel(["a", "b"], np.array([[1.0, 2.0], [3.0, 4.0]]), np.array([0.1, 0.2]))
     W, b, rebuilt = jobs._align_head(m, ["b", "a"], 2)
