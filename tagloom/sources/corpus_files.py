@@ -1,27 +1,30 @@
 """Reading corpus files directly: JSON arrays or JSON lines, and delimited uploads.
 
-Each file is read whole by one task (a JSON array or a CSV with quoted line
-breaks cannot be split safely), so the work scales with the number of files;
-everything after that is the same distributed pipeline as for the tables.
-The kind of a JSON file is decided per file by its first non-blank
-character, since JSON lines are often saved under ``.json`` names. Files are
-listed through Hadoop's FileSystem, so local and cluster paths behave alike;
-a pattern that matches nothing is an error.
+JSON lines are read in splits, so one file may be of any size; a JSON array or
+an upload is read whole by one task, so that work scales with the number of
+files. Everything after that is the same distributed pipeline as for the
+tables. The kind of a JSON file is decided per file by its first non-blank
+character, since JSON lines are often saved under ``.json`` names. A leading
+byte-order mark is ignored, and JSON that does not parse is an error unless it
+is asked for. Files are listed through Hadoop's FileSystem, so local and
+cluster paths behave alike; a pattern that matches nothing is an error.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.text import WS, has_visible_char, raw_text, strip_ws
+from tagloom.functions.text import has_visible_char, raw_text, strip_ws
 from tagloom.operators import discover
 from tagloom.operators.joins import broadcast_derived
+from tagloom.session import materialize
 from tagloom.sources.uploads import read_sniffed
 
-RECORD_TYPE = "struct<id:string,content:string,text:string,label:string>"
+RECORD_TYPE = "struct<id:string,content:string,text:string,label:string,_corrupt_record:string>"
 
 # File suffixes (after an optional .gz) read as JSON corpora and as delimited uploads.
 JSON_SUFFIXES = (".json", ".jsonl", ".txt")
@@ -42,34 +45,78 @@ def expand_paths(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
     return sorted(found)
 
 
+def _without_mark(text: Column) -> Column:
+    """A file's first characters without a byte-order mark."""
+    return F.regexp_replace(text, "^\ufeff", "")
+
+
 def _whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text(list(paths), wholetext=True).select(F.col("_metadata.file_path").alias("source"), "value")
+    raw = spark.read.text(list(paths), wholetext=True)
+    return raw.select(F.col("_metadata.file_path").alias("source"), _without_mark(F.col("value")).alias("value"))
 
 
-def read_corpus_files(spark: SparkSession, paths: Sequence[str], require_label: bool = False) -> DataFrame:
-    """``source, record, id, text, label`` from JSON array or JSON lines files.
+def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Lines ``source, record, line`` with their numbers, and which of the files hold a JSON array.
+
+    A line's number is its place in its split, which Spark's row ids give,
+    after the lines of the file's earlier splits, counted in a first pass.
+    """
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("row"),
+        _without_mark(F.col("value")).alias("line"),
+    )
+    first_char = F.substring(strip_ws(F.col("line")), 1, 1)
+    splits = lines.groupBy("source", "start").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("row").alias("first_row"),
+        F.min_by(first_char, F.when(has_visible_char("line"), F.col("row"))).alias("opening"),
+    )
+    splits = materialize(splits, "corpus-file-splits")
+    openings = splits.where("opening IS NOT NULL").groupBy("source").agg(F.min_by("opening", "start").alias("opening"))
+    arrays = [r["source"] for r in openings.where("opening = '['").collect()]
+    earlier = Window.partitionBy("source").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("source", "start", "first_row", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = lines.join(broadcast_derived(before, "corpus-file-lines"), ["source", "start"])
+    return numbered.select("source", (F.col("before") + F.col("row") - F.col("first_row") + 1).alias("record"), "line"), arrays
+
+
+def parse_corpus_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``source, record, id, text, label, broken`` of every object in JSON array or JSON lines files.
 
     ``record`` is the object's position in a JSON array (from 1), or its line
-    number in a JSON lines file. The text is ``content``,
-    else ``text``; objects with neither are skipped, as are unparsable
-    lines. Labels are read as strings (a JSON 0 reads as "0").
+    number in a JSON lines file. The text is ``content``, else ``text``, else
+    null. ``broken`` holds the text of a line that does not parse, or of a
+    whole array file (``record`` 0); it is null for all other rows.
     """
-    raw = _whole_files(spark, paths)
-    is_array = F.col("value").rlike(f"^{WS}*\\[")
-    arrays = raw.filter(is_array).select(
-        "source", F.posexplode(F.from_json("value", f"array<{RECORD_TYPE}>")).alias("_pos", "r")
+    lines, arrays = _numbered_lines(spark, paths)
+    lines = lines.where(~F.col("source").isin(arrays)) if arrays else lines
+    lines = lines.where(has_visible_char("line"))
+    recs = lines.select("source", "record", F.from_json("line", RECORD_TYPE).alias("r"), F.col("line").alias("raw"))
+    if arrays:
+        whole = _whole_files(spark, [unquote(a) for a in arrays]).withColumn("rs", F.from_json("value", f"array<{RECORD_TYPE}>"))
+        parsed = whole.where("rs IS NOT NULL").select("source", F.posexplode("rs").alias("pos", "r"))
+        failed = whole.where("rs IS NULL").select("source", F.lit(0).cast("long"), F.lit(None).cast(RECORD_TYPE), "value")
+        parsed = parsed.select("source", (F.col("pos") + 1).cast("long"), "r", F.lit(None).cast("string"))
+        recs = recs.union(parsed).union(failed)
+    broken = F.when(F.col("r").isNull() | F.col("r._corrupt_record").isNotNull(), F.col("raw"))
+    return recs.select(
+        "source", "record", F.col("r.id").alias("id"), raw_text("r.content", "r.text").alias("text"), F.col("r.label").alias("label"), broken.alias("broken")
     )
-    lines = raw.filter(~is_array).select("source", F.posexplode(F.split("value", "\r?\n")).alias("_pos", "_line"))
-    lines = lines.filter(has_visible_char("_line")).select("source", "_pos", F.from_json("_line", RECORD_TYPE).alias("r"))
-    recs = arrays.unionByName(lines).filter(F.col("r").isNotNull())
-    out = recs.select(
-        "source",
-        (F.col("_pos") + 1).cast("int").alias("record"),
-        F.col("r.id").alias("id"),
-        raw_text("r.content", "r.text").alias("text"),
-        F.col("r.label").alias("label"),
-    ).filter(F.col("text").isNotNull())
-    return out.filter(F.col("label").isNotNull()) if require_label else out
+
+
+def read_corpus_files(spark: SparkSession, paths: Sequence[str], require_label: bool = False) -> DataFrame:
+    """``source, record, id, text, label`` of the objects with a text, as ``parse_corpus_files`` reads them.
+
+    JSON that does not parse ends the job with an error that names its file
+    and record. Labels are read as strings (a JSON 0 reads as "0").
+    """
+    recs = parse_corpus_files(spark, paths)
+    where = F.concat(F.lit("not valid JSON: "), "source", F.lit(", record "), F.col("record").cast("string"))
+    text = F.when(F.col("broken").isNotNull(), F.raise_error(where).cast("string")).otherwise(F.col("text"))
+    out = recs.select("source", "record", "id", text.alias("text"), "label").where(F.col("text").isNotNull())
+    return out.where(F.col("label").isNotNull()) if require_label else out
 
 
 def read_upload_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -109,7 +156,7 @@ def read_many_files(spark: SparkSession, patterns: Sequence[str] = (), uploads:
     if upload_files:
         lines = read_upload_lines(spark, upload_files)
         names = broadcast_derived(lines.select("file_id", "source").distinct(), "upload-paths")
-        recs = read_sniffed(lines.select("file_id", "line_no", "line"))
+        recs = materialize(read_sniffed(lines.select("file_id", "line_no", "line")), "upload-records")
         cols = discover.detect_label_by_name(recs).select("file_id", "label_col")
         r = recs.join(broadcast_derived(cols, "label-columns"), "file_id", "left").join(names, "file_id", "inner")
         label = F.when(F.col("label_col").isNotNull(), strip_ws(F.try_element_at("cells", F.col("label_col") + 1)))

@@ -8,18 +8,18 @@ import tempfile
 
 import pytest
 
-from tagloom.sources.corpus_files import read_corpus_files, read_many_files
+from tagloom.sources.corpus_files import parse_corpus_files, read_corpus_files, read_many_files
 
 
 def _folder() -> str:
     d = tempfile.mkdtemp(prefix="corpus-files-")
     # Made-up records: a JSON array, JSON lines saved under a .json name (with a
-    # blank line and an unparsable line), and a gzip CSV whose quoted text spans lines.
+    # blank line), and a gzip CSV whose quoted text spans lines.
     with open(os.path.join(d, "a.json"), "w", encoding="utf-8") as f:
         f.write(' \n[{"id": 1, "content": "开心的一天", "label": 0},\n {"id": 2, "content": null, "text": "备用", "label": "sad"},'
                 '\n {"id": 3, "label": "happy"}]')
     with open(os.path.join(d, "b.json"), "w", encoding="utf-8") as f:
-        f.write('{"text": "line one", "label": "happy"}\n\n{not json}\n{"content": "line two", "label": null}\n')
+        f.write('{"text": "line one", "label": "happy"}\n\n{"content": "line two", "label": null}\n')
     with gzip.open(os.path.join(d, "c.csv.gz"), "wt", encoding="utf-8") as f:
         f.write('label,text\nhappy,"a, b\nc"\nsad,plain\nangry, x \n')
     return d
@@ -33,7 +33,7 @@ def test_json_arrays_and_lines(spark):
         ("a.json", 1, "开心的一天", "0"),
         ("a.json", 2, "备用", "sad"),
         ("b.json", 1, "line one", "happy"),
-        ("b.json", 4, "line two", None),
+        ("b.json", 3, "line two", None),
     ]
     labelled = read_corpus_files(spark, [os.path.join(d, "b.json")], require_label=True).collect()
     assert [r["text"] for r in labelled] == ["line one"]
@@ -53,3 +53,44 @@ def test_many_files_by_suffix(spark):
     assert len(got) == 4 + 4
     with pytest.raises(FileNotFoundError):
         read_many_files(spark, [os.path.join(d, "*.nothing")])
+
+
+def test_broken_json_is_an_error_and_can_be_listed(spark):
+    d = tempfile.mkdtemp(prefix="corpus files-")
+    # Made-up files: a whole array behind a byte-order mark, an array cut off in its
+    # second object, and lines of which one is damaged on purpose.
+    files = {
+        "marked.json": '\ufeff[{"text": "one"},\n{"text": "two"}]',
+        "cut.json": '[{"text": "one"},\n{"text": "tw',
+        "lines.jsonl": '\ufeff{"text": "a"}\n{"text": "b"\n{"text": "c"}\n',
+    }
+    for name, text in files.items():
+        with open(os.path.join(d, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    paths = [os.path.join(d, name) for name in files]
+    got = sorted((os.path.basename(r["source"]), r["record"], r["text"], r["broken"]) for r in parse_corpus_files(spark, paths).collect())
+    assert got == [
+        ("cut.json", 0, None, files["cut.json"]),
+        ("lines.jsonl", 1, "a", None),
+        ("lines.jsonl", 2, None, '{"text": "b"'),
+        ("lines.jsonl", 3, "c", None),
+        ("marked.json", 1, "one", None),
+        ("marked.json", 2, "two", None),
+    ]
+    assert read_corpus_files(spark, paths[:1]).count() == 2
+    for path in paths[1:]:
+        with pytest.raises(Exception, match="not valid JSON"):
+            read_corpus_files(spark, [path]).collect()
+
+
+def test_lines_keep_their_numbers_over_many_splits(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="corpus-files-"), "long.jsonl")
+    with open(path, "w", encoding="utf-8") as f:
+        f.writelines(f'{{"text": "t{i}"}}\n' for i in range(1, 3001))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_corpus_files(spark, [path]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r["record"], r["text"]) for r in rows) == [(i, f"t{i}") for i in range(1, 3001)]
