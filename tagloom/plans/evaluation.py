@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.scoring import add_bias, linear_logits, predict
 from tagloom.functions.scoring import confidence_band as band_of
-from tagloom.functions.text import clean_text, raw_text, strip_ws
+from tagloom.functions.text import clean_text, strip_ws
 from tagloom.operators import evaluation as E
 from tagloom.operators import labels as L
 from tagloom.operators import review as R
@@ -24,7 +24,7 @@ from tagloom.operators.joins import broadcast_checked, broadcast_derived
 from tagloom.plans.posts import training_rows
 from tagloom.plans.scoring import FP32_EXPORT, INT8_EXPORT, mine_hard_examples
 from tagloom.session import fresh_output_dir, materialize, read_table
-from tagloom.sources.posts import distinct_posts, split_of
+from tagloom.sources.posts import add_raw_text, distinct_posts, split_of
 
 SEED = 42
 LINEAR_HEAD = 9401
@@ -51,15 +51,23 @@ def model_scores(spark: SparkSession, tables_dir: str, model_id: int | None = No
     return j.filter(F.size("logits") == F.size("_labels"))
 
 
-def normalized_labels(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    """Distinct posts with their normalised label (rows whose label does not map are dropped)."""
-    p = distinct_posts(read_table(spark, tables_dir, "posts"), "label", *cols)
-    return L.normalize_labels(p, read_table(spark, tables_dir, "label_aliases"))
+def normalized_labels(spark: SparkSession, tables_dir: str, split: str | None = None) -> DataFrame:
+    """Distinct posts, of one released split if given, with their normalised label (others are dropped)."""
+    p = read_table(spark, tables_dir, "posts")
+    p = p.filter(split_of("source") == split) if split else p
+    return distinct_posts(L.normalize_labels(p.select("post_id", "label"), read_table(spark, tables_dir, "label_aliases")), "label")
+
+
+def _examples(spark: SparkSession, tables_dir: str, predictions: DataFrame, n: int) -> DataFrame:
+    """``prediction_examples`` of the first ``n`` predictions, with their posts' cleaned texts."""
+    first = predictions.select("post_id", "label", "pred_label").orderBy("post_id").limit(n)
+    texts = add_raw_text(first, read_table(spark, tables_dir, "posts"))
+    return E.prediction_examples(texts.withColumn("text", clean_text("raw")), n=n)
 
 
 def labelled_predictions(spark: SparkSession, tables_dir: str, model_id: int | None = None, kinds=None) -> DataFrame:
     """Scored posts whose normalised label the model knows, with ``y`` and predictions."""
-    posts = normalized_labels(spark, tables_dir).select("post_id", "label")
+    posts = normalized_labels(spark, tables_dir)
     j = model_scores(spark, tables_dir, model_id, kinds).join(posts, "post_id", "inner")
     j = j.filter(F.array_contains("_labels", F.col("label")))
     j = j.withColumn("y", (F.array_position("_labels", F.col("label")) - 1).cast("int"))
@@ -137,10 +145,7 @@ def model_focal_loss(spark: SparkSession, tables_dir: str, gamma: float = 2.0) -
 
 def export_examples(spark: SparkSession, tables_dir: str, model_id: int = FP32_EXPORT, n: int = 10) -> DataFrame:
     """The first ``n`` labelled, scored posts: snippet of the cleaned text, both labels, correct or not."""
-    p = labelled_predictions(spark, tables_dir, model_id)
-    texts = distinct_posts(read_table(spark, tables_dir, "posts"), "content", "text")
-    texts = texts.select("post_id", clean_text(raw_text("content", "text")).alias("text"))
-    return E.prediction_examples(p.join(texts, "post_id", "inner"), n=n)
+    return _examples(spark, tables_dir, labelled_predictions(spark, tables_dir, model_id), n)
 
 
 def export_agreement(spark: SparkSession, tables_dir: str, a: int = FP32_EXPORT, b: int = INT8_EXPORT) -> DataFrame:
@@ -230,21 +235,19 @@ def evaluation_summary(
     ``out_dir`` (the sample is bounded by ``n``, so it is kept in memory
     while they are computed).
     """
-    posts = normalized_labels(spark, tables_dir, "source").filter(split_of("source") == "test")
-    scored = model_scores(spark, tables_dir, model_id).join(posts.select("post_id", "label"), "post_id", "inner")
+    posts = normalized_labels(spark, tables_dir, split="test")
+    scored = model_scores(spark, tables_dir, model_id).join(posts, "post_id", "inner")
     scored = scored.filter(F.array_contains("_labels", F.col("label")))
     picked = sampling.sample_n(scored, ["post_id"], n=n, seed=seed, salt="evaluate")
     p = predict(picked, "logits", "_labels").persist()
     counts = E.confusion_counts(p)
     report = E.class_report(counts)
     base = out_dir or fresh_output_dir(spark, "evaluation")
-    texts = distinct_posts(read_table(spark, tables_dir, "posts"), "content", "text")
-    texts = texts.select("post_id", clean_text(raw_text("content", "text")).alias("text"))
     outputs = {
         "report": E.report_with_averages(report),
         "confusion_matrix": E.confusion_matrix(counts),
         "top_confusions": E.top_confusions(counts, k=5),
-        "examples": E.prediction_examples(p.join(texts, "post_id", "inner"), n=10),
+        "examples": _examples(spark, tables_dir, p, n=10),
     }
     for name, df in outputs.items():
         df.coalesce(1).write.mode("error").json(os.path.join(base, name))

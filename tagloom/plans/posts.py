@@ -17,7 +17,7 @@ from tagloom.functions.text import clean_text, has_visible_char, raw_text, strip
 from tagloom.operators import dedup, labels, sampling
 from tagloom.session import fresh_output_dir, materialize, read_table
 from tagloom.sources import files
-from tagloom.sources.posts import distinct_posts, read_json_corpus, split_of
+from tagloom.sources.posts import add_raw_text, distinct_posts, read_json_corpus, split_of
 
 SEED = 42
 
@@ -32,8 +32,8 @@ def _aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def posts_with_text(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     """Distinct posts that have a raw text, as ``post_id, raw, *cols``."""
-    p = distinct_posts(_posts(spark, tables_dir), "content", "text", *cols)
-    return p.select("post_id", raw_text("content", "text").alias("raw"), *cols).filter(F.col("raw").isNotNull())
+    p = _posts(spark, tables_dir).select("post_id", raw_text("content", "text").alias("raw"), *cols)
+    return distinct_posts(p.filter(F.col("raw").isNotNull()), "raw", *cols)
 
 
 def cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,8 +59,8 @@ def truncated_posts(spark: SparkSession, tables_dir: str, max_chars: int = 256)
 
 def labelled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct posts whose label is not null and not exactly ``None`` (decoys)."""
-    p = distinct_posts(_posts(spark, tables_dir), "label")
-    return p.filter(F.col("label").isNotNull() & (F.col("label") != "None")).select("post_id", "label")
+    p = _posts(spark, tables_dir)
+    return distinct_posts(p.filter(F.col("label").isNotNull() & (F.col("label") != "None")), "label")
 
 
 def json_corpus_rows(spark: SparkSession, tables_dir: str, require_label: bool = False) -> DataFrame:
@@ -94,8 +94,8 @@ def augmented_posts(spark: SparkSession, tables_dir: str, seed=SEED, max_chars:
 
 def normalized_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct posts whose trimmed label maps through the alias table: ``post_id, label``."""
-    p = distinct_posts(_posts(spark, tables_dir), "label")
-    return labels.normalize_labels(p, _aliases(spark, tables_dir)).select("post_id", "label")
+    p = _posts(spark, tables_dir).select("post_id", "label")
+    return distinct_posts(labels.normalize_labels(p, _aliases(spark, tables_dir)), "label")
 
 
 def deduplicated_texts(spark: SparkSession, tables_dir: str, scope: str = "source") -> DataFrame:
@@ -130,8 +130,8 @@ def label_dictionary(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct posts from training files whose label normalises: ``post_id, label``."""
-    p = distinct_posts(_posts(spark, tables_dir), "source", "label").filter(F.col("source").contains("_train-"))
-    return labels.normalize_labels(p, _aliases(spark, tables_dir)).select("post_id", "label")
+    p = _posts(spark, tables_dir).filter(F.col("source").contains("_train-")).select("post_id", "label")
+    return distinct_posts(labels.normalize_labels(p, _aliases(spark, tables_dir)), "label")
 
 
 def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,12 +223,15 @@ def sample_n(spark: SparkSession, tables_dir: str, n: int = 1000, seed=SEED) ->
     return sampling.sample_n(labelled_posts(spark, tables_dir), ["post_id"], n=n, seed=seed)
 
 
+def _split_heads(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
+    p = _posts(spark, tables_dir).withColumn("split", split_of("source")).filter(F.col("split").isNotNull())
+    return sampling.head_per_split(distinct_posts(p, "split", "label"), n=n)
+
+
 def head_per_split(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """The first ``n`` posts (lowest post_id) of each released split."""
-    p = distinct_posts(_posts(spark, tables_dir), "source", "label", "content", "text")
-    p = p.select("post_id", "label", raw_text("content", "text").alias("text"), split_of("source").alias("split"))
-    p = p.filter(F.col("split").isNotNull())
-    return sampling.head_per_split(p, n=n).select("split", "rank", "post_id", "label", "text")
+    head = add_raw_text(_split_heads(spark, tables_dir, n), _posts(spark, tables_dir))
+    return head.select("split", "rank", "post_id", "label", F.col("raw").alias("text"))
 
 
 def text_lines_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -253,7 +256,9 @@ def calibration_set(
 ) -> DataFrame:
     """A seeded sample of ``n`` raw post texts written one per line for quantisation calibration."""
     path = out_dir or fresh_output_dir(spark, "calibration")
-    picked = sampling.sample_n(posts_with_text(spark, tables_dir), ["post_id"], n=n, seed=seed, salt="calibration")
+    ids = posts_with_text(spark, tables_dir).select("post_id")
+    picked = sampling.sample_n(ids, ["post_id"], n=n, seed=seed, salt="calibration")
+    picked = add_raw_text(picked, _posts(spark, tables_dir))
     files.write_text_lines(picked.select(F.col("raw").alias("value")), path)
     return files.read_text_lines(spark, path)
 
@@ -265,5 +270,5 @@ def head_label_counts(spark: SparkSession, tables_dir: str, n: int = 100) -> Dat
     limit is applied before the count, so each task keeps at most ``n`` rows
     per split.
     """
-    head = head_per_split(spark, tables_dir, n=n)
+    head = _split_heads(spark, tables_dir, n)
     return head.groupBy("split", "label").agg(F.count(F.lit(1)).alias("n"))

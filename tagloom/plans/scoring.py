@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.scoring import predict
-from tagloom.functions.text import clean_text, raw_text
+from tagloom.functions.text import clean_text
 from tagloom.operators import labels, parity
 from tagloom.operators.joins import broadcast_checked
 from tagloom.session import read_table
-from tagloom.sources.posts import distinct_posts
+from tagloom.sources.posts import add_raw_text, distinct_posts
 
 # Models of the released export: the fp32 source and its int8 quantisation.
 FP32_EXPORT = 9301
@@ -34,9 +34,8 @@ def scored_posts(spark: SparkSession, tables_dir: str, model_id: int = FP32_EXPO
     model = broadcast_checked(models.select("model_id", F.col("labels").alias("_labels")), max_rows=1)
     scores = read_table(spark, tables_dir, "scores").filter(F.col("model_id") == model_id)
     scores = scores.filter(F.col("logits").isNotNull()).select("model_id", "post_id", "logits")
-    posts = distinct_posts(read_table(spark, tables_dir, "posts"), "content", "text", "label")
-    posts = posts.select("post_id", clean_text(raw_text("content", "text")).alias("text"), "label")
-    posts = labels.normalize_labels(posts, read_table(spark, tables_dir, "label_aliases"))
+    posts = read_table(spark, tables_dir, "posts").select("post_id", "label")
+    posts = distinct_posts(labels.normalize_labels(posts, read_table(spark, tables_dir, "label_aliases")), "label")
     j = posts.join(scores, "post_id", "inner").join(model, "model_id", "inner")
     j = j.filter(F.size("logits") == F.size("_labels"))
     j = j.filter(F.array_contains("_labels", F.col("label")))
@@ -55,5 +54,7 @@ def mine_hard_examples(
     s = scored_posts(spark, tables_dir, model_id)
     hard = s.filter((F.col("pred_label") != F.col("label")) | (F.col("margin") < margin))
     hard = hard.withColumn("score", F.round((1 - F.col("margin")) + F.col("entropy"), 9))
-    top = hard.orderBy(F.desc("score"), "post_id").limit(k)
-    return top.select("post_id", "text", "label", "pred_label", "conf", "margin", "entropy", "score")
+    ranked = [F.desc("score"), F.asc("post_id")]
+    top = hard.select("post_id", "label", "pred_label", "conf", "margin", "entropy", "score").orderBy(*ranked).limit(k)
+    top = add_raw_text(top, read_table(spark, tables_dir, "posts")).withColumn("text", clean_text("raw"))
+    return top.select("post_id", "text", "label", "pred_label", "conf", "margin", "entropy", "score").orderBy(*ranked)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import raw_text
+from tagloom.operators.joins import broadcast_checked
+from tagloom.session import materialize
 
 
 def distinct_posts(posts: DataFrame, *cols: str) -> DataFrame:
@@ -18,6 +20,18 @@ def distinct_posts(posts: DataFrame, *cols: str) -> DataFrame:
     return posts.select(*keep).dropDuplicates(["post_id"])
 
 
+def add_raw_text(rows: DataFrame, posts: DataFrame) -> DataFrame:
+    """``rows``, a few chosen posts, with each one's raw text as ``raw`` (null where it has none).
+
+    The rows are written once, so choosing them moves no texts, and only the
+    texts of their own posts are shuffled.
+    """
+    rows = materialize(rows, "chosen-posts")
+    own = posts.join(broadcast_checked(rows.select("post_id")), "post_id", "left_semi")
+    texts = distinct_posts(with_raw_text(own), "raw")
+    return rows.join(texts, "post_id")
+
+
 def with_raw_text(posts: DataFrame, out: str = "raw") -> DataFrame:
     """Append the record's text: ``content`` when not null, else ``text``."""
     return posts.withColumn(out, raw_text("content", "text"))
