@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from bisect import bisect_right, insort
@@ -34,6 +35,7 @@ PIECE_TYPE = (
 
 #: How a byte-level tokenizer parts a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPACES = re.compile(r"\s\s")
 
 
 def _byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
@@ -72,18 +74,21 @@ class TextIds:
         return [array("I", x.ids).tobytes() for x in found]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words, one a line: a line break between them is a token of its own."""
+        """Encode new words, one a line: a single line break is a token of its own, also within a word."""
         self.words.update(dict.fromkeys(words))
-        closed = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
-        broken = [w for w in closed if "\n" in w or any(x in w for x in self.special)]
-        plain = list(set(closed).difference(broken))
+        closed = [w for w in words if w and w.strip() == w]
+        joined = " ".join(closed)
+        said = [x for x in self.special if x in joined]
+        odd = [w for w in closed if ("\n" in w and SPACES.search(w)) or (said and any(x in w for x in said))]
+        plain = list(set(closed).difference(odd)) if odd else closed
         ids = np.array(self.merger.encode_ordinary("".join(f" {w}\n" for w in plain)), "<u4")
-        ends = np.flatnonzero(ids == self.line_break).tolist()
+        breaks = np.cumsum([w.count("\n") + 1 for w in plain], dtype=np.int64)
+        ends = np.flatnonzero(ids == self.line_break)[breaks - 1].tolist()
         raw, start = ids.tobytes(), 0
         for word, end in zip(plain, ends, strict=True):
             self.words[word] = raw[4 * start : 4 * end]
             start = end + 1
-        self.words.update(zip(broken, self._encoded([f" {w}" for w in broken]), strict=True))
+        self.words.update(zip(odd, self._encoded([f" {w}" for w in odd]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [t.split(" ") for t in texts]
