@@ -66,20 +66,21 @@ def stratified_split(
     test_size: float = 0.2,
     seed=42,
     salt: str = "stratify",
+    checked: bool = True,
 ) -> DataFrame:
     """Train/validation split keeping class proportions with exact sizes.
 
     ``T = ceil(N * test_size)`` rows go to ``validation``, shared by largest
     remainders. A class with fewer than 2 rows, or a side with fewer than K
-    rows, raises an error when the job runs.
+    rows, raises an error when the job runs, unless ``checked`` is off.
     """
     sizes = _class_sizes(df, label_col)
     w_all = Window.partitionBy()
     sizes = sizes.withColumn("_Ntot", F.sum("_nc").over(w_all))
     q = _largest_remainder_quotas(sizes, F.ceil(F.col("_Ntot") * F.lit(test_size)).cast("long"))
     q = q.withColumn("_K", F.count(F.lit(1)).over(w_all)).withColumn("_minc", F.min("_nc").over(w_all))
-    bad_small = F.col("_minc") < 2
-    bad_side = (F.col("_T") < F.col("_K")) | ((F.col("_N") - F.col("_T")) < F.col("_K"))
+    bad_small = F.lit(checked) & (F.col("_minc") < 2)
+    bad_side = F.lit(checked) & ((F.col("_T") < F.col("_K")) | ((F.col("_N") - F.col("_T")) < F.col("_K")))
     q = q.withColumn(
         "_quota",
         F.when(bad_small, F.raise_error(F.lit("stratified split: a class has fewer than 2 rows")))

@@ -18,6 +18,7 @@ from tagloom.functions.text import strip_ws
 from tagloom.operators import labels as L
 from tagloom.operators import metrics, sampling, training
 from tagloom.operators.joins import broadcast_checked
+from tagloom.operators.review import apply_review
 from tagloom.session import fresh_output_dir, materialize, read_table
 from tagloom.sources.posts import distinct_posts
 
@@ -77,8 +78,16 @@ def _save(spark, model: training.LinearModel, base: str, name: str) -> None:
 
 
 def train_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Multinomial logistic regression under mean cross-entropy."""
-    rows, train, names = _prepare(spark, tables_dir)
+    """Multinomial logistic regression under mean cross-entropy.
+
+    A fifth of the rows is held out, each label by its share.
+    """
+    rows = materialize(labelled_vectors(spark, tables_dir), "labelled-vectors")
+    held = sampling.stratified_split(rows.select("post_id", "label"), ["post_id"], seed=SEED, checked=False)
+    rows = rows.drop("held_out").join(held.select("post_id", (F.col("split") == "validation").alias("held_out")), "post_id")
+    rows = materialize(rows, "split-vectors")
+    train = rows.filter(~F.col("held_out"))
+    names = [r["label"] for r in L.label_dictionary(train).orderBy("label_id").collect()]
     t = _indexed(train, names).withColumn("w", F.lit(1.0))
     W, b = training.fit_mllib(t, len(names))
     model = training.LinearModel(names, W, b, info={"loss": "cross_entropy"})
@@ -242,3 +251,36 @@ def continue_training(
     schema = "epoch int, train_loss double, accuracy double, macro_f1 double, rebuilt_head boolean"
     out = spark.createDataFrame(history, schema)
     return out.withColumn("best", out["epoch"] == best_epoch)
+
+
+def retrain_from_reviews(spark: SparkSession, tables_dir: str, encoder_id: int = 9601, out_dir: str | None = None) -> DataFrame:
+    """Per label, the F1 on the released test files of a classifier trained before and one trained after human review.
+
+    The retrained ``model`` and the posts whose training label the review
+    changed (``changed``) are written below ``out_dir``.
+    """
+    base = out_dir or fresh_output_dir(spark, "retrained")
+    aliases = read_table(spark, tables_dir, "label_aliases").select(F.col("alias").alias("_alias"), F.col("label").alias("_canon"))
+    posts = distinct_posts(read_table(spark, tables_dir, "posts"), "source", "label").withColumn("_alias", strip_ws("label"))
+    posts = posts.join(broadcast_checked(aliases), "_alias", "left")
+    posts = posts.select("post_id", F.col("_canon").alias("label"), F.coalesce(F.col("source").contains("_test_labeled-"), F.lit(False)).alias("held_out"))
+    known = spark.createDataFrame([(x,) for x in L.EMOTION_LABELS], "label string")
+    answered = apply_review(posts.filter(~F.col("held_out")).select("post_id", "label"), read_table(spark, tables_dir, "reviews"), known)
+    answered = answered.select("post_id", F.when(F.col("status") != "held_out", F.col("label")).alias("reviewed"))
+    vectors = read_table(spark, tables_dir, "sentence_vectors").filter(F.col("model_id") == encoder_id)
+    vectors = vectors.select("post_id", F.col("vec").cast("array<double>").alias("x"))
+    rows = materialize(posts.join(answered, "post_id", "left").join(vectors, "post_id"), "reviewed-vectors")
+    changed = rows.filter(~F.col("held_out") & ~F.col("label").eqNullSafe(F.col("reviewed")))
+    changed.select("post_id", "label", "reviewed").write.mode("error").option("ignoreNullFields", "false").json(os.path.join(base, "changed"))
+
+    test = rows.filter(F.col("held_out") & F.col("label").isNotNull())
+    reports = []
+    for column in ("label", "reviewed"):
+        train = rows.filter(~F.col("held_out") & F.col(column).isNotNull()).select(F.col(column).alias("label"), "x")
+        names = [r["label"] for r in L.label_dictionary(train).orderBy("label_id").collect()]
+        W, b = training.fit_mllib(_indexed(train, names).withColumn("w", F.lit(1.0)), len(names))
+        model = training.LinearModel(names, W, b, info={"loss": "cross_entropy", "labels": column})
+        reports.append(metrics.per_label_report(model.predict(test, "x", "pred_label"), test.select("label")))
+    _save(spark, model, base, "model")
+    before, after = reports
+    return before.select("label", "support", F.col("f1").alias("f1_before")).join(after.select("label", F.col("f1").alias("f1_after")), "label")
