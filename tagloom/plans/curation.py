@@ -14,6 +14,8 @@ short; ``final_dedup=False`` keeps every copy for an exactly balanced set.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,11 @@ from tagloom.functions.hashing import seeded_uuid
 from tagloom.functions.text import clean_text, strip_ws, truncate_text
 from tagloom.operators import dedup, sampling
 from tagloom.operators.joins import broadcast_checked
+from tagloom.operators.labels import EMOTION_LABELS
+from tagloom.plans import uploads
 from tagloom.functions.scoring import predict
 from tagloom.plans.evaluation import model_scores
+from tagloom.plans.reports import usable_logits
 from tagloom.plans.scoring import FP32_EXPORT
 from tagloom.session import fresh_output_dir, materialize, read_table
 from tagloom.sources import files
@@ -175,3 +180,40 @@ def curation_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     stats.coalesce(1).write.mode("error").json(path)
     return spark.read.schema(stats.schema).json(path)
 
+
+def curate_all_sources(
+    spark: SparkSession, tables_dir: str, model_id: int = FP32_EXPORT, target: int = 4000, min_len: int = 2, max_chars: int = 256,
+    margin: float = 0.2, hard_examples: int = 2000, seed=SEED, out_dir: str | None = None,
+) -> DataFrame:
+    """JSON corpora and uploads as one training set of at most ``target`` rows a label: ``id, content, label``.
+
+    Released test files stay out. Below ``out_dir``, ``rows`` holds the set as
+    JSON arrays, ``hard_examples`` the posts the model gets wrong or nearly so,
+    for review, and ``stats`` the rows in, those of unknown label and the rows by label.
+    """
+    base = out_dir or fresh_output_dir(spark, "curated-sources")
+    rows = uploads.source_rows(spark, tables_dir).filter(~F.col("source").contains("_test_labeled-"))
+    rows = rows.select(F.col("row").alias("post_id"), F.col("file").alias("source"), clean_text("text").alias("text"), "label")
+    pool = materialize(dedup.dedup_text(rows.filter(F.length("text") >= min_len)), "source-pool")
+    known = pool.filter(F.col("label").isin(*EMOTION_LABELS))
+
+    capped = sampling.cap_per_class(known, ["source", "post_id"], target=target, seed=seed, salt="all-sources")
+    first = F.min(F.struct("source", "post_id")).alias("_first")
+    out = capped.groupBy("label", truncate_text("text", max_chars).alias("content")).agg(first)
+    out = out.select(seeded_uuid(seed, "source-row", "_first.source", "_first.post_id").alias("id"), "content", "label")
+    files.write_json_records(out, os.path.join(base, "rows"))
+    out = files.read_json_records(spark, os.path.join(base, "rows"))
+
+    posts = known.filter(F.col("source").startswith("posts ")).select("post_id", "label")
+    scored = predict(posts.join(usable_logits(spark, tables_dir, model_id), "post_id"), "logits", F.array(*map(F.lit, EMOTION_LABELS)))
+    hard = scored.filter((F.col("pred_label") != F.col("label")) | (F.col("margin") < margin))
+    hard = hard.withColumn("score", F.round((1 - F.col("margin")) + F.col("entropy"), 9)).orderBy(F.desc("score"), "post_id").limit(hard_examples)
+    hard = materialize(hard.select("post_id", "pred_label", "conf", "margin", "entropy", "score"), "hard-posts")
+    texts = known.filter(F.col("source").startswith("posts ")).select("post_id", "text", "label")
+    texts.join(broadcast_checked(hard), "post_id").write.mode("error").json(os.path.join(base, "hard_examples"))
+
+    unknown = F.count_if(~F.coalesce(F.col("label").isin(*EMOTION_LABELS), F.lit(False)))
+    by_label = out.groupBy("label").agg(F.count("*").alias("n")).agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("label", "n")))).alias("rows_by_label"))
+    stats = pool.agg(F.count("*").alias("rows_in"), unknown.alias("unknown_label")).join(by_label)  # one row each
+    stats.coalesce(1).write.mode("error").json(os.path.join(base, "stats"))
+    return out

@@ -110,14 +110,16 @@ def corpus_label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
     return labels.label_distribution(corpus_rows(spark, tables_dir))
 
 
-def all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """JSON corpus rows and upload records in one ``source, text, label`` table.
+def source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON corpus rows and upload records: ``file, row, source, text, label``.
 
-    Uploads take the path as source; where a label column is found by names
-    or integers its trimmed cell is the label and the other cells the text,
-    otherwise the label is null and all cells form the text.
+    ``file`` and ``row`` say where a row stands: the posts' file and post id, or
+    the upload and its line. Uploads take the path as source; where a label
+    column is found by names or integers its trimmed cell is the label and the
+    other cells the text, otherwise the label is null and all cells form the text.
     """
-    posts = read_json_corpus(read_table(spark, tables_dir, "posts")).select("source", "text", "label")
+    posts = read_json_corpus(read_table(spark, tables_dir, "posts"))
+    posts = posts.select(F.concat(F.lit("posts "), "source").alias("file"), F.col("post_id").alias("row"), "source", "text", "label")
     recs = sniffed_records(spark, tables_dir)
     cols = discover.detect_label_by_name(recs).select("file_id", "label_col")
     paths = read_table(spark, tables_dir, "csv_files").select("file_id", F.col("path").alias("source"))
@@ -126,7 +128,14 @@ def all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("label_col").isNotNull(), strip_ws(F.try_element_at("cells", F.col("label_col") + 1))
     )
     text = discover.join_other_cells(F.col("cells"), F.col("label_col"))
-    return posts.unionByName(r.select("source", text.alias("text"), label.alias("label")))
+    file = F.concat(F.lit("upload "), F.col("file_id").cast("string"))
+    row = F.col("line_no").cast("long")
+    return posts.unionByName(r.select(file.alias("file"), row.alias("row"), "source", text.alias("text"), label.alias("label")))
+
+
+def all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """JSON corpus rows and upload records in one ``source, text, label`` table."""
+    return source_rows(spark, tables_dir).select("source", "text", "label")
 
 
 def coded_pairs(spark: SparkSession, tables_dir: str, tolerance: float = 0.0) -> DataFrame:
