@@ -3,7 +3,8 @@
 Two texts within e edits over n characters share at least n + 1 - q(e + 1)
 q-grams, all on diagonals at most e apart. Each document's q-grams are looked
 up among the benchmark's, the hits are counted in overlapping bands of
-diagonals, and only regions that reach the lemma's count are aligned.
+diagonals, and only where a passage's length of an item reaches the lemma's
+count are all passages there aligned.
 """
 
 from __future__ import annotations
@@ -16,12 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.alignment import banded_distance
-
 Q = 12  # characters of a q-gram, hashed as 8 and 4
 EDITS = 0.05  # edits allowed for each character of a window
 WINDOW = 120  # characters a passage must share; shorter items must be there whole
 LEAST = 40  # characters an item needs to count as a passage
+STARTS = 4_096  # passages of an item aligned at once
 BLOCK_CHARS = 4_000_000  # benchmark characters compared in one pass over the documents
 _BASE = 0x100000001B3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -57,31 +57,57 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
+def _least_edits(item: np.ndarray, text: np.ndarray, size: int, starts: range, diagonals: range, budget: int) -> int | None:
+    """Fewest edits between any ``size`` characters of an item and a part of a text, or None beyond ``budget``.
+
+    The characters begin at one of ``starts``, and are aligned on ``diagonals``
+    only. All starts are followed at once: for each number of edits, the
+    furthest place each reaches on each diagonal.
+    """
+    low, high = starts[0], starts[-1] + size
+    places, shifts = np.arange(low, high), np.arange(diagonals.start, diagonals.stop)
+    at = places[:, None] + shifts
+    inside = (at >= 0) & (at < len(text))
+    differs = ~inside | (text[np.where(inside, at, 0)] != item[low:high, None])
+    # The first mismatch at or after each place, for each diagonal.
+    stops = np.full((len(places) + 2, len(shifts)), len(places))
+    stops[:-2] = np.where(differs, np.arange(len(places))[:, None], len(places))
+    stops = np.minimum.accumulate(stops[::-1])[::-1]
+    column = np.arange(len(shifts))
+    first = np.arange(len(starts))[:, None]
+    reach = stops[first, column]
+    for edits in range(budget + 1):
+        if (reach >= first + size).any():
+            return edits
+        further = reach + 1
+        further[:, 1:] = np.maximum(further[:, 1:], reach[:, :-1])
+        further[:, :-1] = np.maximum(further[:, :-1], reach[:, 1:] + 1)
+        reach = stops[np.minimum(further, len(places)), column]
+    return None
+
+
 class BenchmarkIndex:
-    """The windows of one block of items and the places of their q-grams."""
+    """One block of items and the places of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.parts: list[tuple[int, int, np.ndarray]] = []  # item, first character, characters
-        for item, text in items:
-            codes = _codes(text or "")
-            if len(codes) >= LEAST:
-                # Windows overlap by half, so whoever shares one and a half of them shares one whole.
-                starts = range(0, max(1, len(codes) - WINDOW + 1), WINDOW // 2)
-                self.parts += [(item, s, codes[s : s + WINDOW]) for s in starts]
-                if len(codes) > WINDOW and (len(codes) - WINDOW) % (WINDOW // 2):
-                    self.parts.append((item, len(codes) - WINDOW, codes[-WINDOW:]))
-        grams = [_grams(c) for _, _, c in self.parts]
+        plain = [(item, _codes(text or "")) for item, text in items]
+        self.parts = [(item, codes) for item, codes in plain if len(codes) >= LEAST]
+        grams = [_grams(c) for _, c in self.parts]
         part = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else part
         hashes = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self.grams, self.part, self.place = hashes[order], part[order], place[order]
+        # Characters that must be shared, the edits allowed in them, and the q-grams these leave.
+        self.size = np.array([min(WINDOW, len(c)) for _, c in self.parts], np.int64)
+        self.budget = (EDITS * self.size).astype(np.int64)
+        self.needed = self.size + 1 - Q * (self.budget + 1)
         # A first look by 22 bits settles most q-grams.
         self.seen = np.zeros(1 << 22, bool)
         self.seen[(self.grams >> np.uint64(42)).astype(np.int64)] = True
 
     def find(self, text: str) -> list[tuple[int, int]]:
-        """``(item, edits)`` of each item with a window in the text, at its best window."""
+        """``(item, edits)`` of each item with a passage in the text, at its best passage."""
         codes = _codes(text)
         grams = _grams(codes)
         at = np.flatnonzero(self.seen[(grams >> np.uint64(42)).astype(np.int64)])
@@ -92,19 +118,33 @@ class BenchmarkIndex:
             return []
         source = np.repeat(at, times)
         entry = np.arange(total) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-        part, diagonal = self.part[entry], source - self.place[entry]
+        part, place = self.part[entry], self.place[entry]
+        diagonal = source - place
         best: dict[int, int] = {}
         width = 2 * int(EDITS * WINDOW) + 2
         for shift in (0, width // 2):  # any e + 1 neighbouring diagonals lie in one of the two sets of bands
-            bands = (part.astype(np.int64) << 32) + (diagonal + WINDOW + shift) // width
-            band, first, count = np.unique(bands, return_index=True, return_counts=True)
-            for b, f, n in zip(band, first, count, strict=True):
-                item, _, codes_of = self.parts[b >> 32]
-                budget = int(EDITS * len(codes_of))
-                if n >= len(codes_of) + 1 - Q * (budget + 1) and best.get(item, budget + 1) > 0:
-                    start = max(0, int(diagonal[f]) - width)
-                    region = codes[start : start + len(codes_of) + 2 * width + budget]
-                    edits = banded_distance(codes_of, region, min(budget, best.get(item, budget + 1) - 1), range(2 * width + 1))
+            band = (diagonal + shift) // width
+            order = np.lexsort((place, band, part))
+            p, b, i = part[order], band[order], place[order]
+            # The q-grams a passage needs lie within its length: look that many hits ahead.
+            ahead = np.arange(total) + self.needed[p] - 1
+            last = np.minimum(ahead, total - 1)
+            dense = np.flatnonzero((ahead < total) & (p[last] == p) & (b[last] == b) & (i[last] - i <= self.size[p] - Q))
+            if not len(dense):
+                continue
+            # Passages that hold such a run of hits start in a range; ranges that touch are one.
+            p, b, begin, end = p[dense], b[dense], np.maximum(i[last[dense]] + Q - self.size[p[dense]], 0), i[dense]
+            new = np.r_[True, (p[1:] != p[:-1]) | (b[1:] != b[:-1]) | (begin[1:] > end[:-1] + 1)]
+            firsts = np.flatnonzero(new)
+            for f, g in zip(firsts, np.r_[firsts[1:], len(new)] - 1, strict=True):
+                item, chars = self.parts[p[f]]
+                size, low_diagonal = int(self.size[p[f]]), int(b[f]) * width - shift
+                stop = min(int(end[g]), len(chars) - size) + 1
+                for start in range(int(begin[f]), stop, STARTS):
+                    budget = min(int(self.budget[p[f]]), best.get(item, WINDOW) - 1)
+                    if budget < 0:
+                        break
+                    edits = _least_edits(chars, codes, size, range(start, min(start + STARTS, stop)), range(low_diagonal, low_diagonal + width), budget)
                     if edits is not None:
                         best[item] = edits
         return sorted(best.items())
@@ -113,7 +153,7 @@ class BenchmarkIndex:
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``doc_id, item_id, edits`` of each document and each item it contains.
 
-    An item is contained if WINDOW of its characters, or all of a shorter one,
+    An item is contained if any WINDOW of its characters in a row, or all of a shorter one,
     occur with at most EDITS edits a character; case, punctuation and line
     breaks don't count. Items under LEAST characters and rows without an id or
     text match nothing. The benchmark is a query set: it is gone through in

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from tagloom.llm import benchmark_overlap as bo
 
 
@@ -11,6 +13,16 @@ def _text(rng: random.Random, n: int) -> str:
     return " ".join("".join(rng.choice("abcdefghé") for _ in range(rng.randint(2, 8))) for _ in range(n))
 
 
+def _part_distance(a, b) -> int:
+    """Edits between ``a`` and the best part of ``b``."""
+    row = [0] * (len(b) + 1)
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return min(row)
+
+
 def test_planted_passages(spark):
     # Made-up items and documents; every third document holds an item, some with typing errors.
     rng = random.Random(4)
@@ -44,3 +56,28 @@ def test_part_of_a_long_item_is_found():
     part = item[300 : 300 + bo.WINDOW * 2]
     assert index.find(f"{_text(rng, 50)} {part} {_text(rng, 50)}") == [(5, 0)]
     assert index.find(f"{_text(rng, 50)} {item[300:350]} {_text(rng, 50)}") == []
+
+
+def test_any_passage_of_a_long_item_is_found():
+    rng = random.Random(8)
+    item = _text(rng, 120)
+    index = bo.BenchmarkIndex([(5, item)])
+    plain = "".join(map(chr, bo._codes(item)))
+    for start in range(0, len(plain) - bo.WINDOW, 7):
+        part = plain[start : start + bo.WINDOW]
+        assert index.find(f"{_text(rng, 50)} {part} {_text(rng, 50)}") == [(5, 0)]
+        # Made-up typing errors, as many as are allowed.
+        for k in range(6):
+            at = k * 20 + rng.randrange(2, 18)
+            part = part[:at] + ["", "z", "z" + part[at]][k % 3] + part[at + 1 :]
+        found = index.find(f"{_text(rng, 50)} {part} {_text(rng, 50)}")
+        assert [i for i, _ in found] == [5] and found[0][1] <= 6
+
+
+def test_least_edits_match_dynamic_programming():
+    rng = random.Random(9)
+    for _ in range(200):
+        item, text = (np.array([rng.randrange(3) for _ in range(n)], np.uint32) for n in (rng.randint(8, 14), rng.randint(1, 20)))
+        want = min(_part_distance(item[s : s + 8], text) for s in range(len(item) - 7))
+        got = bo._least_edits(item, text, 8, range(len(item) - 7), range(-len(item) - 8, len(text) + 8), 3)
+        assert got == (want if want <= 3 else None)
