@@ -5,6 +5,10 @@ sketch takes the few smallest under one hash function and keeps them in text
 order, so two texts share it when they have the same shingles in the same
 order, which follows their edit similarity. Texts that share a sketch are
 candidates; their shingles are compared and their words aligned in a band.
+
+Texts on a shared template share sketches without being alike. Where that
+happens, the texts are matched again by their rarest shingles: two sets as
+similar as wanted have one in common among the first few of each.
 """
 
 from __future__ import annotations
@@ -101,6 +105,37 @@ def _sketch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([sketch_words(np.asarray(w)) for w in words])
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _distinct_shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for words in batches:
+        yield pd.Series([np.unique(shingles(np.asarray(w))).view(np.int64) for w in words])
+
+
+def rare_shingle_pairs(texts: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` of different groups that may be similar, all similar ones among them.
+
+    ``texts`` has ``id, component, words``. Shingles are ordered by the number
+    of texts that have them. The first one that two similar texts share stands
+    so early in both that enough others can follow, and what many unlike texts
+    share comes late. Texts of a shingle's largest group only meet the others.
+    """
+    rows = texts.select("id", "component", _distinct_shingles("words").alias("grams"))
+    rows = materialize(rows.select("id", "component", F.size("grams").alias("n"), F.explode("grams").alias("gram")), "shingles")
+    held = rows.groupBy("gram", "component").agg(F.count("*").alias("texts")).groupBy("gram")
+    held = held.agg(F.sum("texts").alias("texts"), F.count("*").alias("groups"), F.max_by("component", F.struct("texts", "component")).alias("main")).where("texts > 1")
+    # Shingles of one text alone are the rarest; they only count as places.
+    known = F.sort_array(F.collect_list(F.struct("texts", "gram", "groups", "main")))
+    ranked = rows.join(held, "gram").groupBy("id", "component", "n").agg(known.alias("known"))
+    ranked = ranked.select("id", "component", "n", (F.col("n") - F.size("known")).alias("alone"), F.posexplode("known").alias("place", "known"))
+    left = F.col("n") - F.col("alone") - F.col("place")  # shingles from this one on
+    early = ranked.select("id", "component", "n", left.alias("left"), "known.*").where((F.col("groups") > 1) & (F.col("left") >= least * F.col("n") - 1e-6))
+    early = materialize(early.select("id", "component", "n", "left", "gram", "main"), "rare-shingles")
+    x, y = early.where("component != main").alias("x"), early.alias("y")
+    enough = F.least("x.left", "y.left") >= least / (1 + least) * (F.col("x.n") + F.col("y.n")) - 1e-6
+    met = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component")) & enough)
+    return met.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+
+
 def _words(text: str, hashed):
     """The words of a text as hashes: lower case, parted by white space."""
     plain = F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+", " "))
@@ -114,9 +149,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", least: float = 0.8) ->
     smallest id; ``links`` counts the links found to other texts of the class.
     Equal texts are one class from the start, empty and null ones among them.
 
-    Candidates are never paired with each other: in each sketch's bucket every
-    text meets the smallest id and one drawn by hash, first the one it shares
-    most sketches with, then those of other classes.
+    In each sketch's bucket every text meets the smallest id and one drawn by
+    hash, first the one it shares most sketches with, then those of other
+    classes. Buckets whose texts are not one class after that are gone through
+    again by ``rare_shingle_pairs``.
     """
     ids = docs.where("doc_id is not null").select("doc_id", _words(text, lambda w: F.xxhash64(w)).alias("words"))
     sketched = ids.select("doc_id", F.xxhash64("words").alias("h1"), F.hash("words").alias("h2"), _sketch("words").alias("keys"))
@@ -149,10 +185,23 @@ def near_duplicates(docs: DataFrame, text: str = "text", least: float = 0.8) ->
     others = others.join(label.select(F.col("a").alias("b"), F.col("label").alias("other")), "b", "left")
     others = others.where(F.coalesce("label", "a") != F.coalesce("other", "b"))
     links = first.union(linked(others)).select("a", "b")
-    groups = components(links)
+    groups = materialize(components(links), "near-groups")
+    # Every text of a bucket met its smallest id, so a bucket of several classes shows in a pair with that.
+    side = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
+    apart = pairs.join(side("a"), "a", "left").join(side("b"), "b", "left").where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b"))
+    hub = apart.select("b").distinct()
+    mixed = only_near(pairs, hub, "b").select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    mixed = mixed.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    missed = rare_shingle_pairs(mixed.join(words.withColumnRenamed("doc_id", "id"), "id"), least)
+    missed = linked(missed.join(pairs, ["a", "b"], "left_anti")).select("a", "b")
+    links = links.union(missed)
+    ends = missed.join(side("a"), "a", "left").join(side("b"), "b", "left")
+    joined = components(ends.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")))
+    joined = joined.select(F.col("id").alias("group"), F.col("component").alias("whole"))
     counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
     named = texts.select("h1", "h2", "id").join(groups, "id", "left").join(counts, "id", "left")
-    named = named.select("h1", "h2", F.coalesce("component", "id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    named = named.withColumn("group", F.coalesce("component", "id")).join(joined, "group", "left")
+    named = named.select("h1", "h2", F.coalesce("whole", "group").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
     return sketched.select("doc_id", "h1", "h2").join(named, ["h1", "h2"]).select("doc_id", "class_id", "links")
 
 

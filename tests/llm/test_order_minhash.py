@@ -59,6 +59,20 @@ def test_classes_match_brute_force(spark):
     assert got == want
 
 
+def test_near_copies_on_a_shared_template_are_found(spark):
+    # Made-up texts: 24 words of a template and 4 of their own; every other text has a copy with 2 of the 4.
+    rng, rows = random.Random(7), []
+    template = " ".join(f"t{i}" for i in range(24))
+    for i in range(600):
+        own = [f"w{rng.randrange(10**9)}" for _ in range(4)]
+        rows.append((i, f"{template} {' '.join(own)}"))
+        if i % 2:
+            rows.append((1000 + i, f"{template} {' '.join(own[:2])} x{i} y{i}"))
+    rng.shuffle(rows)
+    near = om.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["class_id"] for r in near.collect()} == {i: i % 1000 for i, _ in rows}
+
+
 def test_empty_table_and_extra_columns(spark):
     df = spark.createDataFrame([(1, "a b c d e f", 1), (2, "a b c d e f", 2), (None, "a b c d e f", 3)], "doc_id long, text string, class_id int")
     assert sorted(r["class_id"] for r in om.drop_near_duplicates(df).collect()) == [1, 3]
