@@ -6,6 +6,8 @@ line therefore emits one hashed key per place and the lines of a key are all
 within one edit of each other, so each only has to meet the earliest of them:
 no pairs are formed, however common a line is.
 
+Lines of few words are compared the same way by their characters.
+
 Most lines have no neighbour. A first round deletes whole blocks of words, a few
 keys a line, and only lines that share such a key enter the full neighbourhood.
 Everything is DataFrame work.
@@ -23,13 +25,27 @@ def _plain(line: Column) -> Column:
     return F.lower(F.trim(line))
 
 
+def _count(line: Column) -> Column:
+    """How many parts single spaces make of a line."""
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
+def units(line: Column, edit_words: int) -> Column:
+    """What one edit may change, parted by spaces: the words, or the characters if there are under ``edit_words`` words.
+
+    Characters are marked, so that none equals a word.
+    """
+    characters = F.regexp_replace(F.replace(line, F.lit(" "), F.lit("\u0002")), "(?s)(.)", "$1\u0001 ")
+    return F.when(_count(line) >= edit_words, line).otherwise(F.rtrim(characters))
+
+
 def _lines(docs: DataFrame, text: str, min_chars: int) -> DataFrame:
-    """Lines long enough to compare, with their document, position and 96-bit hash."""
+    """Lines to compare, none of them blank, with their document, position and 96-bit hash."""
     body = F.col(text)
     rows = docs.where(F.col("doc_id").isNotNull() & body.isNotNull())
     # Both are made before the lines are, once a document.
     rows = rows.select("doc_id", F.xxhash64(body).alias("version"), F.split(body, "\n").alias("lines"))
-    rows = rows.select("doc_id", "version", F.posexplode("lines").alias("line_no", "line")).where(F.length("line") >= min_chars)
+    rows = rows.select("doc_id", "version", F.posexplode("lines").alias("line_no", "line")).where((F.length("line") >= min_chars) & F.rlike("line", F.lit(r"\S")))
     rows = rows.select(F.struct("doc_id", "version", "line_no").alias("place"), _plain(F.col("line")).alias("line"))
     return rows.select("place", "line", F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"))
 
@@ -88,28 +104,30 @@ def within_one_word(a: Column, b: Column) -> Column:
     return (F.abs(F.size(a) - F.size(b)) <= 1) & (run(same) + run(back) >= longer - 1)
 
 
-def repeated_lines(docs: DataFrame, text: str = "text", min_chars: int = 40, edit_words: int = 8, blocks: int = 2) -> DataFrame:
-    """Lines that an earlier line repeats, exactly or up to one word: ``doc_id, version, line_no, first``.
+def repeated_lines(docs: DataFrame, text: str = "text", min_chars: int = 1, edit_words: int = 8, blocks: int = 2) -> DataFrame:
+    """Lines that an earlier line repeats, exactly or up to one edit: ``doc_id, version, line_no, first``.
 
     Earlier means a smaller ``doc_id``, then a smaller position. Case and outer
-    blanks don't count. Lines under ``min_chars`` characters never repeat, those
-    under ``edit_words`` words only exactly, and rows without an id or text have
-    no lines. Words are what single spaces part. ``version`` tells rows that share
+    blanks don't count. An edit changes one word, or one character in lines under
+    ``edit_words`` words; lines under as many characters repeat only exactly.
+    Blank lines and those under ``min_chars`` characters never repeat, and rows
+    without an id or text have no lines. Words are what single spaces part. ``version`` tells rows that share
     an id apart; whole copies of a row share their lines and repeat nothing.
     """
-    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     lines = _lines(docs, text, min_chars)
+    parted = lines.withColumn("line", units(F.col("line"), edit_words)).withColumn("words", _count(F.col("line")))
     firsts = materialize(
-        lines.withColumn("words", words).withColumn("keys", F.when(F.col("words") >= edit_words, block_keys(F.col("line"), F.col("words"), blocks))).groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.any_value("keys").alias("keys")),
+        parted.withColumn("keys", F.when(F.col("words") >= edit_words, block_keys(F.col("line"), F.col("words"), blocks))).groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("times"), F.any_value("keys").alias("keys")),
         "line-firsts",
     )
     keyed = firsts.select("h1", "h2", F.posexplode("keys").alias("stretch", "key"))
     shared = materialize(keyed.groupBy("key").count().where("count > 1").select("key"), "line-keys")
     near = only_near(keyed, shared, "key").join(shared, "key").groupBy("h1", "h2").agg(F.collect_set("stretch").alias("shared"))
     near = materialize(near, "line-candidates")
-    texts = only_near(lines.select("h1", "h2", "line"), near, "h1").join(near, ["h1", "h2"])
-    texts = texts.groupBy("h1", "h2").agg(F.any_value("line").alias("line"), F.any_value("shared").alias("shared"))
-    texts = materialize(texts.join(firsts.select("h1", "h2", "first"), ["h1", "h2"]).withColumn("words", words), "line-texts")
+    texts = only_near(lines.select("h1", "h2", "line"), near, "h1").groupBy("h1", "h2").agg(F.any_value("line").alias("line"))
+    texts = texts.join(near, ["h1", "h2"])
+    texts = texts.withColumn("line", units(F.col("line"), edit_words)).withColumn("words", _count(F.col("line")))
+    texts = materialize(texts.join(firsts.select("h1", "h2", "first"), ["h1", "h2"]), "line-texts")
     variants = word_keys(texts, blocks)
     earliest = variants.groupBy("key").agg(F.min("first").alias("other"), F.count("*").alias("lines")).where("lines > 1").drop("lines")
     met = variants.select("key", "h1", "h2").join(earliest, "key").groupBy("h1", "h2").agg(F.min("other").alias("other"))
@@ -122,7 +140,7 @@ def repeated_lines(docs: DataFrame, text: str = "text", min_chars: int = 40, edi
     return found.select("place.*", "first")
 
 
-def drop_repeated_lines(docs: DataFrame, text: str = "text", min_chars: int = 40) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, text: str = "text", min_chars: int = 1) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds, and with ``lines_removed``.
 
     The remaining lines keep their order and spelling; all other columns and
