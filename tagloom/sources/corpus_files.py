@@ -1,8 +1,8 @@
 """Reading corpus files directly: JSON arrays or JSON lines, and delimited uploads.
 
-JSON lines are read in splits, so one file may be of any size; a JSON array or
-an upload is read whole by one task, so that work scales with the number of
-files. Everything after that is the same distributed pipeline as for the
+JSON lines and uploads are read in splits, so one file may be of any size; a
+JSON array is read whole by one task, and a gzip file is unpacked by one. An
+upload may also be a folder of part files. Everything after that is the same distributed pipeline as for the
 tables. The kind of a JSON file is decided per file by its first non-blank
 character, since JSON lines are often saved under ``.json`` names. A leading
 byte-order mark is ignored, and JSON that does not parse is an error unless it
@@ -31,16 +31,16 @@ JSON_SUFFIXES = (".json", ".jsonl", ".txt")
 UPLOAD_SUFFIXES = (".csv", ".tsv")
 
 
-def expand_paths(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
-    """Sorted files matching the glob patterns; no match at all is an error."""
+def expand_paths(spark: SparkSession, patterns: Sequence[str], folders: bool = False, needed: bool = True) -> list[str]:
+    """Sorted files, or instead ``folders``, matching the glob patterns; no match at all is an error if one is ``needed``."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
     found = set()
     for p in patterns:
         path = jvm.org.apache.hadoop.fs.Path(p)
         statuses = path.getFileSystem(conf).globStatus(path) or []
-        found.update(s.getPath().toString() for s in statuses if s.isFile())
-    if not found:
+        found.update(s.getPath().toString() for s in statuses if s.isDirectory() == folders)
+    if not found and needed:
         raise FileNotFoundError(f"no input file matches {list(patterns)}")
     return sorted(found)
 
@@ -55,30 +55,33 @@ def _whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return raw.select(F.col("_metadata.file_path").alias("source"), _without_mark(F.col("value")).alias("value"))
 
 
-def _numbered_lines(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def _numbered_lines(spark: SparkSession, paths: Sequence[str], separator: str | None = None, folders: bool = False) -> tuple[DataFrame, list[str]]:
     """Lines ``source, record, line`` with their numbers, and which of the files hold a JSON array.
 
     A line's number is its place in its split, which Spark's row ids give,
-    after the lines of the file's earlier splits, counted in a first pass.
+    after the lines of the file's earlier splits, counted in a first pass. With
+    ``folders`` the files of a folder count as one, in the order of their names.
     """
-    lines = spark.read.text(list(paths)).select(
-        F.col("_metadata.file_path").alias("source"),
+    path = F.col("_metadata.file_path")
+    lines = spark.read.text(list(paths), lineSep=separator).select(
+        (F.regexp_replace(path, "/[^/]*$", "") if folders else path).alias("source"),
+        path.alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("row"),
-        _without_mark(F.col("value")).alias("line"),
+        F.col("value").alias("line"),
     )
-    first_char = F.substring(strip_ws(F.col("line")), 1, 1)
-    splits = lines.groupBy("source", "start").agg(
+    first_char = F.substring(strip_ws(_without_mark(F.col("line"))), 1, 1)
+    splits = lines.groupBy("source", "file", "start").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("row").alias("first_row"),
-        F.min_by(first_char, F.when(has_visible_char("line"), F.col("row"))).alias("opening"),
+        F.min_by(first_char, F.when(first_char != "", F.col("row"))).alias("opening"),
     )
     splits = materialize(splits, "corpus-file-splits")
-    openings = splits.where("opening IS NOT NULL").groupBy("source").agg(F.min_by("opening", "start").alias("opening"))
+    openings = splits.where("opening IS NOT NULL").groupBy("source").agg(F.min_by("opening", F.struct("file", "start")).alias("opening"))
     arrays = [r["source"] for r in openings.where("opening = '['").collect()]
-    earlier = Window.partitionBy("source").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    before = splits.select("source", "start", "first_row", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    numbered = lines.join(broadcast_derived(before, "corpus-file-lines"), ["source", "start"])
+    earlier = Window.partitionBy("source").orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    before = splits.select("file", "start", "first_row", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    numbered = lines.join(broadcast_derived(before, "corpus-file-lines"), ["file", "start"])
     return numbered.select("source", (F.col("before") + F.col("row") - F.col("first_row") + 1).alias("record"), "line"), arrays
 
 
@@ -92,7 +95,7 @@ def parse_corpus_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """
     lines, arrays = _numbered_lines(spark, paths)
     lines = lines.where(~F.col("source").isin(arrays)) if arrays else lines
-    lines = lines.where(has_visible_char("line"))
+    lines = lines.withColumn("line", _without_mark(F.col("line"))).where(has_visible_char("line"))
     recs = lines.select("source", "record", F.from_json("line", RECORD_TYPE).alias("r"), F.col("line").alias("raw"))
     if arrays:
         whole = _whole_files(spark, [unquote(a) for a in arrays]).withColumn("rs", F.from_json("value", f"array<{RECORD_TYPE}>"))
@@ -119,13 +122,15 @@ def read_corpus_files(spark: SparkSession, paths: Sequence[str], require_label:
     return out.where(F.col("label").isNotNull()) if require_label else out
 
 
-def read_upload_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Physical lines of delimited files (gzip unpacked): ``file_id, source, line_no, line``."""
-    raw = _whole_files(spark, paths)
-    lines = raw.select(
-        F.xxhash64("source").alias("file_id"), "source", F.posexplode(F.split("value", "\r?\n")).alias("_pos", "line")
-    )
-    return lines.select("file_id", "source", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+def read_upload_lines(spark: SparkSession, paths: Sequence[str], folders: bool = False) -> DataFrame:
+    """Physical lines of delimited files (gzip unpacked): ``file_id, source, line_no, line``.
+
+    With ``folders`` each path is a folder that holds one upload in part files,
+    in the order of their names; its path is the source.
+    """
+    lines, _ = _numbered_lines(spark, paths, "\n", folders)
+    line = F.when(F.col("record") == 1, _without_mark(F.col("line"))).otherwise(F.col("line"))
+    return lines.select(F.xxhash64("source").alias("file_id"), "source", F.col("record").alias("line_no"), F.regexp_replace(line, r"\r\z", "").alias("line"))
 
 
 def read_many_files(spark: SparkSession, patterns: Sequence[str] = (), uploads: Sequence[str] = ()) -> DataFrame:
@@ -133,13 +138,14 @@ def read_many_files(spark: SparkSession, patterns: Sequence[str] = (), uploads:
 
     Files matching ``patterns`` are dispatched by suffix (``.gz`` is looked
     through); files matching ``uploads`` are read as delimited uploads
-    whatever their names. For uploads the label column is found by label
+    whatever their names, and a folder matching them as one upload in parts. For uploads the label column is found by label
     names or a few integers; its trimmed cell is the label and the other
     cells, joined by a space, the text; without one the label is null and all
     cells form the text. Repeats stay.
     """
     files = expand_paths(spark, patterns) if patterns else []
-    forced = expand_paths(spark, uploads) if uploads else []
+    parted = expand_paths(spark, uploads, folders=True, needed=False) if uploads else []
+    forced = expand_paths(spark, uploads, needed=not parted) if uploads else []
 
     def suffix(p: str) -> str:
         base = p[:-3] if p.lower().endswith(".gz") else p
@@ -153,8 +159,9 @@ def read_many_files(spark: SparkSession, patterns: Sequence[str] = (), uploads:
     parts = []
     if json_files:
         parts.append(read_corpus_files(spark, json_files).select("source", "text", "label"))
-    if upload_files:
-        lines = read_upload_lines(spark, upload_files)
+    if upload_files or parted:
+        found = [read_upload_lines(spark, p, folders) for p, folders in ((upload_files, False), (parted, True)) if p]
+        lines = found[0].union(found[1]) if len(found) > 1 else found[0]
         names = broadcast_derived(lines.select("file_id", "source").distinct(), "upload-paths")
         recs = materialize(read_sniffed(lines.select("file_id", "line_no", "line")), "upload-records")
         cols = discover.detect_label_by_name(recs).select("file_id", "label_col")

@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from tagloom.sources.corpus_files import parse_corpus_files, read_corpus_files, read_many_files
+from tagloom.sources.corpus_files import parse_corpus_files, read_corpus_files, read_many_files, read_upload_lines
 
 
 def _folder() -> str:
@@ -94,3 +94,25 @@ def test_lines_keep_their_numbers_over_many_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert sorted((r["record"], r["text"]) for r in rows) == [(i, f"t{i}") for i in range(1, 3001)]
+
+
+def test_uploads_are_read_in_splits_and_parts(spark):
+    d = tempfile.mkdtemp(prefix="corpus-files-")
+    lines = ["\ufefflabel,text", *(f"happy,\rt{i}" if i % 9 else "" for i in range(3000))]
+    os.mkdir(os.path.join(d, "parted"))
+    for name, part in (("whole.csv", lines), ("parted/part-0.txt", lines[:1700]), ("parted/part-1.txt", lines[1700:])):
+        with open(os.path.join(d, name), "w", encoding="utf-8", newline="") as f:
+            f.writelines(f"{line}\r\n" for line in part)
+    want = [(i, line.removeprefix("\ufeff")) for i, line in enumerate(lines, 1)]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        for name, folders in (("whole.csv", False), ("parted", True)):
+            rows = read_upload_lines(spark, [os.path.join(d, name)], folders)
+            assert rows.rdd.getNumPartitions() > 4
+            assert sorted((r["line_no"], r["line"]) for r in rows.collect()) == want
+            assert {r["source"].rsplit("/", 1)[-1] for r in rows.select("source").distinct().collect()} == {name}
+        both = read_many_files(spark, uploads=[os.path.join(d, "*")]).groupBy("source").count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert [r["count"] for r in both] == [sum(line != "" for line in lines)] * 2
