@@ -47,7 +47,7 @@ def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's class of near copies and its number of links."""
+    """Every document's class of near copies."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return order_minhash.near_duplicates(docs)
 

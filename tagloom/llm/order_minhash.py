@@ -143,11 +143,10 @@ def _words(text: str, hashed):
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", least: float = 0.8) -> DataFrame:
-    """``doc_id, class_id, links`` of every document with an id.
+    """``doc_id, class_id`` of every document with an id.
 
     Documents linked directly or through others share a class, named by its
-    smallest id; ``links`` counts the links found to other texts of the class.
-    Equal texts are one class from the start, empty and null ones among them.
+    smallest id. Equal texts are one class from the start, empty and null ones among them.
 
     In each sketch's bucket every text meets the smallest id and one drawn by
     hash, first the one it shares most sketches with, then those of other
@@ -194,15 +193,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", least: float = 0.8) ->
     mixed = mixed.join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     missed = rare_shingle_pairs(mixed.join(words.withColumnRenamed("doc_id", "id"), "id"), least)
     missed = linked(missed.join(pairs, ["a", "b"], "left_anti")).select("a", "b")
-    links = links.union(missed)
     ends = missed.join(side("a"), "a", "left").join(side("b"), "b", "left")
     joined = components(ends.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")))
     joined = joined.select(F.col("id").alias("group"), F.col("component").alias("whole"))
-    counts = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
-    named = texts.select("h1", "h2", "id").join(groups, "id", "left").join(counts, "id", "left")
+    named = texts.select("h1", "h2", "id").join(groups, "id", "left")
     named = named.withColumn("group", F.coalesce("component", "id")).join(joined, "group", "left")
-    named = named.select("h1", "h2", F.coalesce("whole", "group").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"))
-    return sketched.select("doc_id", "h1", "h2").join(named, ["h1", "h2"]).select("doc_id", "class_id", "links")
+    named = named.select("h1", "h2", F.coalesce("whole", "group").alias("class_id"))
+    return sketched.select("doc_id", "h1", "h2").join(named, ["h1", "h2"]).select("doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", least: float = 0.8) -> DataFrame:

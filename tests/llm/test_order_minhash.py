@@ -77,3 +77,4 @@ def test_empty_table_and_extra_columns(spark):
     df = spark.createDataFrame([(1, "a b c d e f", 1), (2, "a b c d e f", 2), (None, "a b c d e f", 3)], "doc_id long, text string, class_id int")
     assert sorted(r["class_id"] for r in om.drop_near_duplicates(df).collect()) == [1, 3]
     assert om.drop_near_duplicates(df.limit(0)).count() == 0
+    assert om.near_duplicates(df).columns == ["doc_id", "class_id"]
