@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import benchmark_overlap, order_minhash, piece_counts, repeated_lines, secret_network, toxic_passages, window_packing
+from tagloom.llm import benchmark_overlap, order_minhash, piece_counts, repeated_lines, secret_network, toxic_passages, url_rules, window_packing
 from tagloom.session import read_table
 
+ADDRESS_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, or in the one TOKENIZER_DIR names."""
@@ -80,3 +82,10 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"] != "model")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return rows.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(spelled(base), 256).alias("base_sha256"), spelled(F.col("secrets")).alias("spans"))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host and path, the rule that decides on it, and the verdict."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(ADDRESS_RULES, "rule string, verdict string")
+    return url_rules.judge_addresses(pages, rules).select("page_id", "judgement.*")
