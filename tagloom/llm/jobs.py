@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import benchmark_overlap, order_minhash, piece_counts, repeated_lines, secret_network, toxic_passages, url_rules, window_packing
+from tagloom.llm import benchmark_overlap, order_minhash, piece_counts, repeated_lines, secret_network, source_divergence, toxic_passages, url_rules, window_packing
 from tagloom.session import read_table
 
 ADDRESS_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -89,3 +89,8 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(ADDRESS_RULES, "rule string, verdict string")
     return url_rules.judge_addresses(pages, rules).select("page_id", "judgement.*")
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and their typical terms."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents").select("lang", "source", "text"))
