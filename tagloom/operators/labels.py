@@ -75,14 +75,6 @@ def encode_labels(df: DataFrame, dictionary: DataFrame, label_col: str = "label"
     return j.withColumn("label_id", F.when(F.col("_id").isNotNull(), F.col("_id")).otherwise(miss)).drop("_dl", "_id")
 
 
-def decode_label_ids(df: DataFrame, dictionary: DataFrame, id_col: str = "label_id", out_col: str = "label") -> DataFrame:
-    """Append the label name of each id; an id the dictionary lacks fails the job."""
-    d = broadcast_derived(dictionary.select(F.col("label_id").alias("_id"), F.col("label").alias("_dl")), "dictionary")
-    j = df.join(d, F.col(id_col) == F.col("_id"), "left")
-    miss = F.raise_error(F.concat(F.lit("label id not in dictionary: "), F.col(id_col).cast("string")))
-    return j.withColumn(out_col, F.when(F.col("_dl").isNotNull(), F.col("_dl")).otherwise(miss)).drop("_dl", "_id")
-
-
 def label_distribution(df: DataFrame, split_col: str = "split", label_col: str = "label") -> DataFrame:
     """Rows per (split, label), plus one row per label with split null for the total."""
     return (
@@ -140,10 +132,8 @@ def label_set_diff(df: DataFrame, expected: Sequence[str], label_col: str = "lab
     return missing.unionByName(unexpected)
 
 
-def filter_known_labels(df: DataFrame, known: DataFrame, label_col: str = "label") -> tuple[DataFrame, DataFrame]:
-    """Rows whose label is in ``known.label`` and the rest (null labels included)."""
-    k = broadcast_checked(known.select(F.col("label").alias("_known")).distinct())
-    cond = F.col(label_col) == F.col("_known")
-    kept = df.join(k, cond, "left_semi")
-    rejected = df.join(k, cond, "left_anti")
-    return kept, rejected
+def filter_known_labels(df: DataFrame, known: DataFrame, label_col: str = "label", known_col: str = "known") -> DataFrame:
+    """Appends whether a row's label is in ``known.label``; a null label is not."""
+    names = broadcast_checked(known.select(F.col("label").alias("_known")).distinct())
+    found = df.join(names, F.col(label_col) == F.col("_known"), "left")
+    return found.withColumn(known_col, F.col("_known").isNotNull()).drop("_known")

@@ -101,3 +101,18 @@ def expand_slots(
     end = F.least(F.col("_start") + chunk, c) - 1
     big = spread.withColumn(slot_col, F.explode(F.sequence(F.col("_start"), end))).drop("_start")
     return small.unionByName(big)
+
+
+def running_total(df: DataFrame, value: str, by: Sequence[str], order: str, total_col: str, block: int = 4096) -> DataFrame:
+    """Append the sum of ``value`` over the earlier rows of each group.
+
+    ``order`` numbers a group's rows from 0 or 1. Sums run inside blocks of
+    ``block`` rows; what the blocks before add comes from a table of their sums.
+    """
+    df = df.withColumn("_block", F.floor(F.col(order) / block))
+    earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = df.groupBy(*by, "_block").agg(F.sum(value).alias("_sum"))
+    sums = sums.select(*by, "_block", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*by, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_before") + F.coalesce(F.sum(value).over(inside), F.lit(0))
+    return df.join(sums, [*by, "_block"]).withColumn(total_col, total).drop("_block", "_before")

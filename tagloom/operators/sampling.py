@@ -193,24 +193,20 @@ def balanced_resample(
     label_col: str = "label",
     seed=42,
     epoch: int = 0,
-    n_classes: int | None = None,
 ) -> DataFrame:
     """N draws with replacement: a uniform class, then a uniform row of it.
 
-    Draws are numbered 0..N-1 by ranking the input itself, so N never has to
-    reach the driver. Returns ``draw`` and the drawn row's columns. The class
-    count is counted on the data unless the caller already knows it.
+    Returns ``draw``, from 0, and the drawn row's columns. The N rows are only
+    counted, by class.
     """
     salt = f"resample:{epoch}"
-    draws = seeded_rank(df.select(*key_cols), key_cols, seed, salt + ":draw", rank_col="_r")
-    draws = draws.select((F.col("_r") - 1).alias("draw"))
     classes = _class_sizes(df, label_col)
     classes = classes.withColumn(
         "_ci", (F.row_number().over(Window.orderBy(F.col("_label").cast("binary"))) - 1).cast("long")
     )
     classes = broadcast_derived(classes, "resample-classes")
-    if n_classes is None:
-        n_classes = classes.count()
+    n, n_classes = classes.agg(F.coalesce(F.sum("_nc"), F.lit(0)), F.count(F.lit(1))).first()
+    draws = df.sparkSession.range(n).withColumnRenamed("id", "draw")
     draws = draws.withColumn("_ci", F.floor(unit_hash(seed, salt + ":class", "draw") * n_classes).cast("long"))
     draws = draws.join(classes, on="_ci", how="inner")
     draws = draws.withColumn("_pos", F.floor(unit_hash(seed, salt + ":row", "draw") * F.col("_nc")).cast("long"))
@@ -221,17 +217,13 @@ def balanced_resample(
 
 def bootstrap_sample(df: DataFrame, key_cols: Sequence[str], n: int | None = None, seed=42) -> DataFrame:
     """``n`` uniform draws with replacement (default: as many as rows), numbered 0..n-1."""
-    ranked = seeded_rank(df, key_cols, seed, "bootstrap:order", rank_col="_pos", group_size_col="_N")
-    ranked = ranked.drop("_u")
-    if n is None:
-        draws = ranked.select((F.col("_pos") - 1).alias("draw"), "_N")
-    else:
-        size = df.select(F.count(F.lit(1))).scalar()
-        draws = df.sparkSession.range(n).select(F.col("id").alias("draw"), size.alias("_N"))
+    ranked = seeded_rank(df, key_cols, seed, "bootstrap:order", rank_col="_pos").drop("_u")
+    size = df.count()
+    draws = df.sparkSession.range(size if n is None else n if size else 0).select(F.col("id").alias("draw"), F.lit(size).alias("_N"))
     draws = draws.withColumn(
         "_pos", (F.floor(unit_hash(seed, "bootstrap:draw", "draw") * F.col("_N")) + 1).cast("long")
     ).drop("_N")
-    return draws.join(ranked.drop("_N"), on="_pos", how="inner").drop("_pos")
+    return draws.join(ranked, on="_pos", how="inner").drop("_pos")
 
 
 def sample_n(df: DataFrame, key_cols: Sequence[str], n: int = 1000, seed=42, salt: str = "sample") -> DataFrame:

@@ -69,20 +69,21 @@ def tokenize(
         wp = WordPiece(shared.value)
         for batch in batches:
             texts = batch.column("_text").to_pylist()
-            n = len(texts)
-            ids = np.full((n, max_tokens), wp.pad, dtype=np.int32)
-            mask = np.zeros((n, max_tokens), dtype=np.int32)
-            counts = np.zeros(n, dtype=np.int32)
-            for i, t in enumerate(texts):
-                row, counts[i] = wp.encode(t or "", max_tokens)
-                used = min(counts[i], max_tokens - 2) + 2
-                ids[i, :] = row
-                mask[i, :used] = 1
+            pieces, counts = wp.encode([t or "" for t in texts])
+            row = np.repeat(np.arange(len(texts)), counts)
+            place = np.arange(len(pieces)) - np.repeat(np.cumsum(counts) - counts, counts)
+            kept = place < max_tokens - 2
+            used = np.minimum(counts, max_tokens - 2) + 2
+            ids = np.full((len(texts), max_tokens), wp.pad, dtype=np.int32)
+            ids[:, 0] = wp.cls
+            ids[row[kept], place[kept] + 1] = pieces[kept]
+            ids[np.arange(len(texts)), used - 1] = wp.sep
+            mask = (np.arange(max_tokens) < used[:, None]).astype(np.int32)
             cols = [batch.column(k) for k in keys]
             cols += [_list_column(ids), _list_column(mask), _list_column(np.zeros_like(ids))]
             names = [*keys, "input_ids", "attention_mask", "token_type_ids"]
             if with_counts:
-                cols.append(pa.array(counts, type=pa.int32()))
+                cols.append(pa.array(counts.astype(np.int32)))
                 names.append("n_pieces")
             yield pa.RecordBatch.from_arrays(cols, names=names)
 

@@ -2,15 +2,15 @@
 
 Plain and class-weighted cross-entropy use MLlib's multinomial logistic
 regression. Losses MLlib lacks (focal loss, cross-entropy of logits plus a
-fixed bias) use a gradient job: every pass, each partition sums its loss and
-gradient with numpy over Arrow batches (no per-row conversion) and returns one small row; the driver
-adds those rows and keeps only the K x (D + 1) coefficients.
+fixed bias) and warm starts use a gradient job: every pass, each partition sums
+its loss and gradient with numpy over Arrow batches (no per-row conversion), and
+the executors add these sums up. Spark's driver receives one gradient per pass,
+however many tasks there were, and takes the L-BFGS step.
 """
 
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 MODEL_SCHEMA = (
@@ -87,7 +86,7 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def _partial_gradient(params: dict):
-    """Per-partition loss and gradient sums for the current coefficients, over Arrow batches."""
+    """Per-partition sums for the current coefficients: the gradient by place, then loss and weight."""
     W = np.asarray(params["W"])
     b = np.asarray(params["b"])
     loss_kind = params["loss"]
@@ -130,31 +129,17 @@ def _partial_gradient(params: dict):
             gb += g.sum(axis=0)
             loss += float((row_loss * w).sum())
             wsum += float(w.sum())
-        yield pa.RecordBatch.from_pydict(
-            {"gW": [gW.ravel().tolist()], "gb": [gb.tolist()], "loss": [loss], "wsum": [wsum]},
-            schema=_GRAD_ARROW_SCHEMA,
-        )
+        sums = np.concatenate([np.column_stack([gW, gb]).ravel(), [loss, wsum]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], names=["place", "total"])
 
     return run
 
 
-_GRAD_ARROW_SCHEMA = pa.schema(
-    [("gW", pa.list_(pa.float64())), ("gb", pa.list_(pa.float64())), ("loss", pa.float64()), ("wsum", pa.float64())]
-)
-
-
-_GRAD_SCHEMA = T.StructType(
-    [
-        T.StructField("gW", T.ArrayType(T.DoubleType())),
-        T.StructField("gb", T.ArrayType(T.DoubleType())),
-        T.StructField("loss", T.DoubleType()),
-        T.StructField("wsum", T.DoubleType()),
-    ]
-)
-
-
 def loss_and_gradient(train: DataFrame, W: np.ndarray, b: np.ndarray, **loss) -> tuple[float, np.ndarray, np.ndarray]:
-    """Mean loss and its gradient over ``train`` (columns ``x, y, w``); one distributed pass."""
+    """Mean loss and its gradient over ``train`` (columns ``x, y, w``); one distributed pass.
+
+    The sums of all tasks are added place by place on the executors.
+    """
     params = {"W": W.tolist(), "b": b.tolist(), **loss}
     if params.get("alpha") is not None:
         params["alpha"] = list(params["alpha"])
@@ -162,56 +147,67 @@ def loss_and_gradient(train: DataFrame, W: np.ndarray, b: np.ndarray, **loss) ->
         params["shift"] = list(params["shift"])
     rows = train.select(F.col("x").cast("array<double>").alias("x"), F.col("y").cast("int").alias("y"),
                         F.col("w").cast("double").alias("w"))
-    parts = rows.mapInArrow(_partial_gradient(params), _GRAD_SCHEMA).collect()
+    parts = rows.mapInArrow(_partial_gradient(params), "place long, total double")
+    sums = parts.groupBy("place").agg(F.sum("total").alias("total")).toPandas().sort_values("place")["total"].to_numpy()
     K, D = W.shape
-    gW = np.zeros(K * D)
-    gb = np.zeros(K)
-    loss_sum = 0.0
-    wsum = 0.0
-    for r in parts:
-        gW += np.asarray(r["gW"])
-        gb += np.asarray(r["gb"])
-        loss_sum += r["loss"]
-        wsum += r["wsum"]
+    if not len(sums):
+        return 0.0, np.zeros((K, D)), np.zeros(K)
+    gradient, (loss_sum, wsum) = sums[:-2].reshape(K, D + 1), sums[-2:]
     wsum = max(wsum, 1e-12)
-    return loss_sum / wsum, gW.reshape(K, D) / wsum, gb / wsum
-
-
-def fit_gradient(
-    train_for_epoch,
-    K: int,
-    D: int,
-    epochs: int = 8,
-    steps_per_epoch: int = 25,
-    lr: float = 0.1,
-    init: tuple[np.ndarray, np.ndarray] | None = None,
-    **loss,
+    return loss_sum / wsum, gradient[:, :D] / wsum, gradient[:, D] / wsum
+
+
+def _downhill(slope: np.ndarray, moves: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The L-BFGS step from the last moves and what each did to the slope; without any, one of length 1."""
+    if not moves:
+        return slope / max(np.linalg.norm(slope), 1e-12)
+    step, shares = slope.copy(), []
+    for move, change in reversed(moves):
+        shares.append((move * step).sum() / (move * change).sum())
+        step -= shares[-1] * change
+    move, change = moves[-1]
+    step *= (move * change).sum() / (change * change).sum()
+    for (move, change), share in zip(moves, reversed(shares)):
+        step += (share - (change * step).sum() / (move * change).sum()) * move
+    return step
+
+
+def fit_lbfgs(
+    rows: DataFrame, init: tuple[np.ndarray, np.ndarray], max_iter: int = 20, tol: float = 1e-7, memory: int = 10, **loss
 ) -> tuple[np.ndarray, np.ndarray, list[float]]:
-    """Adam on full-batch gradients; ``train_for_epoch(e)`` gives the epoch's rows.
+    """Lowers the mean ``loss`` from the coefficients ``init``; also returns its value after each step.
 
-    Each epoch's rows are persisted while its steps run and released after.
+    ``rows`` holds ``x, y, w`` and is kept in memory meanwhile, as every pass
+    reads it. A step is halved until it lowers the loss enough. Stops after
+    ``max_iter`` steps, or when one gains less than ``tol``.
     """
-    W = np.zeros((K, D)) if init is None else init[0].copy()
-    b = np.zeros(K) if init is None else init[1].copy()
-    mW, vW, mb, vb = np.zeros_like(W), np.zeros_like(W), np.zeros_like(b), np.zeros_like(b)
-    beta1, beta2, eps = 0.9, 0.999, 1e-8
-    t = 0
-    history = []
-    for e in range(epochs):
-        rows = train_for_epoch(e).persist()
-        for _ in range(steps_per_epoch):
-            t += 1
-            lval, gW, gb = loss_and_gradient(rows, W, b, **loss)
-            history.append(lval)
-            mW = beta1 * mW + (1 - beta1) * gW
-            vW = beta2 * vW + (1 - beta2) * gW**2
-            mb = beta1 * mb + (1 - beta1) * gb
-            vb = beta2 * vb + (1 - beta2) * gb**2
-            c1, c2 = 1 - beta1**t, 1 - beta2**t
-            W -= lr * (mW / c1) / (np.sqrt(vW / c2) + eps)
-            b -= lr * (mb / c1) / (np.sqrt(vb / c2) + eps)
-        rows.unpersist()
-    return W, b, history
+
+    def look(at: np.ndarray) -> tuple[float, np.ndarray]:
+        value, gW, gb = loss_and_gradient(rows, at[:, :-1], at[:, -1], **loss)
+        return value, np.column_stack([gW, gb])
+
+    rows = rows.persist()
+    at = np.column_stack(init)
+    value, slope = look(at)
+    history, moves = [value], []
+    for _ in range(max_iter):
+        step, rate = _downhill(slope, moves), 1.0
+        gain = (slope * step).sum()
+        new_value, new_slope = look(at - step)
+        while new_value > value - 1e-4 * rate * gain and rate > 1e-6:
+            rate /= 2
+            new_value, new_slope = look(at - rate * step)
+        if new_value >= value:
+            break
+        move, change = -rate * step, new_slope - slope
+        if (move * change).sum() > 1e-12:  # focal loss is not convex everywhere
+            moves = [*moves, (move, change)][-memory:]
+        gained, at, value, slope = value - new_value, at + move, new_value, new_slope
+        history.append(value)
+        if gained < tol:
+            break
+    rows.unpersist()
+    return at[:, :-1], at[:, -1], history
 
 
 def fit_mllib(train: DataFrame, K: int, weight_col: str | None = None, max_iter: int = 100):
@@ -231,117 +227,3 @@ def fit_mllib(train: DataFrame, K: int, weight_col: str | None = None, max_iter:
     if W.shape[0] != K:
         raise ValueError(f"expected {K} classes, fitted {W.shape[0]}")
     return W, b
-
-
-def save_json_rows(df: DataFrame, path: str) -> None:
-    df.coalesce(1).write.mode("error").json(path)
-
-
-def model_dir(base: str, name: str) -> str:
-    return os.path.join(base, name)
-
-
-def _partial_newton(params: dict):
-    """Per-partition weighted cross-entropy loss, gradient and Hessian sums (bias ``shift`` fixed)."""
-    W = np.asarray(params["W"])
-    b = np.asarray(params["b"])
-    shift = np.asarray(params["shift"]) if params.get("shift") is not None else 0.0
-    K, D = W.shape
-    P = K * (D + 1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        g = np.zeros(P)
-        H = np.zeros((P, P))
-        loss = 0.0
-        wsum = 0.0
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            X = batch.column("x").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(n, D)
-            y = batch.column("y").to_numpy(zero_copy_only=False).astype(int)
-            w = batch.column("w").to_numpy(zero_copy_only=False).astype(float)
-            Xt = np.hstack([X, np.ones((n, 1))])
-            p = _softmax(X @ W.T + b + shift)
-            onehot = np.zeros_like(p)
-            onehot[np.arange(n), y] = 1.0
-            loss += float((w * -np.log(np.clip(p[np.arange(n), y], 1e-300, None))).sum())
-            wsum += float(w.sum())
-            r = (p - onehot) * w[:, None]
-            g += np.einsum("nk,nd->kd", r, Xt).ravel()
-            # Hessian blocks: sum_i w_i (diag(p_i) - p_i p_i^T)[k, l] * x_i x_i^T
-            for k in range(K):
-                for m in range(k, K):
-                    coef = w * (p[:, k] * ((k == m) - p[:, m]))
-                    block = (Xt * coef[:, None]).T @ Xt
-                    H[k * (D + 1):(k + 1) * (D + 1), m * (D + 1):(m + 1) * (D + 1)] += block
-                    if m != k:
-                        H[m * (D + 1):(m + 1) * (D + 1), k * (D + 1):(k + 1) * (D + 1)] += block.T
-        yield pa.RecordBatch.from_pydict(
-            {"g": [g.tolist()], "H": [H.ravel().tolist()], "loss": [loss], "wsum": [wsum]}, schema=_NEWTON_ARROW_SCHEMA
-        )
-
-    return run
-
-
-_NEWTON_ARROW_SCHEMA = pa.schema(
-    [("g", pa.list_(pa.float64())), ("H", pa.list_(pa.float64())), ("loss", pa.float64()), ("wsum", pa.float64())]
-)
-_NEWTON_SCHEMA = "g array<double>, H array<double>, loss double, wsum double"
-
-
-def _newton_pass(rows: DataFrame, W: np.ndarray, b: np.ndarray, shift) -> tuple[float, np.ndarray, np.ndarray]:
-    K, D = W.shape
-    params = {"W": W.tolist(), "b": b.tolist(), "shift": None if shift is None else list(shift)}
-    parts = rows.mapInArrow(_partial_newton(params), _NEWTON_SCHEMA).collect()
-    P = K * (D + 1)
-    g, H, loss, wsum = np.zeros(P), np.zeros((P, P)), 0.0, 0.0
-    for r in parts:
-        g += np.asarray(r["g"])
-        H += np.asarray(r["H"]).reshape(P, P)
-        loss += r["loss"]
-        wsum += r["wsum"]
-    wsum = max(wsum, 1e-12)
-    return loss / wsum, g / wsum, H / wsum
-
-
-def fit_newton(
-    rows: DataFrame,
-    init: tuple[np.ndarray, np.ndarray],
-    shift=None,
-    max_iter: int = 10,
-    tol: float = 1e-7,
-    ridge: float = 1e-6,
-) -> tuple[np.ndarray, np.ndarray, list[float]]:
-    """Newton steps with backtracking on weighted cross-entropy of ``x W^T + b + shift``.
-
-    ``rows`` holds ``x, y, w`` (persist it: every pass reads it). Each pass
-    returns one gradient and one Hessian per task, K (D + 1) squared numbers,
-    so the driver holds only coefficients and that small matrix. A small
-    ridge keeps the step defined, since softmax logits are shift-invariant.
-    Stops when the loss improves by less than ``tol``.
-    """
-    W, b = init[0].copy(), init[1].copy()
-    K, D = W.shape
-    loss, g, H = _newton_pass(rows, W, b, shift)
-    history = [loss]
-    for _ in range(max_iter):
-        theta = np.hstack([W, b[:, None]]).ravel()
-        step = np.linalg.solve(H + ridge * np.eye(H.shape[0]), g)
-        t, accepted = 1.0, False
-        while t > 1e-4:
-            cand = (theta - t * step).reshape(K, D + 1)
-            new_loss, new_g, new_H = _newton_pass(rows, cand[:, :D], cand[:, D], shift)
-            if new_loss <= loss - 1e-4 * t * float(g @ step):
-                accepted = True
-                break
-            t *= 0.5
-        if not accepted:
-            break
-        W, b = cand[:, :D], cand[:, D]
-        improved = loss - new_loss
-        loss, g, H = new_loss, new_g, new_H
-        history.append(loss)
-        if improved < tol:
-            break
-    return W, b, history

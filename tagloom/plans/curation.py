@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.hashing import seeded_uuid
@@ -29,7 +29,7 @@ from tagloom.functions.scoring import predict
 from tagloom.plans.evaluation import model_scores
 from tagloom.plans.reports import usable_logits
 from tagloom.plans.scoring import FP32_EXPORT
-from tagloom.session import fresh_output_dir, materialize, read_table
+from tagloom.session import fresh_output_dir, materialize, materialize_counted, read_table
 from tagloom.sources import files
 from tagloom.sources.posts import read_json_corpus
 
@@ -52,9 +52,15 @@ def candidate_rows(spark: SparkSession, tables_dir: str, min_len: int = 2) -> Da
     return rows.select("post_id", "source", "text", F.col("_canon").alias("label"))
 
 
-def _known(spark: SparkSession, tables_dir: str, model_id: int) -> DataFrame:
-    m = read_table(spark, tables_dir, "models").filter(F.col("model_id") == model_id)
-    return broadcast_checked(m.select(F.explode("labels").alias("_known")).distinct())
+def _known(spark: SparkSession, tables_dir: str, model_id: int) -> list[str]:
+    """The labels a model knows."""
+    models = read_table(spark, tables_dir, "models").filter(F.col("model_id") == model_id)
+    return sorted({label for row in models.select("labels").collect() for label in row["labels"]})
+
+
+def _by_label(labels: list[str]) -> dict[str, Column]:
+    """A count for each label, to be taken while rows are written."""
+    return {label: F.count_if(F.col("label") == label) for label in labels}
 
 
 def curate(
@@ -71,38 +77,39 @@ def curate(
     auto_label: bool = False,
     conf_threshold: float = 0.5,
 ) -> tuple[DataFrame, DataFrame]:
-    """The curated ``id, content, label`` rows and a one-row statistics table (not yet written).
+    """The curated ``id, content, label`` rows and a one-row statistics table.
 
     Labelled mode keeps rows whose normalised label the model knows. Auto
     mode (``auto_label``, or when no row has a label) labels every row the
     model scored with its prediction and keeps those with confidence at
     least ``conf_threshold``; rows the model did not score are counted apart.
+
+    Every count is taken while its rows are written; none reads them again.
     """
-    pool = materialize(candidate_rows(spark, tables_dir, min_len), "curation-pool")
-    auto = auto_label or pool.filter(F.col("label").isNotNull()).limit(1).count() == 0
+    names = _known(spark, tables_dir, model_id)
+    total = {"total_in": F.count("*"), "labelled": F.count("label"), "known": F.count_if(F.col("label").isin(names))}
+    pool, seen = materialize_counted(candidate_rows(spark, tables_dir, min_len), "curation-pool", total)
+    auto = auto_label or not seen["labelled"]
     if auto:
         preds = predict(model_scores(spark, tables_dir, model_id), "logits", "_labels")
         scored = pool.drop("label").join(preds.select("post_id", "pred_label", "conf"), "post_id", "left")
+        sure = {"sure": F.count_if(F.col("conf") >= conf_threshold), "scored": F.count("conf")}
+        scored, confident = materialize_counted(scored, "curation-scored", sure)
         kept = scored.filter(F.col("conf") >= conf_threshold).select(
             "post_id", "source", "text", F.col("pred_label").alias("label")
         )
-        low = scored.filter(F.col("conf") < conf_threshold)
-        unscored = scored.filter(F.col("conf").isNull())
     else:
-        known = _known(spark, tables_dir, model_id)
-        kept = pool.join(known, F.col("label") == F.col("_known"), "left_semi")
-        dropped = pool.join(known, F.col("label") == F.col("_known"), "left_anti")
+        kept = pool.filter(F.col("label").isin(names))
 
     capped = sampling.cap_per_class(kept, ["post_id"], target=target, seed=seed, salt="balance")
-    capped = materialize(capped, "curation-capped")
+    capped, sizes = materialize_counted(capped, "curation-capped", _by_label(names))
     parts = [capped.select("post_id", "label", "text", F.lit(ORIGINAL).alias("origin"), F.lit(0).alias("slot"))]
-    variants = None
     if augment:
         variants = sampling.augment_minority(
             capped, ["post_id"], target=target, max_per_class=augment_max_per_class, seed=seed, salt="balance",
             max_chars=max_chars,
-        ).select("post_id", "label", "text", F.lit(VARIANT).alias("origin"), "slot")
-        parts.append(variants)
+        )
+        parts.append(variants.select("post_id", "label", "text", F.lit(VARIANT).alias("origin"), "slot"))
     copies = sampling.oversample_minority(
         capped, ["post_id"], target=target, seed=seed, salt="balance",
         augmented_cap=augment_max_per_class if augment else 0,
@@ -122,47 +129,27 @@ def curate(
         seeded_uuid(seed, "curated-id", "post_id", "origin", "slot").alias("id"), "content", "label"
     )
 
-    def tally(df: DataFrame, kind: str, by_label: bool) -> DataFrame:
-        g = df.groupBy("label") if by_label else df.groupBy()
-        lab = F.col("label") if by_label else F.lit(None).cast("string")
-        return g.agg(F.count(F.lit(1)).alias("n")).select(F.lit(kind).alias("kind"), lab.alias("label"), "n")
+    out, after = materialize_counted(out, "curated-rows", _by_label(names))
 
-    tallies = [tally(pool, "total_in", False), tally(out, "after_total", False), tally(out, "class_dist", True)]
+    stats = {"total_in": seen["total_in"], "auto_label": auto}
+    schema = "total_in long, auto_label boolean"
     if auto:
-        tallies += [tally(kept, "auto_labeled", False), tally(low, "auto_dropped_low_conf", False),
-                    tally(unscored, "auto_unscored", False)]
+        stats |= {
+            "auto_conf_thres": conf_threshold, "auto_labeled": confident["sure"],
+            "auto_dropped_low_conf": confident["scored"] - confident["sure"], "auto_unscored": seen["total_in"] - confident["scored"],
+        }
+        schema += ", auto_conf_thres double, auto_labeled long, auto_dropped_low_conf long, auto_unscored long"
     else:
-        tallies.append(tally(dropped, "dropped_unknown_label", False))
-    if variants is not None:
-        tallies.append(tally(variants, "augment_count", True))
-    t = tallies[0]
-    for x in tallies[1:]:
-        t = t.unionByName(x)
-
-    def scalar(kind: str):
-        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("long").alias(kind)
-
-    def per_label(kind: str):
-        entries = F.collect_list(F.when(F.col("kind") == kind, F.struct("label", "n")))
-        return F.map_from_entries(F.sort_array(entries)).alias(kind)
-
-    mode = (
-        [F.lit(conf_threshold).alias("auto_conf_thres"), scalar("auto_labeled"), scalar("auto_dropped_low_conf"),
-         scalar("auto_unscored")]
-        if auto
-        else [scalar("dropped_unknown_label")]
-    )
-    stats = t.agg(
-        scalar("total_in"),
-        F.lit(auto).alias("auto_label"),
-        *mode,
-        scalar("after_total"),
-        per_label("class_dist"),
-        F.lit(target).cast("int").alias("target_per_class"),
-        F.lit(augment).alias("augment_used"),
-        per_label("augment_count"),
-    )
-    return out, stats
+        stats["dropped_unknown_label"] = seen["total_in"] - seen["known"]
+        schema += ", dropped_unknown_label long"
+    # augment_minority makes this many variants of a class of n rows.
+    variants = {label: min(augment_max_per_class, target - n) for label, n in sizes.items() if augment and 0 < n < target}
+    stats |= {
+        "after_total": sum(after.values()), "class_dist": {label: n for label, n in after.items() if n},
+        "target_per_class": target, "augment_used": augment, "augment_count": variants,
+    }
+    schema += ", after_total long, class_dist map<string,long>, target_per_class int, augment_used boolean, augment_count map<string,long>"
+    return out, spark.createDataFrame([stats], schema)
 
 
 def curated_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **options) -> DataFrame:
@@ -194,15 +181,16 @@ def curate_all_sources(
     base = out_dir or fresh_output_dir(spark, "curated-sources")
     rows = uploads.source_rows(spark, tables_dir).filter(~F.col("source").contains("_test_labeled-"))
     rows = rows.select(F.col("row").alias("post_id"), F.col("file").alias("source"), clean_text("text").alias("text"), "label")
-    pool = materialize(dedup.dedup_text(rows.filter(F.length("text") >= min_len)), "source-pool")
+    known = F.count_if(F.col("label").isin(*EMOTION_LABELS))
+    pool, seen = materialize_counted(dedup.dedup_text(rows.filter(F.length("text") >= min_len)), "source-pool", {"rows_in": F.count("*"), "known": known})
     known = pool.filter(F.col("label").isin(*EMOTION_LABELS))
 
     capped = sampling.cap_per_class(known, ["source", "post_id"], target=target, seed=seed, salt="all-sources")
     first = F.min(F.struct("source", "post_id")).alias("_first")
     out = capped.groupBy("label", truncate_text("text", max_chars).alias("content")).agg(first)
     out = out.select(seeded_uuid(seed, "source-row", "_first.source", "_first.post_id").alias("id"), "content", "label")
+    out, after = materialize_counted(out, "curated-rows", _by_label(EMOTION_LABELS))
     files.write_json_records(out, os.path.join(base, "rows"))
-    out = files.read_json_records(spark, os.path.join(base, "rows"))
 
     posts = known.filter(F.col("source").startswith("posts ")).select("post_id", "label")
     scored = predict(posts.join(usable_logits(spark, tables_dir, model_id), "post_id"), "logits", F.array(*map(F.lit, EMOTION_LABELS)))
@@ -212,8 +200,7 @@ def curate_all_sources(
     texts = known.filter(F.col("source").startswith("posts ")).select("post_id", "text", "label")
     texts.join(broadcast_checked(hard), "post_id").write.mode("error").json(os.path.join(base, "hard_examples"))
 
-    unknown = F.count_if(~F.coalesce(F.col("label").isin(*EMOTION_LABELS), F.lit(False)))
-    by_label = out.groupBy("label").agg(F.count("*").alias("n")).agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("label", "n")))).alias("rows_by_label"))
-    stats = pool.agg(F.count("*").alias("rows_in"), unknown.alias("unknown_label")).join(by_label)  # one row each
+    stats = {"rows_in": seen["rows_in"], "unknown_label": seen["rows_in"] - seen["known"], "rows_by_label": {label: n for label, n in after.items() if n}}
+    stats = spark.createDataFrame([stats], "rows_in long, unknown_label long, rows_by_label map<string,long>")
     stats.coalesce(1).write.mode("error").json(os.path.join(base, "stats"))
     return out

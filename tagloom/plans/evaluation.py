@@ -212,8 +212,7 @@ def known_label_rows(spark: SparkSession, tables_dir: str, model_id: int = FP32_
     """Distinct posts with their trimmed raw label and whether the model knows it (nulls do not)."""
     posts = distinct_posts(read_table(spark, tables_dir, "posts"), "label").select("post_id", strip_ws("label").alias("label"))
     names = _model(spark, tables_dir, model_id).select(F.explode("_labels").alias("label"))
-    kept, rejected = L.filter_known_labels(posts, names)
-    return kept.withColumn("known", F.lit(True)).unionByName(rejected.withColumn("known", F.lit(False)))
+    return L.filter_known_labels(posts, names)
 
 
 def encoded_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

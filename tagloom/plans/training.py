@@ -1,8 +1,8 @@
 """Training jobs: a linear emotion classifier over sentence vectors.
 
 Rows are distinct posts with an encoder vector whose label, trimmed, is one of
-the six emotion names; posts with ``post_id % 5 = 0`` are held out. Every job
-saves its model (coefficients with the label dictionary) and returns a
+the six emotion names. A fifth of them is held out, each label by its share.
+Every job saves its model (coefficients with the label dictionary) and returns a
 per-label report on the held-out rows.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.text import strip_ws
@@ -26,7 +26,7 @@ SEED = 42
 
 
 def labelled_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``post_id, label, x, held_out`` for distinct posts with a vector and an emotion label."""
+    """``post_id, label, x`` for distinct posts with a vector and an emotion label."""
     # Repeated posts are whole copies, so the filter can run before they are gathered.
     posts = read_table(spark, tables_dir, "posts").filter(strip_ws("label").isin(*L.EMOTION_LABELS))
     posts = distinct_posts(posts, "label").select("post_id", strip_ws("label").alias("label"))
@@ -36,8 +36,7 @@ def labelled_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
         "post_id", F.col("vec").cast("array<double>").alias("x")
     )
     vecs = vecs.dropDuplicates(["post_id"])
-    rows = posts.join(vecs, "post_id", "inner")
-    return rows.withColumn("held_out", F.col("post_id") % 5 == 0)
+    return posts.join(vecs, "post_id", "inner")
 
 
 def _indexed(rows: DataFrame, label_names: list[str]) -> DataFrame:
@@ -45,11 +44,17 @@ def _indexed(rows: DataFrame, label_names: list[str]) -> DataFrame:
     return rows.join(F.broadcast(d), "label", "inner")
 
 
-def _prepare(spark: SparkSession, tables_dir: str):
+def _prepare(spark: SparkSession, tables_dir: str, held_out: Column | None = None):
+    """Rows with ``held_out``, the training rows, and their label names; ``held_out`` may be given as a condition."""
     rows = materialize(labelled_vectors(spark, tables_dir), "labelled-vectors")
+    if held_out is None:
+        split = sampling.stratified_split(rows.select("post_id", "label"), ["post_id"], seed=SEED, checked=False)
+        rows = rows.join(split.select("post_id", (F.col("split") == "validation").alias("held_out")), "post_id")
+        rows = materialize(rows, "split-vectors")
+    else:
+        rows = rows.withColumn("held_out", held_out)
     train = rows.filter(~F.col("held_out"))
-    dictionary = L.label_dictionary(train)
-    names = [r["label"] for r in dictionary.orderBy("label_id").collect()]
+    names = [r["label"] for r in L.label_dictionary(train).orderBy("label_id").collect()]
     return rows, train, names
 
 
@@ -78,16 +83,8 @@ def _save(spark, model: training.LinearModel, base: str, name: str) -> None:
 
 
 def train_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Multinomial logistic regression under mean cross-entropy.
-
-    A fifth of the rows is held out, each label by its share.
-    """
-    rows = materialize(labelled_vectors(spark, tables_dir), "labelled-vectors")
-    held = sampling.stratified_split(rows.select("post_id", "label"), ["post_id"], seed=SEED, checked=False)
-    rows = rows.drop("held_out").join(held.select("post_id", (F.col("split") == "validation").alias("held_out")), "post_id")
-    rows = materialize(rows, "split-vectors")
-    train = rows.filter(~F.col("held_out"))
-    names = [r["label"] for r in L.label_dictionary(train).orderBy("label_id").collect()]
+    """Multinomial logistic regression under mean cross-entropy."""
+    rows, train, names = _prepare(spark, tables_dir)
     t = _indexed(train, names).withColumn("w", F.lit(1.0))
     W, b = training.fit_mllib(t, len(names))
     model = training.LinearModel(names, W, b, info={"loss": "cross_entropy"})
@@ -108,16 +105,15 @@ def train_weighted(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return _report(model, rows)
 
 
-def _focal_fit(spark, train, names, ct, seed, epochs, steps, lr, init=None):
+def _focal_fit(train, names, ct, seed, epochs, steps):
+    """Coefficients after ``steps`` steps on each epoch's resample, and the losses on the way."""
     indexed = _indexed(train, names).withColumn("w", F.lit(1.0))
-
-    def epoch_rows(e: int) -> DataFrame:
-        return sampling.balanced_resample(indexed, ["post_id"], seed=seed, epoch=e, n_classes=len(names)).select("x", "y", "w")
-
-    return training.fit_gradient(
-        epoch_rows, len(names), len(_dim(indexed)), epochs=epochs, steps_per_epoch=steps, lr=lr, init=init,
-        loss="focal", alpha=ct["alpha"].tolist(), gamma=2.0,
-    )
+    W, b, history = np.zeros((len(names), len(_dim(indexed)))), np.zeros(len(names)), []
+    for epoch in range(epochs):
+        drawn = sampling.balanced_resample(indexed, ["post_id"], seed=seed, epoch=epoch).select("x", "y", "w")
+        W, b, losses = training.fit_lbfgs(drawn, (W, b), max_iter=steps, loss="focal", alpha=ct["alpha"].tolist(), gamma=2.0)
+        history += losses
+    return W, b, history
 
 
 def _dim(df: DataFrame) -> list:
@@ -131,7 +127,7 @@ def train_focal(
     """Focal loss (gamma 2, alpha = focal class weights) on class-balanced resamples, one per epoch."""
     rows, train, names = _prepare(spark, tables_dir)
     ct = _class_table(train, names)
-    W, b, hist = _focal_fit(spark, train, names, ct, seed, epochs, steps, 0.1)
+    W, b, hist = _focal_fit(train, names, ct, seed, epochs, steps)
     info = {"loss": "focal", "gamma": 2.0, "alpha": dict(zip(names, ct["alpha"].tolist())), "loss_history": hist}
     model = training.LinearModel(names, W, b, info=info)
     _save(spark, model, out_dir or fresh_output_dir(spark, "focal"), "model")
@@ -162,26 +158,22 @@ def train_two_stage(
     seed=SEED,
     epochs: int = 6,
     steps: int = 10,
-    stage2_steps: int = 10,
+    stage2_steps: int = 20,
 ) -> DataFrame:
     """Stage 1: focal loss on balanced resamples. Stage 2: from stage 1, CE of logits + prior bias.
 
-    Stage 2 takes at most ``stage2_steps`` Newton steps with line search (one
-    distributed pass per trial point).
-
-    The stage 1 model is saved before stage 2 starts; the final model is
-    saved with its label dictionary and bias.
+    Posts whose id is divisible by 5 are held out. The stage 1 model is saved
+    before stage 2 starts; the final model is saved with its label dictionary
+    and bias.
     """
-    rows, train, names = _prepare(spark, tables_dir)
+    rows, train, names = _prepare(spark, tables_dir, F.col("post_id") % 5 == 0)
     ct = _class_table(train, names)
     base = out_dir or fresh_output_dir(spark, "two-stage")
-    W1, b1, h1 = _focal_fit(spark, train, names, ct, seed, epochs, steps, 0.1)
+    W1, b1, h1 = _focal_fit(train, names, ct, seed, epochs, steps)
     stage1 = training.LinearModel(names, W1, b1, info={"stage": 1, "loss": "focal", "loss_history": h1})
     _save(spark, stage1, base, "stage1")
     indexed = _indexed(train, names).withColumn("w", F.lit(1.0)).select("x", "y", "w")
-    indexed = indexed.persist()
-    W2, b2, h2 = training.fit_newton(indexed, (W1, b1), shift=ct["bias"].tolist(), max_iter=stage2_steps)
-    indexed.unpersist()
+    W2, b2, h2 = training.fit_lbfgs(indexed, (W1, b1), max_iter=stage2_steps, loss="cross_entropy", shift=ct["bias"].tolist())
     final = training.LinearModel(
         names, W2, b2, bias=ct["bias"], info={"stage": 2, "loss": "logit_adjusted_cross_entropy", "loss_history": h2}
     )
@@ -204,7 +196,7 @@ def continue_training(
     start_model: str | None = None,
     epochs: int = 4,
     patience: int = 2,
-    steps: int = 1,
+    steps: int = 5,
     smoothing: float = 0.05,
 ) -> DataFrame:
     """Warm-start a saved model and train on under smoothed class-weighted cross-entropy.
@@ -212,9 +204,8 @@ def continue_training(
     ``start_model`` is a folder saved by these jobs; without one, the plain
     classifier is trained first and saved as the start. If the training rows'
     label set differs from the model's, the head is rebuilt for the sorted new
-    labels. Each epoch is ``steps`` Newton steps with line search over all
-    training rows, then held-out macro-F1;
-    training stops after ``patience`` epochs without a gain, and the best
+    labels. Each epoch is ``steps`` L-BFGS steps over all training rows, then
+    held-out macro-F1; training stops after ``patience`` epochs without a gain, and the best
     epoch's model is saved as ``best``. Returns one row per epoch run.
     """
     rows, train, names = _prepare(spark, tables_dir)
@@ -230,10 +221,9 @@ def continue_training(
     wt = spark.createDataFrame([(x, float(w)) for x, w in zip(names, weights)], "label string, w double")
     data = _indexed(train, names).join(broadcast_checked(wt), "label", "inner").select("x", "y", "w")
     W, b, rebuilt = _align_head(start, names, len(_dim(data)))
-    data = data.persist()
     history, best_f1, best_epoch, since_best = [], -1.0, 0, 0
     for epoch in range(1, epochs + 1):
-        W, b, losses = training.fit_newton(data, (W, b), max_iter=steps)
+        W, b, losses = training.fit_lbfgs(data, (W, b), max_iter=steps, loss="cross_entropy")
         model = training.LinearModel(names, W, b, info={"epoch": epoch, "rebuilt_head": rebuilt})
         f1 = metrics.summary(_report(model, rows)).first()
         improved = f1["macro_f1"] > best_f1
@@ -245,7 +235,6 @@ def continue_training(
         history.append((epoch, float(losses[-1]), float(f1["accuracy"]), float(f1["macro_f1"]), rebuilt))
         if since_best >= patience:
             break
-    data.unpersist()
     best.info.update({"loss": "smoothed_weighted_cross_entropy", "class_weights": dict(zip(names, weights.tolist()))})
     _save(spark, best, base, "best")
     schema = "epoch int, train_loss double, accuracy double, macro_f1 double, rebuilt_head boolean"

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "tagloom", **conf) -> SparkSession:
@@ -91,3 +91,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = fresh_output_dir(df.sparkSession, name)
     df.write.mode("error").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_counted(df: DataFrame, name: str, counts: dict[str, Column]) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of the aggregates ``counts``, taken as the rows are written."""
+    seen = Observation(name)
+    names = [f"count_{i}" for i in range(len(counts))]
+    written = materialize(df.observe(seen, *[c.alias(n) for c, n in zip(counts.values(), names)]), name)
+    return written, dict(zip(counts, map(seen.get.get, names)))

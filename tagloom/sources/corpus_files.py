@@ -1,8 +1,8 @@
 """Reading corpus files directly: JSON arrays or JSON lines, and delimited uploads.
 
-JSON lines and uploads are read in splits, so one file may be of any size; a
-JSON array is read whole by one task, and a gzip file is unpacked by one. An
-upload may also be a folder of part files. Everything after that is the same distributed pipeline as for the
+All of them are read in splits, so one file may be of any size; only a gzip file
+is unpacked by one task. An upload may also be a folder of part files. Everything
+after that is the same distributed pipeline as for the
 tables. The kind of a JSON file is decided per file by its first non-blank
 character, since JSON lines are often saved under ``.json`` names. A leading
 byte-order mark is ignored, and JSON that does not parse is an error unless it
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.text import has_visible_char, raw_text, strip_ws
 from tagloom.operators import discover
 from tagloom.operators.joins import broadcast_derived
+from tagloom.operators.ranking import running_total
 from tagloom.session import materialize
 from tagloom.sources.uploads import read_sniffed
 
@@ -50,13 +51,8 @@ def _without_mark(text: Column) -> Column:
     return F.regexp_replace(text, "^\ufeff", "")
 
 
-def _whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    raw = spark.read.text(list(paths), wholetext=True)
-    return raw.select(F.col("_metadata.file_path").alias("source"), _without_mark(F.col("value")).alias("value"))
-
-
-def _numbered_lines(spark: SparkSession, paths: Sequence[str], separator: str | None = None, folders: bool = False) -> tuple[DataFrame, list[str]]:
-    """Lines ``source, record, line`` with their numbers, and which of the files hold a JSON array.
+def _numbered_lines(spark: SparkSession, paths: Sequence[str], separator: str | None = None, folders: bool = False) -> tuple[DataFrame, dict[str, str]]:
+    """Lines ``source, record, line`` with their numbers, and the first visible character of each file that has one.
 
     A line's number is its place in its split, which Spark's row ids give,
     after the lines of the file's earlier splits, counted in a first pass. With
@@ -78,11 +74,66 @@ def _numbered_lines(spark: SparkSession, paths: Sequence[str], separator: str |
     )
     splits = materialize(splits, "corpus-file-splits")
     openings = splits.where("opening IS NOT NULL").groupBy("source").agg(F.min_by("opening", F.struct("file", "start")).alias("opening"))
-    arrays = [r["source"] for r in openings.where("opening = '['").collect()]
     earlier = Window.partitionBy("source").orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
     before = splits.select("file", "start", "first_row", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     numbered = lines.join(broadcast_derived(before, "corpus-file-lines"), ["file", "start"])
-    return numbered.select("source", (F.col("before") + F.col("row") - F.col("first_row") + 1).alias("record"), "line"), arrays
+    return numbered.select("source", (F.col("before") + F.col("row") - F.col("first_row") + 1).alias("record"), "line"), {r["source"]: r["opening"] for r in openings.collect()}
+
+
+def _outside_strings(text: Column) -> Column:
+    return F.regexp_replace(text, r'"[^"]*+(?:"|\z)', "")
+
+
+def _depth_change(text: Column) -> Column:
+    """Brackets opened less those closed, where ``text`` begins outside a string and has no escapes."""
+    outside = _outside_strings(text)
+    return F.regexp_count(outside, F.lit(r"[\[{]")) - F.regexp_count(outside, F.lit(r"\]"))
+
+
+def _array_elements(pieces: DataFrame) -> DataFrame:
+    """``source, record, raw, body`` of the elements of JSON arrays, from the text between closing braces.
+
+    ``pieces`` has ``source, record, line``. Whether a piece begins in a string
+    follows from the quotes before it, and its depth from the brackets outside
+    strings before it, so both are running totals over the file. A brace that
+    leads back to the array itself ends an element. ``body`` is its object; it
+    is null where the text is no object in an array, such as anything after the
+    array's end or in place of it.
+    """
+    plain = F.regexp_replace("line", r"(?s)\\.", "")
+    marks = pieces.select(
+        "source",
+        "record",
+        F.regexp_count(plain, F.lit('"')).alias("quotes"),
+        _depth_change(plain).alias("plain"),
+        _depth_change(F.concat(F.lit('"'), plain)).alias("quoted"),
+    )
+    marks = running_total(materialize(marks, "json-marks"), "quotes", ["source"], "record", "before")
+    ends_quoted = (F.col("before") + F.col("quotes")) % 2 == 1
+    deeper = F.when(F.col("before") % 2 == 1, F.col("quoted")).otherwise(F.col("plain")) - F.when(ends_quoted, 0).otherwise(1)
+    marks = materialize(marks.select("source", "record", deeper.alias("deeper"), ends_quoted.alias("ends_quoted")), "json-strings")
+    marks = running_total(marks, "deeper", ["source"], "record", "before")
+    # No brace follows a file's last piece.
+    last = broadcast_derived(marks.groupBy("source").agg(F.max("record").alias("last")), "json-last-pieces")
+    ends = ~F.col("ends_quoted") & (F.col("before") + F.col("deeper") == 1) & (F.col("record") < F.col("last"))
+    marks = materialize(marks.join(last, "source").select("source", "record", "last", ends.cast("int").alias("ends")), "json-depths")
+    marks = materialize(running_total(marks, "ends", ["source"], "record", "element"), "json-elements")
+
+    # What follows the last element should be the array's end alone. Of anything longer, one piece tells enough.
+    rests = marks.groupBy("source").agg(F.sum("ends").alias("element"), F.coalesce(F.max(F.when(F.col("ends") == 1, F.col("record"))), F.lit(0)).alias("whole"))
+    rests = broadcast_derived(rests.select("source", "whole"), "json-rests")
+    marks = marks.join(rests, "source").where(F.col("record") <= F.col("whole") + 1)
+    joined = marks.join(pieces, ["source", "record"]).groupBy("source", "element").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("record", "line")))["line"], "}").alias("text"),
+        F.max("ends").alias("ends"),
+        F.max(F.col("record") == F.col("last")).alias("last"),
+    )
+    before = F.when(F.col("element") == 0, r"^\s*\[\s*").otherwise(r"^\s*,\s*")
+    closing = F.when(F.col("element") == 0, r"^\s*\[\s*\]\s*\z").otherwise(r"^\s*\]\s*\z")
+    elements = joined.where(~(F.col("last") & F.regexp("text", closing)))
+    raw = F.concat("text", F.when(F.col("ends") == 1, "}").otherwise(""))
+    body = F.when((F.col("ends") == 1) & F.regexp("text", F.concat(before, F.lit(r"\{"))), F.regexp_replace(raw, before, F.lit("")))
+    return elements.select("source", (F.col("element") + 1).alias("record"), raw.alias("raw"), body.alias("body"))
 
 
 def parse_corpus_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -90,19 +141,23 @@ def parse_corpus_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     ``record`` is the object's position in a JSON array (from 1), or its line
     number in a JSON lines file. The text is ``content``, else ``text``, else
-    null. ``broken`` holds the text of a line that does not parse, or of a
-    whole array file (``record`` 0); it is null for all other rows.
+    null. ``broken`` holds the text of a line or array element that does not
+    parse, or of what stands where an array should end; it is null for all
+    other rows.
     """
-    lines, arrays = _numbered_lines(spark, paths)
-    lines = lines.where(~F.col("source").isin(arrays)) if arrays else lines
-    lines = lines.withColumn("line", _without_mark(F.col("line"))).where(has_visible_char("line"))
-    recs = lines.select("source", "record", F.from_json("line", RECORD_TYPE).alias("r"), F.col("line").alias("raw"))
+    # Closing braces cut arrays of any layout into short pieces; a line may be as long as its file.
+    pieces, openings = _numbered_lines(spark, paths, "}")
+    arrays = [source for source, opening in openings.items() if opening == "["]
+    others = [unquote(source) for source, opening in openings.items() if opening != "["]
+    parsed = lambda text: F.from_json(text, RECORD_TYPE).alias("r")
+    found = []
+    if others or not arrays:
+        lines = _numbered_lines(spark, others or paths)[0].withColumn("line", _without_mark(F.col("line"))).where(has_visible_char("line"))
+        found.append(lines.select("source", "record", parsed("line"), F.col("line").alias("raw")))
     if arrays:
-        whole = _whole_files(spark, [unquote(a) for a in arrays]).withColumn("rs", F.from_json("value", f"array<{RECORD_TYPE}>"))
-        parsed = whole.where("rs IS NOT NULL").select("source", F.posexplode("rs").alias("pos", "r"))
-        failed = whole.where("rs IS NULL").select("source", F.lit(0).cast("long"), F.lit(None).cast(RECORD_TYPE), "value")
-        parsed = parsed.select("source", (F.col("pos") + 1).cast("long"), "r", F.lit(None).cast("string"))
-        recs = recs.union(parsed).union(failed)
+        pieces = pieces.where(F.col("source").isin(arrays)).withColumn("line", _without_mark(F.col("line")))
+        found.append(_array_elements(pieces).select("source", "record", parsed("body"), "raw"))
+    recs = found[0] if len(found) == 1 else found[0].union(found[1])
     broken = F.when(F.col("r").isNull() | F.col("r._corrupt_record").isNotNull(), F.col("raw"))
     return recs.select(
         "source", "record", F.col("r.id").alias("id"), raw_text("r.content", "r.text").alias("text"), F.col("r.label").alias("label"), broken.alias("broken")

@@ -148,25 +148,29 @@ def assemble_records(
 def sniff_delimiters(lines: DataFrame, candidates: Sequence[str] = DELIMITERS) -> DataFrame:
     """``(file_id, delimiter)``: the candidate that gives the most consistent cell count.
 
-    Each candidate reads the records of a file's first 4,096 characters (the
-    last one cut at that boundary) and scores the number of records sharing
-    its most common cell count of two or more; the highest score wins, ties in
-    candidate order. A file no candidate splits is left out.
+    Each candidate cuts a file's first 4,096 characters into records and scores
+    the number of records sharing its most common cell count of two or more; the
+    highest score wins, ties in candidate order. A file no candidate splits is
+    left out.
     """
+    line = F.substring(strip_replacement_chars("line"), 1, SNIFF_CHARS)
     # Every line counts at least one character, so later lines start beyond the boundary.
-    head = lines.filter(F.col("line_no") <= SNIFF_CHARS).select(
-        "file_id",
-        "line_no",
-        F.substring(strip_replacement_chars("line"), 1, SNIFF_CHARS).alias("line"),
-        F.explode(F.array(*[F.lit(d) for d in candidates])).alias("candidate"),
-    )
-    recs = assemble_records(head, F.col("candidate"), strip_undecodable=False).filter(F.col("offset") < SNIFF_CHARS)
-    cut = F.substring("record", F.lit(1), F.lit(SNIFF_CHARS) - F.col("offset").cast("int"))
-    per = recs.select("file_id", "delimiter", F.size(split_cells(cut, F.col("delimiter"))).alias("cells")).filter(F.col("cells") >= 2)
-    counts = per.groupBy("file_id", "delimiter", "cells").agg(F.count(F.lit(1)).alias("n"))
-    score = counts.groupBy("file_id", "delimiter").agg(F.max("n").alias("score"))
-    rank = F.array_position(F.array(*[F.lit(d) for d in candidates]), F.col("delimiter"))
-    return score.groupBy("file_id").agg(F.max_by("delimiter", F.struct("score", -rank)).alias("delimiter"))
+    head = lines.filter(F.col("line_no") <= SNIFF_CHARS).select("file_id", "line_no", line.alias("line"))
+    before = Window.partitionBy("file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    head = head.withColumn("offset", F.coalesce(F.sum(F.length("line") + 1).over(before), F.lit(0))).filter(F.col("offset") < SNIFF_CHARS)
+    head = head.groupBy("file_id").agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n").alias("head"))
+    head = head.select("file_id", F.substring("head", 1, SNIFF_CHARS).alias("head"))
+    scores = [F.struct(_most_alike(F.col("head"), d).alias("score"), F.lit(-i), F.lit(d).alias("delimiter")) for i, d in enumerate(candidates)]
+    best = head.select("file_id", F.array_max(F.array(*scores)).alias("best"))
+    return best.filter(F.col("best.score") > 0).select("file_id", "best.delimiter")
+
+
+def _most_alike(text: Column, delimiter: str) -> Column:
+    """How many records of ``text`` share the commonest number of cells, of two or more."""
+    cell = f'(?:"{_INNER}(?:"[^<d>\n]*+|\\z)|(?!")[^<d>\n]*+)'
+    records = F.regexp_extract_all(F.concat(F.lit("\n"), text), _pattern(f"\n({cell}(?:<d>{cell})*+)", delimiter), F.lit(1))
+    sizes = F.filter(F.transform(records, lambda r: F.size(split_cells(r, delimiter))), lambda n: n >= 2)
+    return F.array_max(F.transform(F.array_distinct(sizes), lambda n: F.size(F.filter(sizes, lambda m: m == n))))
 
 
 def read_sniffed(lines: DataFrame, candidates: Sequence[str] = DELIMITERS) -> DataFrame:

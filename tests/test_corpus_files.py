@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import json
 import os
+import random
 import tempfile
 
 import pytest
@@ -70,7 +72,8 @@ def test_broken_json_is_an_error_and_can_be_listed(spark):
     paths = [os.path.join(d, name) for name in files]
     got = sorted((os.path.basename(r["source"]), r["record"], r["text"], r["broken"]) for r in parse_corpus_files(spark, paths).collect())
     assert got == [
-        ("cut.json", 0, None, files["cut.json"]),
+        ("cut.json", 1, "one", None),
+        ("cut.json", 2, None, ',\n{"text": "tw'),
         ("lines.jsonl", 1, "a", None),
         ("lines.jsonl", 2, None, '{"text": "b"'),
         ("lines.jsonl", 3, "c", None),
@@ -116,3 +119,45 @@ def test_uploads_are_read_in_splits_and_parts(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert [r["count"] for r in both] == [sum(line != "" for line in lines)] * 2
+
+
+def _values(text: str) -> list | None:
+    """The objects of a JSON array, or None if it is not one of objects alone."""
+    try:
+        found = json.loads(text)
+    except ValueError:
+        return None
+    return found if isinstance(found, list) and all(isinstance(v, dict) for v in found) else None
+
+
+def test_arrays_are_read_in_splits(spark):
+    # Made-up texts full of brackets, quotes and backslashes, some files damaged on purpose.
+    rng = random.Random(7)
+    bits = ["{", "}", "[", "]", '"', "\\", ",", "}]", '{"text":', "é", "\n", "a"]
+    text = lambda n: "".join(rng.choices(bits, k=rng.randint(0, n)))
+    d = tempfile.mkdtemp(prefix="corpus-arrays-")
+    files = {"long.json": json.dumps([{"text": text(40), "more": {"deep": [{}, {"x": text(3)}]}} for _ in range(9000)], ensure_ascii=False)}
+    for i in range(30):
+        whole = json.dumps([{"id": n, "text": text(9)} for n in range(rng.randint(0, 5))], indent=rng.choice([None, 1]), ensure_ascii=False)
+        at = rng.randint(1, len(whole))
+        damage = [whole, whole + " \n", whole + text(4), whole[:at], whole[:at] + text(2) + whole[at:], whole + "\n" + whole]
+        files[f"array-{i}.json"] = damage[i % len(damage)]
+    for name, content in files.items():
+        with open(os.path.join(d, name), "w", encoding="utf-8") as f:
+            f.write(content)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        rows = parse_corpus_files(spark, [os.path.join(d, name) for name in files]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    got = {name: sorted((r for r in rows if r["source"].endswith("/" + name)), key=lambda r: r["record"]) for name in files}
+    intact = 0
+    for name, content in files.items():
+        want = _values(content)
+        if want is None:
+            assert any(r["broken"] is not None for r in got[name]), content
+        else:
+            intact += 1
+            assert [(r["record"], r["text"], r["broken"]) for r in got[name]] == [(n, v["text"], None) for n, v in enumerate(want, 1)], content
+    assert intact > 10

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.functions.wordpiece import WordPiece
+from tagloom.functions.wordpiece import CJK_RANGES, WordPiece, word_pattern
 from tagloom.operators.tokenize import token_profile, tokenize
 from tagloom.plans import tokens
 
@@ -57,7 +58,37 @@ def naive_encode(text: str, vocab: list[str], max_tokens: int) -> list[int]:
 
 def test_worked_example():
     wp = WordPiece({"[PAD]": 0, "[UNK]": 1, "[CLS]": 2, "[SEP]": 3, "the": 4, "好": 5})
-    assert wp.encode("好好 the zz", 8)[0] == [2, 5, 5, 4, 1, 3, 0, 0]
+    ids, counts = wp.encode(["好好 the zz", "", "the"])
+    assert ids.tolist() == [5, 5, 4, 1, 4] and counts.tolist() == [4, 0, 1]
+
+
+def test_random_vocabularies_match_naive():
+    # Made-up pieces over three letters, so that long matches often fail late.
+    rng = random.Random(1)
+    word = lambda n: "".join(rng.choices("abc", weights=(6, 2, 1), k=rng.randint(1, n)))
+    for _ in range(60):
+        pieces = {rng.choice(["", "##"]) + word(6) for _ in range(rng.randint(1, 25))}
+        vocab = [*VOCAB[:5], *sorted(pieces)]
+        texts = [" ".join(word(14) for _ in range(rng.randint(0, 12))) for _ in range(20)]
+        ids, counts = WordPiece({t: i for i, t in enumerate(vocab)}).encode(texts)
+        want = [[i for i in naive_encode(t, vocab, 400) if i not in (0, 2, 3)] for t in texts]
+        assert counts.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+
+
+def test_every_character_splits_as_the_rules_say():
+    text = " ".join(f"a{chr(c)}b" for c in range(0x30000) if not 0xD800 <= c < 0xE000)
+    want = []
+    for chunk in text.lower().split():
+        word = ""
+        for c in chunk:
+            symbol = c.isascii() and c.isprintable() and not c.isalnum()
+            if symbol or unicodedata.category(c)[0] == "P" or any(a <= ord(c) <= b for a, b in CJK_RANGES):
+                want += [word, c]
+                word = ""
+            else:
+                word += c
+        want.append(word)
+    assert word_pattern().findall(text.lower()) == [w for w in want if w]
 
 
 # Made-up texts for the test; they cover case, punctuation, CJK, unknown

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.scoring import focal_loss
+from tagloom.operators import labels as L
 from tagloom.operators import training
 from tagloom.plans import training as jobs
+from tagloom.session import read_table
 
 from .conftest import tables_dir
 
@@ -68,18 +73,6 @@ def test_head_is_kept_reordered_or_rebuilt():
     assert rebuilt and W.shape == (3, 2) and not W.any() and not b.any()
 
 
-@pytest.mark.parametrize(
-    "job",
-    [jobs.train_classifier, jobs.train_weighted, jobs.train_logit_adjusted, jobs.train_focal, jobs.train_two_stage],
-    ids=lambda f: f.__name__,
-)
-def test_held_out_macro_f1_clears_the_bar(spark, job):
-    report = job(spark, tables_dir("sf0.01")).collect()
-    k = len(report)
-    assert k == 6
-    assert sum(r["f1"] for r in report) / k > 1 / k + 0.2
-
-
 def test_continued_training_picks_its_best_epoch(spark):
     out = jobs.continue_training(spark, tables_dir("sf0.01"), epochs=3, patience=1).collect()
     assert 1 <= len(out) <= 3
@@ -89,30 +82,63 @@ def test_continued_training_picks_its_best_epoch(spark):
     assert best[0]["epoch"] == min(r["epoch"] for r in out if r["macro_f1"] == best[0]["macro_f1"])
 
 
-def test_newton_pass_gradient_and_hessian(spark):
-    df = _rows(spark).persist()
-    rng = np.random.RandomState(2)
-    W, b = rng.randn(3, 3) * 0.3, rng.randn(3) * 0.3
-    shift = [0.3, -0.2, 0.1]
-    loss, g, H = training._newton_pass(df, W, b, shift)
-    ref_loss, gW, gb = training.loss_and_gradient(df, W, b, loss="ce", shift=shift)
-    assert loss == pytest.approx(ref_loss)
-    assert np.allclose(g, np.hstack([gW, gb[:, None]]).ravel())
-    assert np.allclose(H, H.T)
-    eps = 1e-5
-    theta = np.hstack([W, b[:, None]]).ravel()
-    for idx in (0, 5, 10):
-        tp, tm = theta.copy(), theta.copy()
-        tp[idx] += eps
-        tm[idx] -= eps
-        gp = training._newton_pass(df, tp.reshape(3, 4)[:, :3], tp.reshape(3, 4)[:, 3], shift)[1]
-        gm = training._newton_pass(df, tm.reshape(3, 4)[:, :3], tm.reshape(3, 4)[:, 3], shift)[1]
-        assert np.allclose((gp - gm) / (2 * eps), H[:, idx], atol=1e-6)
-
-
-def test_newton_fit_descends_to_a_stationary_point(spark):
-    df = _rows(spark, n=60).persist()
-    W, b, history = training.fit_newton(df, (np.zeros((3, 3)), np.zeros(3)), shift=[0.1, 0.0, -0.1], max_iter=20)
+def test_lbfgs_reaches_the_minimum(spark):
+    df = _rows(spark, n=60)
+    loss = {"loss": "cross_entropy", "shift": [0.1, 0.0, -0.1]}
+    W, b, history = training.fit_lbfgs(df, (np.zeros((3, 3)), np.zeros(3)), max_iter=60, tol=1e-12, **loss)
     assert all(a >= c for a, c in zip(history, history[1:]))
-    _, g, _ = training._newton_pass(df, W, b, [0.1, 0.0, -0.1])
-    assert np.abs(g).max() < 1e-3
+    _, gW, gb = training.loss_and_gradient(df, W, b, **loss)
+    assert max(np.abs(gW).max(), np.abs(gb).max()) < 1e-4
+    again = training.fit_lbfgs(df, (W, b), max_iter=5, **loss)
+    assert again[2][0] == pytest.approx(history[-1]) and len(again[2]) <= 3
+
+
+def test_long_vectors_train_on_one_gradient_a_pass(spark, monkeypatch):
+    rng = np.random.RandomState(3)
+    centres = rng.randn(6, 768)
+    data = [((centres[i % 6] + rng.randn(768)).tolist(), i % 6, 1.0) for i in range(600)]
+    df = spark.createDataFrame(data, "x array<double>, y int, w double").repartition(12)
+    received, collect = [], DataFrame.toPandas
+
+    def counted(frame):
+        out = collect(frame)
+        received.append(len(out))
+        return out
+
+    monkeypatch.setattr(DataFrame, "toPandas", counted)
+    W, b, history = training.fit_lbfgs(df, (np.zeros((6, 768)), np.zeros(6)), max_iter=10, loss="focal", alpha=[1.0] * 6, gamma=2.0)
+    assert set(received) == {6 * 769 + 2}  # not one for each of the 12 tasks
+    x, y = np.array([r[0] for r in data]), np.array([r[1] for r in data])
+    assert history[-1] < 0.05 * history[0] and ((x @ W.T + b).argmax(axis=1) == y).mean() > 0.98
+
+
+@pytest.fixture(scope="module")
+def reports(spark):
+    trained = (jobs.train_classifier, jobs.train_weighted, jobs.train_logit_adjusted, jobs.train_focal)
+    return {job.__name__: {r["label"]: r for r in job(spark, tables_dir("sf0.01")).collect()} for job in trained}
+
+
+def test_each_label_is_held_out_by_its_share(spark, reports):
+    posts = read_table(spark, tables_dir("sf0.01"), "posts").select("post_id", "label").distinct().collect()
+    labels = {r["post_id"]: (r["label"] or "").strip() for r in posts}
+    vectors = {r["post_id"] for r in read_table(spark, tables_dir("sf0.01"), "sentence_vectors").select("post_id").collect()}
+    n = Counter(label for post, label in labels.items() if post in vectors and label in L.EMOTION_LABELS)
+    total = -(-sum(n.values()) // 5)
+    want = {label: total * count // sum(n.values()) for label, count in n.items()}
+    short = sorted(n, key=lambda label: (-(total * n[label] % sum(n.values())), label))[: total - sum(want.values())]
+    want = {label: count + (label in short) for label, count in want.items()}
+    for report in reports.values():
+        assert {label: r["support"] for label, r in report.items()} == want
+
+
+def test_class_weights_help_the_rarest_labels(reports):
+    plain = reports["train_classifier"]
+    rarest = sorted(plain, key=lambda label: plain[label]["support"])[:2]
+    recall = lambda job: sum(reports[job][label]["recall"] for label in rarest) / 2
+    assert recall("train_weighted") >= recall("train_classifier") - 0.02
+
+
+def test_held_out_macro_f1_clears_the_bar(spark, reports):
+    two_stage = {r["label"]: r for r in jobs.train_two_stage(spark, tables_dir("sf0.01")).collect()}
+    for report in [*reports.values(), two_stage]:
+        assert len(report) == 6 and sum(r["f1"] for r in report.values()) / 6 > 1 / 6 + 0.2
