@@ -17,47 +17,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.operators.joins import broadcast_checked
-from tagloom.session import materialize
+from tagloom.session import fresh_output_dir, materialize
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"  # runs of A to Z, a to z and anything outside ASCII
+OTHERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # terms are runs of A to Z, a to z and anything outside ASCII
 UNIT = 1_000_000_000
-VOCABULARY = 1 << 20  # about as many terms are numbered at once on Spark's driver
+VOCABULARY = 1 << 23  # different terms counted at a time; those in too few documents, mostly nine in ten, get no number
 ENTRIES = 1 << 17  # source counts compared in one go
 
 
 def _terms(text: str) -> Column:
     """The terms of a text, with A to Z in lower case."""
-    lowered = F.translate(F.coalesce(F.col(text), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))
+    text = F.coalesce(F.col(text), F.lit(""))
+    # Of ASCII texts, lower() changes just these letters, and is faster.
+    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    return F.array_remove(F.split(lowered, OTHERS), "")
 
 
 def term_counts(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """``lang, source, term, n`` for the terms in at least ``min_docs`` documents of their language.
 
-    ``docs`` has ``lang, source, terms``. A term is numbered together with its
-    language. The terms are dealt to as many vocabularies as keep each at about
-    VOCABULARY terms, whatever the size of the corpus.
+    ``docs`` has ``lang, source, terms``. Each language is counted by itself, and
+    one with very many terms in parts, so that no vocabulary outgrows Spark's
+    driver, whatever the size of the corpus.
     """
     spark = docs.sparkSession
-    qualified = F.transform("terms", lambda t: F.concat_ws(" ", "lang", t))
-    docs = docs.select("source", qualified.alias("terms"))
-    distinct = docs.select(F.explode("terms").alias("term")).agg(F.approx_count_distinct("term")).first()[0]
-    parts = 1 + distinct // VOCABULARY
-    counts = None
-    for part in range(parts):
-        own = F.filter("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(parts)) == part) if parts > 1 else F.col("terms")
-        rows = docs.select("source", own.alias("terms"))
-        model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=2**31 - 1).fit(rows)
-        vector = F.unwrap_udt("vector")
-        entries = model.transform(rows).select("source", F.explode(F.arrays_zip(vector["indices"].alias("id"), vector["values"].alias("n"))).alias("entry"))
-        sums = entries.groupBy("source", "entry.id").agg(F.sum(F.col("entry.n").cast("long")).alias("n"))
-        names = pd.DataFrame({"id": np.arange(len(model.vocabulary), dtype=np.int32), "term": np.array(model.vocabulary, dtype=object)})
-        names = spark.createDataFrame(names, "id int, term string")
-        found = sums.join(names, "id").select(F.expr("left(term, length(term) - length(substring_index(term, ' ', -1)) - 1)").alias("lang"), "source", F.substring_index("term", " ", -1).alias("term"), "n")
-        counts = found if counts is None else counts.union(found)
+    sizes = docs.select("lang", F.explode("terms").alias("term")).groupBy("lang").agg(F.approx_count_distinct("term").alias("n")).collect()
+    counts = spark.createDataFrame([], "lang string, source string, term string, n long")
+    for lang, distinct in sizes:
+        parts = 1 + distinct // VOCABULARY
+        for part in range(parts):
+            own = F.filter("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(parts)) == part) if parts > 1 else F.col("terms")
+            rows = docs.where(F.col("lang") == lang).select("source", own.alias("terms"))
+            model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=2**31 - 1).fit(rows)
+            vector = F.unwrap_udt("vector")
+            entries = model.transform(rows).select("source", F.inline(F.arrays_zip(vector["indices"].alias("id"), vector["values"].alias("n"))))
+            sums = entries.groupBy("source", "id").agg(F.sum("n").cast("long").alias("n"))
+            names = pd.DataFrame({"id": np.arange(len(model.vocabulary), dtype=np.int32), "term": np.array(model.vocabulary, dtype=object)})
+            names = spark.createDataFrame(names, "id int, term string")
+            counts = counts.union(sums.join(names, "id").select(F.lit(lang), "source", "term", "n"))
     return counts
 
 
+def _by_lang(docs: DataFrame) -> DataFrame:
+    """``docs`` written with a folder for each language, so that one can be read without the others."""
+    path = fresh_output_dir(docs.sparkSession, "document-terms")
+    docs.write.partitionBy("lang").parquet(path)
+    # An empty value comes back as null.
+    return docs.sparkSession.read.schema(docs.schema).parquet(path).withColumn("lang", F.coalesce("lang", F.lit("")))
+
+
 def _share(n: str, total: str, terms: str) -> Column:
     """The smoothed share of a term in billionths, from 1; exact for counts of any size."""
     return F.expr(f"1 + (cast({UNIT} as decimal(10)) * cast({n} + 2 as decimal(19))) div greatest({total} + 2 * {terms}, 1)")
@@ -98,7 +106,7 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     than its language. Null texts, languages and sources count as empty.
     """
     empty = lambda c: F.coalesce(F.col(c), F.lit(""))
-    docs = materialize(docs.select(empty(lang).alias("lang"), empty(source).alias("source"), _terms(text).alias("terms")), "document-terms")
+    docs = _by_lang(docs.select(empty(lang).alias("lang"), empty(source).alias("source"), _terms(text).alias("terms")))
     counts = materialize(term_counts(docs, min_docs), "source-terms")
     whole = materialize(counts.groupBy("lang", "term").agg(F.sum("n").alias("n")), "language-terms")
 
