@@ -14,11 +14,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.functions.scoring import predict
 from tagloom.functions.text import strip_ws
 from tagloom.operators import labels as L
 from tagloom.operators import metrics, sampling, training
 from tagloom.operators.joins import broadcast_checked
 from tagloom.operators.review import apply_review
+from tagloom.plans.reports import usable_logits
+from tagloom.plans.scoring import FP32_EXPORT
 from tagloom.session import fresh_output_dir, materialize, read_table
 from tagloom.sources.posts import distinct_posts
 
@@ -263,13 +266,52 @@ def retrain_from_reviews(spark: SparkSession, tables_dir: str, encoder_id: int =
     changed.select("post_id", "label", "reviewed").write.mode("error").option("ignoreNullFields", "false").json(os.path.join(base, "changed"))
 
     test = rows.filter(F.col("held_out") & F.col("label").isNotNull())
+    sides = [rows.filter(~F.col("held_out")).select(F.col(c).alias("label"), "x") for c in ("label", "reviewed")]
+    return _compare(sides, test, base).select("label", "support", "f1_before", "f1_after")
+
+
+def _compare(sides: list[DataFrame], test: DataFrame, base: str) -> DataFrame:
+    """Per label of ``test``, its ``support`` there and the F1 of a classifier trained on each of two sets of rows.
+
+    Rows without a label don't train. The second classifier is saved as ``model``.
+    """
     reports = []
-    for column in ("label", "reviewed"):
-        train = rows.filter(~F.col("held_out") & F.col(column).isNotNull()).select(F.col(column).alias("label"), "x")
+    for side, column in zip(sides, ("f1_before", "f1_after")):
+        train = side.filter(F.col("label").isNotNull())
         names = [r["label"] for r in L.label_dictionary(train).orderBy("label_id").collect()]
         W, b = training.fit_mllib(_indexed(train, names).withColumn("w", F.lit(1.0)), len(names))
-        model = training.LinearModel(names, W, b, info={"loss": "cross_entropy", "labels": column})
-        reports.append(metrics.per_label_report(model.predict(test, "x", "pred_label"), test.select("label")))
-    _save(spark, model, base, "model")
+        model = training.LinearModel(names, W, b, info={"loss": "cross_entropy"})
+        report = metrics.per_label_report(model.predict(test, "x", "pred_label"), test.select("label"))
+        reports.append(report.select("label", "support", F.col("f1").alias(column)))
+    _save(test.sparkSession, model, base, "model")
     before, after = reports
-    return before.select("label", "support", F.col("f1").alias("f1_before")).join(after.select("label", F.col("f1").alias("f1_after")), "label")
+    return before.join(after.drop("support"), "label")
+
+
+def retrain_with_auto_labels(
+    spark: SparkSession, tables_dir: str, encoder_id: int = 9601, model_id: int = FP32_EXPORT, threshold: float = 0.5, out_dir: str | None = None
+) -> DataFrame:
+    """Per label, the F1 on the released test files of a classifier trained without and one trained with auto-labelled posts.
+
+    Unlabelled posts of other files get the model's prediction where its
+    confidence is at least ``threshold``. They are written below ``out_dir`` as
+    ``added``, the retrained classifier as ``model``.
+    """
+    base = out_dir or fresh_output_dir(spark, "retrained")
+    aliases = read_table(spark, tables_dir, "label_aliases").select(F.col("alias").alias("_alias"), F.col("label").alias("_canon"))
+    posts = distinct_posts(read_table(spark, tables_dir, "posts"), "source", "label").withColumn("_alias", strip_ws("label"))
+    posts = posts.join(broadcast_checked(aliases), "_alias", "left").withColumn("held_out", F.col("source").contains("_test_labeled-"))
+    vectors = read_table(spark, tables_dir, "sentence_vectors").filter(F.col("model_id") == encoder_id)
+    rows = posts.join(vectors.select("post_id", F.col("vec").cast("array<double>").alias("x")), "post_id")
+    rows = materialize(rows.select("post_id", "held_out", F.col("label").isNull().alias("unlabelled"), F.col("_canon").alias("label"), "x"), "vectors")
+
+    scored = predict(usable_logits(spark, tables_dir, model_id), "logits", F.array(*map(F.lit, L.EMOTION_LABELS)))
+    added = rows.filter("unlabelled and not held_out").join(scored.filter(F.col("conf") >= threshold), "post_id")
+    added = materialize(added.select("post_id", F.col("pred_label").alias("label"), "conf", "x"), "auto-labelled")
+    added.drop("x").write.mode("error").json(os.path.join(base, "added"))
+
+    test = rows.filter("held_out and label is not null")
+    labelled = rows.filter("not held_out and label is not null").select("label", "x")
+    reports = _compare([labelled, labelled.union(added.select("label", "x"))], test, base)
+    counts = added.groupBy("label").agg(F.count("*").alias("added"))
+    return reports.join(counts, "label", "full").na.fill(0).select("label", "support", "added", "f1_before", "f1_after")

@@ -65,17 +65,20 @@ def decoded_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_rows(spark: SparkSession, tables_dir: str, seed=SEED, train_ratio: float = 0.8) -> DataFrame:
     """Label-normalised ``file_id, line_no, label, text, split`` rows of all uploads.
 
-    Headers are resolved per file, labels are trimmed and mapped through the
-    alias table, texts are trimmed and must not be empty; exactly
+    Headers are resolved per file. Labels are trimmed, those written as codes
+    (``2`` or ``2.0``) named, and all mapped through the alias table. Texts are
+    trimmed and must not be empty. Exactly
     ``floor(0.8 N)`` rows, chosen by a seeded hash, are ``train``.
     """
     recs = sniffed_records(spark, tables_dir)
     layout = discover.resolve_header(recs)
     data = discover.data_records(recs, layout)
+    label = strip_ws(F.try_element_at("cells", F.col("label_col") + 1))
+    named = F.when(F.regexp(label, F.lit(r"^[0-3](\.0)?\z")), labels.decode_code(label)).otherwise(label)
     rows = data.select(
         "file_id",
         "line_no",
-        strip_ws(F.try_element_at("cells", F.col("label_col") + 1)).alias("label"),
+        named.alias("label"),
         strip_ws(F.try_element_at("cells", F.col("text_col") + 1)).alias("text"),
     )
     rows = labels.normalize_labels(rows, read_table(spark, tables_dir, "label_aliases"))

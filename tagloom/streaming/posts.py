@@ -68,7 +68,8 @@ def _batch_writer(table_dir: str, partition_cols: tuple[str, ...] = ()):
     return write
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until a query has consumed its current input, and raise what it failed with."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -122,7 +123,7 @@ def ingest_posts(spark: SparkSession, posts: DataFrame, table_dir: str, checkpoi
     Running it again with the same ``checkpoint`` continues where the last
     run stopped.
     """
-    _run(start_ingest(posts, table_dir, checkpoint))
+    run_to_end(start_ingest(posts, table_dir, checkpoint))
     return corpus_table(spark, table_dir)
 
 
@@ -165,7 +166,7 @@ def label_counts_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def label_counts(spark: SparkSession, posts: DataFrame, aliases: DataFrame, table_dir: str, checkpoint: str) -> DataFrame:
     """Run the counts until the stream's current input is consumed; return the result table."""
-    _run(start_label_counts(posts, aliases, table_dir, checkpoint))
+    run_to_end(start_label_counts(posts, aliases, table_dir, checkpoint))
     return label_counts_table(spark, table_dir)
 
 

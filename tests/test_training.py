@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.scoring import focal_loss
@@ -98,14 +97,14 @@ def test_long_vectors_train_on_one_gradient_a_pass(spark, monkeypatch):
     centres = rng.randn(6, 768)
     data = [((centres[i % 6] + rng.randn(768)).tolist(), i % 6, 1.0) for i in range(600)]
     df = spark.createDataFrame(data, "x array<double>, y int, w double").repartition(12)
-    received, collect = [], DataFrame.toPandas
+    received, collect = [], type(df).toPandas
 
     def counted(frame):
         out = collect(frame)
         received.append(len(out))
         return out
 
-    monkeypatch.setattr(DataFrame, "toPandas", counted)
+    monkeypatch.setattr(type(df), "toPandas", counted)
     W, b, history = training.fit_lbfgs(df, (np.zeros((6, 768)), np.zeros(6)), max_iter=10, loss="focal", alpha=[1.0] * 6, gamma=2.0)
     assert set(received) == {6 * 769 + 2}  # not one for each of the 12 tasks
     x, y = np.array([r[0] for r in data]), np.array([r[1] for r in data])
