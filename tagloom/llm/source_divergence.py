@@ -19,30 +19,29 @@ from pyspark.sql import functions as F
 from tagloom.operators.joins import broadcast_checked
 from tagloom.session import fresh_output_dir, materialize
 
-OTHERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # terms are runs of A to Z, a to z and anything outside ASCII
+OTHERS = "".join(chr(c) for c in range(128) if not chr(c).isalpha())  # terms are runs of anything else
 UNIT = 1_000_000_000
 VOCABULARY = 1 << 23  # different terms counted at a time; those in too few documents, mostly nine in ten, get no number
 ENTRIES = 1 << 17  # source counts compared in one go
 
 
-def _terms(text: str) -> Column:
-    """The terms of a text, with A to Z in lower case."""
-    text = F.coalesce(F.col(text), F.lit(""))
-    # Of ASCII texts, lower() changes just these letters, and is faster.
-    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.array_remove(F.split(lowered, OTHERS), "")
+def _spaced(text: Column) -> Column:
+    """A text's terms with spaces between them, A to Z in lower case."""
+    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase + OTHERS, string.ascii_lowercase + " " * len(OTHERS))
 
 
 def term_counts(docs: DataFrame, min_docs: int = 10) -> DataFrame:
-    """``lang, source, term, n`` for the terms in at least ``min_docs`` documents of their language.
+    """``lang, term, counts`` of the terms in at least ``min_docs`` documents of their language.
 
-    ``docs`` has ``lang, source, terms``. Each language is counted by itself, and
-    one with very many terms in parts, so that no vocabulary outgrows Spark's
-    driver, whatever the size of the corpus.
+    ``docs`` has ``lang, source, words``, the words with spaces between them;
+    ``counts`` lists ``source, n``. Each language is counted by itself, and one
+    with very many terms in parts, so that no vocabulary outgrows Spark's driver,
+    whatever the size of the corpus.
     """
     spark = docs.sparkSession
+    docs = docs.withColumn("terms", F.array_remove(F.split("words", " "), "")).drop("words")
     sizes = docs.select("lang", F.explode("terms").alias("term")).groupBy("lang").agg(F.approx_count_distinct("term").alias("n")).collect()
-    counts = spark.createDataFrame([], "lang string, source string, term string, n long")
+    found = spark.createDataFrame([], "lang string, term string, counts array<struct<source:string,n:long>>")
     for lang, distinct in sizes:
         parts = 1 + distinct // VOCABULARY
         for part in range(parts):
@@ -51,11 +50,11 @@ def term_counts(docs: DataFrame, min_docs: int = 10) -> DataFrame:
             model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=2**31 - 1).fit(rows)
             vector = F.unwrap_udt("vector")
             entries = model.transform(rows).select("source", F.inline(F.arrays_zip(vector["indices"].alias("id"), vector["values"].alias("n"))))
-            sums = entries.groupBy("source", "id").agg(F.sum("n").cast("long").alias("n"))
+            sums = entries.groupBy("source", "id").agg(F.sum("n").cast("long").alias("n")).groupBy("id").agg(F.collect_list(F.struct("source", "n")).alias("counts"))
             names = pd.DataFrame({"id": np.arange(len(model.vocabulary), dtype=np.int32), "term": np.array(model.vocabulary, dtype=object)})
             names = spark.createDataFrame(names, "id int, term string")
-            counts = counts.union(sums.join(names, "id").select(F.lit(lang), "source", "term", "n"))
-    return counts
+            found = found.union(sums.join(names, "id").select(F.lit(lang), "term", "counts"))
+    return found
 
 
 def _by_lang(docs: DataFrame) -> DataFrame:
@@ -106,25 +105,24 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     than its language. Null texts, languages and sources count as empty.
     """
     empty = lambda c: F.coalesce(F.col(c), F.lit(""))
-    docs = _by_lang(docs.select(empty(lang).alias("lang"), empty(source).alias("source"), _terms(text).alias("terms")))
+    docs = _by_lang(docs.select(empty(lang).alias("lang"), empty(source).alias("source"), _spaced(F.col(text)).alias("words")))
     counts = materialize(term_counts(docs, min_docs), "source-terms")
-    whole = materialize(counts.groupBy("lang", "term").agg(F.sum("n").alias("n")), "language-terms")
+    counts = counts.withColumn("lang_n", F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c["n"]))
 
-    langs = whole.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
-    sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("entries"))
+    langs = counts.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    entries = counts.select("lang", "term", "lang_n", F.inline("counts"))
+    sizes = entries.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("entries"))
     groups = docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs, "lang", "left").na.fill(0)
     blocks = 1 + F.floor(F.sum("entries").over(Window.partitionBy("lang")) / ENTRIES)
     groups = materialize(groups.withColumn("blocks", blocks), "source-groups")
 
-    small = broadcast_checked(groups)
-    known = counts.join(small, ["lang", "source"])
+    known = entries.join(broadcast_checked(groups), ["lang", "source"])
     shares = known.select("lang", F.pmod(F.xxhash64("term"), "blocks").alias("block"), "source", "term", _share("n", "total", "terms").alias("p"))
     usual = groups.select("lang", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "source", F.lit(None).cast("string").alias("term"), _share("0", "total", "terms").alias("p"))
     pairs = shares.union(usual).groupBy("lang", "block").applyInPandas(_pair_sums, "lang string, source string, item string, value long")
     pairs = pairs.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
-    both = known.join(whole.select("lang", "term", F.col("n").alias("lang_n")), ["lang", "term"])
-    both = both.select("lang", "source", F.col("term").alias("item"), _share("n", "total", "terms").alias("p"), _share("lang_n", "lang_total", "terms").alias("q"))
+    both = known.select("lang", "source", F.col("term").alias("item"), _share("n", "total", "terms").alias("p"), _share("lang_n", "lang_total", "terms").alias("q"))
     typical = both.where("p > q").select("lang", "source", "item", F.expr("(p - q) * (p - q) div (p + q)").alias("value"))
 
     rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
