@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 PLACEHOLDERS = {"image": "<|image|>", "audio": "<|audio|>", "document": "<|document|>"}
+OTHER = "<|other|>"  # stands for parts of unknown type
 #: Strings that mean something to this template or to common model vocabularies.
-CONTROLS = (TURN, SAYS, END, *PLACEHOLDERS.values(), "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|endoftext|>")
+CONTROLS = (TURN, SAYS, END, *PLACEHOLDERS.values(), OTHER, "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|endoftext|>")
 PART_TYPE = "struct<type:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>"
 PATCH, AUDIO_RATE, PAGE_TOKENS = 28, 12.5, 256  # pixels of a patch's side, tokens a second, tokens a page
 
@@ -46,18 +47,38 @@ def text_parts(text: Column) -> Column:
 
 
 def _visit(part: Column, fields: set[str]) -> Column:
-    """``body, ref, kind, tokens`` of a part; unknown types become nothing."""
+    """``text`` of a text part; ``mark, kind, ref, tokens`` of any other."""
     get = lambda name, kind: part[name] if name in fields else F.lit(None).cast(kind)
     sizes = {
         "image": F.ceil(F.coalesce(get("width", "int"), F.lit(1)) / PATCH) * F.ceil(F.coalesce(get("height", "int"), F.lit(1)) / PATCH),
         "audio": F.ceil(F.coalesce(get("seconds", "double"), F.lit(0.0)) * AUDIO_RATE),
         "document": F.coalesce(get("pages", "int"), F.lit(1)) * PAGE_TOKENS,
     }
-    kind = part["type"]
-    body, tokens = F.when(kind == "text", escape(F.coalesce(get("text", "string"), F.lit("")))), F.lit(0).cast("long")
-    for name, mark in PLACEHOLDERS.items():
-        body, tokens = body.when(kind == name, F.lit(mark)), F.when(kind == name, sizes[name].cast("long")).otherwise(tokens)
-    return F.struct(F.coalesce(body, F.lit("")).alias("body"), get("ref", "string").alias("ref"), kind.alias("kind"), tokens.alias("tokens"))
+    kind, mark, tokens = part["type"], F.lit(OTHER), F.lit(0).cast("long")
+    for name, own in PLACEHOLDERS.items():
+        mark, tokens = F.when(kind == name, own).otherwise(mark), F.when(kind == name, sizes[name].cast("long")).otherwise(tokens)
+    is_text = F.coalesce(kind == "text", F.lit(False))
+    return F.struct(
+        F.when(is_text, F.coalesce(get("text", "string"), F.lit(""))).alias("text"),
+        F.when(~is_text, mark).alias("mark"),
+        kind.alias("kind"),
+        get("ref", "string").alias("ref"),
+        tokens.alias("tokens"),
+    )
+
+
+def _body(seen: str) -> Column:
+    """A message's text, with placeholders.
+
+    Neighbouring text parts are joined before their control strings are escaped,
+    as such a string may be spread over several parts.
+    """
+    places = F.filter(F.transform(seen, lambda s, i: F.when(s["mark"].isNotNull(), i)), lambda i: i.isNotNull())
+    starts = F.concat(F.array(F.lit(0)), F.transform(places, lambda i: i + 1))
+    ends = F.concat(places, F.array(F.size(seen)))
+    text = lambda start, end: escape(F.array_join(F.slice(F.col(seen)["text"], start + 1, end - start), ""))
+    mark = lambda end: F.coalesce(F.get(F.col(seen)["mark"], end), F.lit(""))
+    return F.array_join(F.zip_with(starts, ends, lambda start, end: F.concat(text(start, end), mark(end))), "")
 
 
 def format_conversations(messages: DataFrame, parts: str = "parts") -> DataFrame:
@@ -67,34 +88,25 @@ def format_conversations(messages: DataFrame, parts: str = "parts") -> DataFrame
     kept, null roles are empty, and null turns come first. ``loss_spans`` are
     the code points of assistant texts within ``formatted``; ``attachments`` lists
     references, kinds and expanded token counts in the order of placeholders.
+    Parts of unknown type have a placeholder too, and no tokens.
     """
     element = messages.schema[parts].dataType.elementType
     seen = F.transform(F.coalesce(F.col(parts), F.array().cast(messages.schema[parts].dataType)), lambda p: _visit(p, set(element.names)))
     rows = messages.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), seen.alias("seen"))
-    rows = rows.withColumn("head", F.concat(F.lit(TURN), escape(F.col("role")), F.lit(SAYS))).withColumn("body", F.array_join("seen.body", ""))
-    rows = rows.withColumn("attached", F.filter("seen", lambda s: s["kind"].isin(*PLACEHOLDERS)))
-    turn = F.struct(
-        "turn",
-        "role",
-        "body",
-        F.concat("head", "body", F.lit(END)).alias("text"),
-        F.length("head").alias("before"),
-        F.length("body").alias("size"),
-        F.transform("attached", lambda s: F.struct(s["kind"].alias("kind"), s["ref"].alias("ref"), s["tokens"].alias("tokens"))).alias("attached"),
-    )
-    talks = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
-
-    def step(state: Column, t: Column) -> Column:
-        first = state["at"] + t["before"]
-        span = F.struct(first.alias("start"), (first + t["size"]).alias("end"))
-        spans = F.when(t["role"] == "assistant", F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((state["at"] + F.length(t["text"])).alias("at"), spans.alias("spans"))
-
+    rows = rows.withColumn("head", F.concat(F.lit(TURN), escape(F.col("role")), F.lit(SAYS))).withColumn("body", _body("seen"))
+    rows = rows.withColumn("text", F.concat("head", "body", F.lit(END)))
+    attached = F.transform(F.filter("seen", lambda s: s["mark"].isNotNull()), lambda s: F.struct(s["kind"].alias("kind"), s["ref"].alias("ref"), s["tokens"].alias("tokens")))
+    rows = rows.select("conv_id", "turn", "role", "text", F.length("head").alias("before"), F.length("body").alias("size"), attached.alias("attached"))
+
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text", "attached")
+    start = F.coalesce(F.sum(F.length("text")).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("int") + F.col("before")
+    span = F.when(F.col("role") == "assistant", F.struct(start.alias("start"), (start + F.col("size")).alias("end")))
+    rows = rows.select("conv_id", F.struct(F.row_number().over(in_order).alias("place"), "text", span.alias("span"), "attached").alias("turn"))
+    talks = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     return talks.select(
         "conv_id",
         F.array_join("turns.text", "").alias("formatted"),
-        F.aggregate("turns", start, step)["spans"].alias("loss_spans"),
+        F.filter("turns.span", lambda s: s.isNotNull()).alias("loss_spans"),
         F.flatten("turns.attached").alias("attachments"),
     )
 

@@ -3,11 +3,13 @@
 No piece spans the start of a word, so texts are cut before their spaces and
 each distinct word is counted once. New words of a batch lie one after another
 in one array of symbols; in each round every word merges its lowest-ranked pair
-at once, until no word has a pair left.
+at once, until no word has a pair left. Very long words, as in writing without
+spaces, would need as many rounds as they have merges; theirs come from a queue.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterator
 from pathlib import Path
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space inside pieces
 _RUNS = re.compile(" +[^ ]*")
+LONG = 300  # characters of a word that gets a queue
 _NONE = np.iinfo(np.int64).max
 
 
@@ -39,6 +42,7 @@ class PieceVocabulary:
         pairs = {(self.ids[p[:k]], self.ids[p[k:]]): i for i, p in enumerate(pieces) for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids}
         keys = np.array([a * self.size + b for a, b in pairs], np.int64)
         order = np.argsort(keys)
+        self.pairs = dict(zip(keys.tolist(), pairs.values()))
         self.keys, self.merged = np.append(keys[order], _NONE), np.append(np.array(list(pairs.values()), np.int64)[order], _NONE)
 
     def count(self, words: list[str]) -> np.ndarray:
@@ -52,10 +56,14 @@ class PieceVocabulary:
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         symbols = known[which]
         total = np.bincount(word, np.where(symbols < 0, extra[which], 0), len(words)).astype(np.int64)
+        sizes = np.bincount(word, minlength=len(words))
+        ends = np.cumsum(sizes)
+        for w in np.flatnonzero(sizes > LONG):
+            total[w] += self._count_long(symbols[ends[w] - sizes[w] : ends[w]])
+        short = (sizes <= LONG)[word]
+        symbols, word = symbols[short], word[short]
         while len(symbols):
-            pair = np.where((word[:-1] == word[1:]) & (symbols[:-1] >= 0) & (symbols[1:] >= 0), symbols[:-1] * self.size + symbols[1:], -1)
-            at = np.searchsorted(self.keys, pair)
-            merged = np.append(np.where(self.keys[at] == pair, self.merged[at], _NONE), _NONE)
+            merged = np.append(np.where(word[:-1] == word[1:], self._merge(symbols), _NONE), _NONE)
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             lengths = np.diff(np.append(starts, len(word)))
             best = np.repeat(np.minimum.reduceat(merged, starts), lengths)
@@ -69,6 +77,34 @@ class PieceVocabulary:
             symbols, word = symbols[keep], word[keep]
         return total
 
+    def _merge(self, symbols: np.ndarray) -> np.ndarray:
+        """What each symbol and the next one merge into, if anything."""
+        pair = np.where((symbols[:-1] >= 0) & (symbols[1:] >= 0), symbols[:-1] * self.size + symbols[1:], -1)
+        at = np.searchsorted(self.keys, pair)
+        return np.where(self.keys[at] == pair, self.merged[at], _NONE)
+
+    def _count_long(self, symbols: np.ndarray) -> int:
+        """Tokens of one word, its pairs merged one by one: the lowest rank first, then the leftmost."""
+        merged = self._merge(symbols)
+        queue = [(int(merged[i]), int(i)) for i in np.flatnonzero(merged != _NONE)]
+        heapq.heapify(queue)
+        left, right = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+        symbols, left_over = [*symbols.tolist(), -1], len(symbols)
+        after = lambda i: self.pairs.get(symbols[i] * self.size + symbols[right[i]]) if symbols[i] >= 0 and symbols[right[i]] >= 0 else None
+        while queue:
+            into, i = heapq.heappop(queue)
+            if symbols[i] < 0 or after(i) != into:
+                continue  # one of the two has merged otherwise since
+            gone = right[i]
+            symbols[i], symbols[gone], right[i] = into, -1, right[gone]
+            left_over -= 1
+            if right[i] < len(left):
+                left[right[i]] = i
+            for j in (left[i], i):
+                if j >= 0 and (new := after(j)) is not None:
+                    heapq.heappush(queue, (new, j))
+        return left_over
+
 
 class WordCounts(dict):
     """Tokens of the words seen so far; forgets them beyond ``most``."""

@@ -19,3 +19,13 @@ def test_counts_equal_the_library(spark):
     got = pc.count_pieces(df, path).collect()
     assert [r["n_tokens"] for r in got] == [len(library.encode(r["text"] or "")) for r in got]
     assert pc.count_pieces(df.limit(0), path).count() == 0
+
+
+def test_texts_without_spaces():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng, library = random.Random(4), SentencePieceProcessor(model_file=path)
+    vocabulary = pc.PieceVocabulary(open(path, "rb").read())
+    alphabets = ["ab", "etaoinshrdlu", "日本語の人はいる大国", "ACGT", "0123456789abcdef", "aé🙂=\n"]
+    words = ["".join(rng.choices(a, k=n)) for a in alphabets for n in (pc.LONG - 1, pc.LONG, pc.LONG + 1, 20_000)]
+    words += ["a" * 100_000, "".join(rng.choices(alphabets[1], k=300_000))]
+    assert pc.WordCounts(vocabulary).of_texts(words) == [len(library.encode(w)) for w in words]
