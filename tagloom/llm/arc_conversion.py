@@ -32,7 +32,7 @@ RECORD_TYPE = "source_key long, url string, date string, record_id string, http
 
 
 def read_arc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and content of each record after the version block.
+    """Header fields and content of each record after the version block; ``at`` is the place of its header line.
 
     A header line is read from its end, as old addresses may hold spaces. A
     content that is cut off, or a line with too few fields, is an error.
@@ -52,7 +52,7 @@ def read_arc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         body = content[end + 1 : end + 1 + int(header["length"])]
         if len(body) < int(header["length"]):
             raise ValueError(f"an ARC record is cut off at byte {at}")
-        at = end + 1 + len(body)
+        header["at"], at = str(at), end + 1 + len(body)
         if fields is None:
             version = body[:1].decode()
             if not header["url"].startswith("filedesc:") or version not in ARC_FIELDS:
@@ -66,21 +66,23 @@ def parse_archives(archives: DataFrame, content: str = "content", key_header: st
     """One row for each record of ARC files, with what its WARC record needs.
 
     ``source_key`` is the number in the record's HTTP header of that name, if any.
-    The digest is the payload's SHA-256. Null and empty files have no records.
+    The digest is the payload's SHA-256. A record's identifier also follows from
+    its place and its archive, so that repeated records have different ones.
+    Null and empty files have no records.
     """
     number = re.compile(rf"^{re.escape(key_header)}: *(-?\d+)", re.MULTILINE | re.IGNORECASE)
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for data in batch["content"]:
-                rows = []
+                rows, archive = [], hashlib.sha256(bytes(data or b"")).hexdigest()
                 for header, body in read_arc(bytes(data or b"")):
                     http, _, payload = body.partition(END.encode())
                     head = http.decode("utf-8", "replace")
                     found, digest = number.search(head), hashlib.sha256(payload).hexdigest()
                     d = header["date"].ljust(14, "0")
                     date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
-                    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{header['url']} {date} {digest} {found and found[1]}")
+                    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{header['url']} {date} {archive} {header['at']}")
                     rows.append((int(found[1]) if found else None, header["url"], date, f"<urn:uuid:{name}>", head, payload, len(payload), digest))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD_TYPE.split(", ")]).astype({"source_key": "Int64"})
 

@@ -17,10 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Q = 12  # characters of a q-gram, hashed as 8 and 4
+Q = 12  # characters of a q-gram
 EDITS = 0.05  # edits allowed for each character of a window
 WINDOW = 120  # characters a passage must share; shorter items must be there whole
-LEAST = 40  # characters an item needs to count as a passage
+LEAST = 40  # shorter items must be there as they are, between spaces
+REACH = 128  # characters within which any passage lies, edits included
 STARTS = 4_096  # passages of an item aligned at once
 BLOCK_CHARS = 4_000_000  # benchmark characters compared in one pass over the documents
 _BASE = 0x100000001B3
@@ -45,16 +46,36 @@ def _codes(text: str) -> np.ndarray:
     return kept[int(kept[:1].tolist() == [32]) : len(kept) - int(len(kept) > 1 and kept[-1] == 32)]
 
 
-def _grams(codes: np.ndarray) -> np.ndarray:
-    if len(codes) < Q:
+def _hashes(codes: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each run of ``n`` characters, put together from runs of doubling length."""
+    if len(codes) < n:
         return np.zeros(0, np.uint64)
-    power = lambda n: np.uint64(pow(_BASE, n, 1 << 64))
-    one = codes.astype(np.uint64)
-    two = one[:-1] * power(1) + one[1:]
-    four = two[:-2] * power(2) + two[2:]
-    eight = four[:-4] * power(4) + four[4:]
-    out = (eight[:-4] * power(4) + four[8:]) * _MIX
-    return out ^ (out >> np.uint64(32))
+    power = lambda k: np.uint64(pow(_BASE, k, 1 << 64))
+    part, size, out, done = codes.astype(np.uint64), 1, np.zeros(len(codes) + 1, np.uint64), 0
+    while True:
+        if n & size:
+            out, done = out[: len(part) - done] * power(size) + part[done:], done + size
+        if done == n:
+            out = out * _MIX
+            return out ^ (out >> np.uint64(32))
+        part, size = part[:-size] * power(size) + part[size:], 2 * size
+
+
+def _new_places(codes: np.ndarray) -> np.ndarray:
+    """Which q-grams lie in a part of REACH characters that the text has not had before.
+
+    A passage found anywhere is found there too, so the rest of a text that
+    repeats itself need not be looked at.
+    """
+    parts = _hashes(codes, REACH)
+    count = max(len(codes) - Q + 1, 0)
+    if not len(parts):
+        return np.ones(count, bool)
+    first = np.append(np.unique(parts, return_index=True)[1], len(parts) - 1)
+    steps = np.zeros(count + 1, np.int64)
+    np.add.at(steps, first, 1)
+    np.add.at(steps, first + REACH - Q + 1, -1)
+    return np.cumsum(steps)[:count] > 0
 
 
 def _least_edits(item: np.ndarray, text: np.ndarray, size: int, starts: range, diagonals: range, budget: int) -> int | None:
@@ -86,16 +107,25 @@ def _least_edits(item: np.ndarray, text: np.ndarray, size: int, starts: range, d
     return None
 
 
+def _between_spaces(codes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[32], codes, [32]])
+
+
 class BenchmarkIndex:
     """One block of items and the places of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]]):
         plain = [(item, _codes(text or "")) for item, text in items]
         self.parts = [(item, codes) for item, codes in plain if len(codes) >= LEAST]
-        grams = [_grams(c) for _, c in self.parts]
-        part = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        place = np.concatenate([np.arange(len(g)) for g in grams]) if grams else part
-        hashes = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item, codes in plain:
+            if 0 < len(codes) < LEAST:
+                word = _between_spaces(codes)
+                self.short.setdefault(len(word), {}).setdefault(int(_hashes(word, len(word))[0]), []).append(item)
+        places = [np.flatnonzero(_new_places(c)) for _, c in self.parts]
+        part = np.repeat(np.arange(len(places)), [len(p) for p in places])
+        place = np.concatenate(places) if places else part
+        hashes = np.concatenate([_hashes(c, Q)[p] for (_, c), p in zip(self.parts, places)]) if places else np.zeros(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self.grams, self.part, self.place = hashes[order], part[order], place[order]
         # Characters that must be shared, the edits allowed in them, and the q-grams these leave.
@@ -109,18 +139,23 @@ class BenchmarkIndex:
     def find(self, text: str) -> list[tuple[int, int]]:
         """``(item, edits)`` of each item with a passage in the text, at its best passage."""
         codes = _codes(text)
-        grams = _grams(codes)
+        best: dict[int, int] = {}
+        for n, items in self.short.items():
+            for found in np.intersect1d(_hashes(_between_spaces(codes), n), np.fromiter(items, np.uint64, len(items))):
+                best.update(dict.fromkeys(items[int(found)], 0))
+        grams = _hashes(codes, Q)
         at = np.flatnonzero(self.seen[(grams >> np.uint64(42)).astype(np.int64)])
         low, high = (np.searchsorted(self.grams, grams[at], side) for side in ("left", "right"))
         times = high - low
+        if times.sum() > len(codes):
+            times = np.where(_new_places(codes)[at], times, 0)
         total = int(times.sum())
         if not total:
-            return []
+            return sorted(best.items())
         source = np.repeat(at, times)
         entry = np.arange(total) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
         part, place = self.part[entry], self.place[entry]
         diagonal = source - place
-        best: dict[int, int] = {}
         width = 2 * int(EDITS * WINDOW) + 2
         for shift in (0, width // 2):  # any e + 1 neighbouring diagonals lie in one of the two sets of bands
             band = (diagonal + shift) // width
@@ -155,8 +190,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text")
 
     An item is contained if any WINDOW of its characters in a row, or all of a shorter one,
     occur with at most EDITS edits a character; case, punctuation and line
-    breaks don't count. Items under LEAST characters and rows without an id or
-    text match nothing. The benchmark is a query set: it is gone through in
+    breaks don't count. Items under LEAST characters must occur without edits, as
+    whole words. Rows without an id, or without a letter or digit, match nothing. The benchmark is a query set: it is gone through in
     blocks of BLOCK_CHARS, each against all documents.
     """
     out, block, size = None, [], 0

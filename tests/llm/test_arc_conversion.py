@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 import pytest
 
@@ -32,6 +33,17 @@ def test_round_trip(spark):
     assert {k: r["refers_to"] for k, r in rows.items() if r["record_type"] == "revisit"} == {5: 2}
 
 
+def test_repeated_records_have_one_response(spark):
+    pages = [(3, b"y" * 200)] * 3 + [(4, b"y" * 200), (4, b"short")] + [(4, b"short")]
+    df = spark.createDataFrame([(_arc("1", pages),), (_arc("2", pages),)], "content binary")
+    records = ac.parse_archives(df)
+    assert records.select("record_id").distinct().count() == 12
+    path = fresh_output_dir(spark, "warc-test")
+    ac.write_warc(records, path)
+    found = Counter((r["source_key"], r["record_type"], r["refers_to"]) for r in ac.read_warc(spark, path).collect())
+    assert found == {(3, "response", None): 1, (3, "revisit", 3): 5, (4, "revisit", 3): 2, (4, "response", None): 4}
+
+
 def test_broken_archives_are_errors():
     whole = _arc("1", [(1, b"abc")])
     for content in (whole[:-1], b"no header\n", whole.replace(b"\n1 0", b"\n7 0", 1)):

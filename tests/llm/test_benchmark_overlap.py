@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -81,3 +82,31 @@ def test_least_edits_match_dynamic_programming():
         want = min(_part_distance(item[s : s + 8], text) for s in range(len(item) - 7))
         got = bo._least_edits(item, text, 8, range(len(item) - 7), range(-len(item) - 8, len(text) + 8), 3)
         assert got == (want if want <= 3 else None)
+
+
+def test_short_items_match_exactly():
+    index = bo.BenchmarkIndex([(1, "What is 7 x 8?"), (2, "Paris"), (3, "?!"), (4, "paris"), (5, "What is 7 x 8, then")])
+    assert index.find("so: what is 7 x 8") == [(1, 0)]
+    assert index.find("Paris. What is 7, x 8, they") == [(1, 0), (2, 0), (4, 0)]
+    assert index.find("comparison what is 7 x 88") == index.find("") == index.find("?!") == []
+
+
+def test_hashes_are_those_of_equal_parts():
+    rng = random.Random(2)
+    codes = np.array([rng.randrange(2) for _ in range(400)], np.uint32)
+    for n in (1, 2, 7, 12, 31, 128):
+        parts, hashes = {}, bo._hashes(codes, n)
+        for i, h in enumerate(hashes.tolist()):
+            assert parts.setdefault(tuple(codes[i : i + n].tolist()), h) == h
+        assert len(hashes) == 401 - n and len(set(parts.values())) == len(parts)
+
+
+def test_repetitive_texts_take_little_memory():
+    rng = random.Random(3)
+    item = _text(rng, 40)
+    index = bo.BenchmarkIndex([(1, "0 " * 20_000), (2, "ab c " * 9_000), (3, item)])
+    tracemalloc.start()
+    assert index.find("0 " * 500_000) == [(1, 0)]
+    assert index.find(f"{'ab c ' * 100_000}{item} {'ab c ' * 100_000}") == [(2, 0), (3, 0)]
+    assert tracemalloc.get_traced_memory()[1] < 500_000_000
+    tracemalloc.stop()
