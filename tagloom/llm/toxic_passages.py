@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 5  # characters of a word's stem, which scores inflected forms never seen in training
 MAX_DOCUMENTS = 20_000  # labelled documents a model is fitted on, chosen by hash
-MAX_TERMS = 50_000  # terms a model keeps, those with the strongest evidence first
 PASSAGE_TYPE = "array<struct<start:int,end:int,score:double>>"
 
 
@@ -38,7 +37,7 @@ class ToxicityModel:
     offset: float = -3.0
 
 
-def term_scores(counts: pd.DataFrame, toxic_total: float, clean_total: float, prior: float = 0.1, caution: float = 2.5, least: float = 1.0) -> dict[str, float]:
+def term_scores(counts: pd.DataFrame, toxic_total: float, clean_total: float, prior: float = 0.1, caution: float = 2.5, least: float = 0.5) -> dict[str, float]:
     """Lower confidence bounds of the terms' log-odds, where at least ``least``.
 
     Weaker terms are left out: they mark a topic or language, and add up in long texts.
@@ -144,6 +143,23 @@ def score_texts(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Da
     return found.select("*", *(F.col(f"_scan.{c}") for c in columns)).drop("_scan")
 
 
+def _best_runs(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``words, best`` of each text: its length and the score of its best run, before calibration."""
+
+    @F.pandas_udf("words long, best double")
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        scores = _Scores(model.terms)
+        for texts in batches:
+            found = []
+            for t in texts:
+                words = WORD.findall((t or "").lower())
+                hits = [(i, s) for i, w in enumerate(words) if (s := scores[w])]
+                found.append((len(words), max((s for _, _, s in maximal_segments(hits, model.drift)), default=0.0)))
+            yield pd.DataFrame(found, columns=["words", "best"])
+
+    return rows.select(scan("text").alias("run")).select("run.*")
+
+
 def _extreme_value_rate(terms: dict[str, float], shares: dict[str, float], drift: float) -> float:
     """Positive root of ``sum p exp(rate * s) = 1`` over clean words."""
     s = np.array([terms[t] for t in terms])
@@ -169,7 +185,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[float,
     return max(0.0, float(w[0])), float(w[1])
 
 
-def fit_toxicity(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS, max_terms: int = MAX_TERMS) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
     """A model from ``doc_id, text, toxic`` rows; other columns are not read.
 
     At most ``max_documents`` rows are used, those with the smallest hash of
@@ -190,15 +206,18 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS, max_te
         return ToxicityModel({}, offset=math.log(share / (1 - share)))
     # Only terms over-represented in toxic documents can score, and three documents are the least evidence.
     strong = counts.where((F.col("toxic") >= 3) & (F.col("toxic") * n_clean > 2 * F.col("clean") * n_toxic))
-    table = strong.orderBy(F.desc(F.col("toxic") / (F.col("clean") + 1)), "term").limit(max_terms).toPandas()
+    table = strong.orderBy("term").toPandas()  # max_documents documents hold no more of them
     scored = term_scores(table, n_toxic, n_clean) if len(table) else {}
     if not scored:
         return ToxicityModel({}, offset=math.log(share / (1 - share)))
     clean = dict(zip(table["term"], table["clean"].astype(float), strict=True))
     model = ToxicityModel(scored)
-    # A clean document holds some hundred words; half a sighting stands for none.
-    model.rate = _extreme_value_rate(scored, {t: (clean[t] + 0.5 / len(scored)) / (n_clean * 200) for t in scored}, model.drift)
-    model.scale = 0.05
+    runs = _best_runs(rows.where("toxic = 0"), model).toPandas()  # max_documents rows at most
+    words, best = runs["words"].to_numpy(float), runs["best"].to_numpy(float)
+    # Half a sighting stands for none.
+    model.rate = _extreme_value_rate(scored, {t: (clean[t] + 0.5 / len(scored)) / max(words.sum(), 1) for t in scored}, model.drift)
+    # The best run of n clean words stays under x with probability exp(-K n exp(-rate x)); this K is the likeliest.
+    model.scale = max((words > 0).sum(), 1) / max((words * np.exp(-model.rate * best)).sum(), 1e-9)
     sample = score_texts(rows, model).select("toxic", "toxic_evidence").toPandas()  # max_documents rows at most
     model.slope, model.offset = _logistic(np.log1p(sample["toxic_evidence"].to_numpy(float)), sample["toxic"].to_numpy(float))
     return model

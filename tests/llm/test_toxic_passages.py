@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
+from tagloom.llm import jobs
 from tagloom.llm import toxic_passages as tp
+from tagloom.session import read_table
+from tests.conftest import tables_dir
 
 
 def _best(values: list[float]) -> float:
@@ -63,3 +68,12 @@ def test_no_labels_or_one_class_find_nothing(spark):
         model = tp.fit_toxicity(rows)
         assert all(r["toxic_passages"] == [] for r in tp.score_texts(docs, model).collect())
     assert tp.score_texts(docs.limit(0), tp.fit_toxicity(docs)).count() == 0
+
+
+def test_every_language_is_learned(spark):
+    d = tables_dir("sf0.1")
+    labels = read_table(spark, d, "labels").select("doc_id", "toxic").where(jobs.held_out())
+    docs = read_table(spark, d, "documents").select("doc_id", "lang")
+    found = jobs.toxicity_scores(spark, d).select("doc_id", "predicted").join(labels, "doc_id").join(docs, "doc_id")
+    for r in found.groupBy("lang", "toxic").agg(F.avg("predicted").alias("share")).collect():
+        assert r["share"] >= 0.9 if r["toxic"] else r["share"] <= 0.05, r
