@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLOTS = 1 << 18  # terms are counted by hash slot, so the lexicon has the same size for any corpus
+from tagloom.session import materialize
+
+BITS = 16  # places in the lexicon's bit map for each of its terms
 BAND = (2, 0.1)  # fewest documents, and largest share of them, with a term
 LEVELS, SEEDS = 12, 8
 _TERM = re.compile(r"\w+")
@@ -49,23 +51,35 @@ def _terms(text: str, hashes: _Hashes) -> np.ndarray:
 
 
 def build_lexicon(docs: DataFrame, text: str = "text", band: tuple[int, float] = BAND) -> np.ndarray:
-    """Which of the SLOTS hold terms within the band, by counts over all documents."""
+    """A bit map of the terms within the band, by counts of each term over all documents.
+
+    It grows with the number of these terms, so that for a corpus of any size
+    about one in BITS of the terms outside the band is taken for one inside.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slots, rows, hashes = np.zeros(SLOTS, np.int64), 0, _Hashes()
+        hashes = _Hashes()
         for batch in batches:
-            for t in batch["text"]:
-                slots[np.unique(_terms(t or "", hashes) % np.uint64(SLOTS)).astype(np.int64)] += 1
-            rows += len(batch)
-        used = np.flatnonzero(slots)
-        yield pd.DataFrame({"slot": np.append(used, -1), "n": np.append(slots[used], rows)})
+            found = [_terms(t or "", hashes) for t in batch["text"]]
+            terms, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pd.DataFrame({"term": terms.view(np.int64), "n": n})
+
+    rows = docs.count()
+    counts = docs.select(F.col(text).alias("text")).mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    kept = materialize(counts.where(F.col("n").between(min(band[0], rows), max(band[1] * rows, band[0]))).select("term"), "lexicon-terms")
+    places = 1 << max(6, (BITS * kept.count() - 1).bit_length())
+    place = F.col("term").bitwiseAND(places - 1)
+    words = kept.select(F.floor(place / 64).alias("word"), F.expr("shiftleft(1L, cast(term & 63 as int))").alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    lexicon = np.zeros(places // 64, np.int64)
+    lexicon[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return lexicon.view(np.uint64)
+
 
-    counts = docs.select(F.col(text).alias("text")).mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    rows = int(counts.loc[counts["slot"] < 0, "n"].sum())
-    kept = counts[(counts["slot"] >= 0) & (counts["n"] >= min(band[0], rows)) & (counts["n"] <= max(band[1] * rows, band[0]))]
-    lexicon = np.zeros(SLOTS, bool)
-    lexicon[kept["slot"].to_numpy()] = True
-    return lexicon
+def in_lexicon(terms: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+    """Which of the hashed terms the bit map holds."""
+    place = terms & np.uint64(64 * len(lexicon) - 1)
+    return (lexicon[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def fingerprint_terms(terms: np.ndarray) -> str:
@@ -85,14 +99,13 @@ def add_fingerprint(docs: DataFrame, lexicon: np.ndarray, text: str = "text", na
 
     Texts with the same terms within the band, and so equal texts, have equal fingerprints.
     """
-    packed = np.packbits(lexicon)
 
     @F.pandas_udf("string")
     def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        kept, hashes = np.unpackbits(packed).astype(bool), _Hashes()
+        hashes = _Hashes()
         for texts in batches:
             rows = (_terms(t or "", hashes) for t in texts)
-            yield pd.Series([fingerprint_terms(t[kept[(t % np.uint64(SLOTS)).astype(np.int64)]]) for t in rows], dtype=object)
+            yield pd.Series([fingerprint_terms(t[in_lexicon(t, lexicon)]) for t in rows], dtype=object)
 
     return docs.withColumn(name, fingerprint(F.col(text)))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from tagloom.llm import term_fingerprints as tf
 
@@ -27,3 +28,14 @@ def test_likeness_follows_shared_terms(spark):
             grades.append(tf.likeness(found[i], got))
         assert grades[0] > grades[1] > grades[2] and grades[2] < 0.2
     assert not tf.build_lexicon(df.limit(0)).any()
+
+
+def test_lexicon_holds_the_band_at_any_size(spark):
+    rng = random.Random(5)
+    for n in (60, 3000):  # with ever more terms that only one document has
+        docs = [{f"own{i}x{k}" for k in range(20)} | {f"some{rng.randrange(2 * n)}" for _ in range(20)} | {"everywhere"} for i in range(n)]
+        lexicon = tf.build_lexicon(spark.createDataFrame([(" ".join(d),) for d in docs], "text string"))
+        counts = Counter(t for d in docs for t in d)
+        hold = lambda terms: tf.in_lexicon(tf._terms(" ".join(terms), tf._Hashes()), lexicon)
+        assert hold([t for t, c in counts.items() if 2 <= c <= 0.1 * n]).all()
+        assert hold([t for t, c in counts.items() if not 2 <= c <= 0.1 * n]).mean() < 2 / tf.BITS
