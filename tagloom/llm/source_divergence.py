@@ -40,7 +40,9 @@ def term_counts(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.withColumn("terms", F.array_remove(F.split("words", " "), "")).drop("words")
-    sizes = docs.select("lang", F.explode("terms").alias("term")).groupBy("lang").agg(F.approx_count_distinct("term").alias("n")).collect()
+    # Terms are dealt to 64 parts by hash, and those of one part counted: about a 64th of all.
+    some = F.when(F.pmod(F.xxhash64("term"), F.lit(64)) == 0, F.col("term"))
+    sizes = docs.select("lang", F.explode("terms").alias("term")).groupBy("lang").agg(64 * F.count_distinct(some)).collect()
     found = spark.createDataFrame([], "lang string, term string, counts array<struct<source:string,n:long>>")
     for lang, distinct in sizes:
         parts = 1 + distinct // VOCABULARY
