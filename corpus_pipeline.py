@@ -14,18 +14,29 @@ from tagloom.llm import benchmark_overlap, jobs, order_minhash, repeated_lines,
 from tagloom.session import materialize, read_table
 
 
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but ``used`` in one called ``rest``, so that no other name can clash with theirs."""
+    return docs.select(*used, F.struct(*[docs[f"`{c}`"] for c in docs.columns if c not in used]).alias("rest"))
+
+
+def _together(apart: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    column = lambda c: apart[c] if c in apart.columns and c != "rest" else apart["rest"][c]
+    return apart.select([column(c).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity is under 0.3, by a model of the labelled ones."""
-    scored = toxic_passages.score_texts(docs, jobs.toxicity_model(spark, docs, tables_dir))
-    return scored.where("toxicity < 0.3").select(docs.columns)
+    scored = toxic_passages.score_texts(_apart(docs, "text"), jobs.toxicity_model(spark, docs, tables_dir))
+    return _together(scored.where("toxicity < 0.3").select("text", "rest"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines an earlier one has; those with nothing else left go."""
-    cleaned = repeated_lines.drop_repeated_lines(docs)
+    cleaned = repeated_lines.drop_repeated_lines(_apart(docs, "doc_id", "text", "n_chars"))
     kept = cleaned.where((F.col("lines_removed") == 0) | (F.trim("text") != ""))
     length = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return kept.withColumn("n_chars", length).select(docs.columns)
+    return _together(kept.withColumn("n_chars", length).select("doc_id", "text", "n_chars", "rest"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
