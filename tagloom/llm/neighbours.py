@@ -31,9 +31,9 @@ def with_next(rows: DataFrame, id: str, columns: Sequence[str], size: int = 1000
         before = np.where(starts[own] == ids, (own - 1) % len(starts), -1)
         return pd.DataFrame({"own": own.astype(np.int32), "before": before.astype(np.int32)})
 
-    placed = rows.where(F.col(id).isNotNull()).select(F.struct("*").alias("row"), place(F.col(id)).alias("at"))
-    copies = F.array(F.struct(F.col("at.own").alias("range"), F.lit(False).alias("copy")), F.struct(F.col("at.before").alias("range"), F.lit(True).alias("copy")))
-    placed = placed.select("row", F.inline(copies)).where("range >= 0")
-    in_order = Window.partitionBy("range").orderBy("copy", f"row.{id}", *[f"row.{c}" for c in columns])
-    following = [F.lead(f"row.{c}").over(in_order).alias(f"next_{c}") for c in columns]
-    return placed.select("row", "copy", *following).where("not copy").select("row.*", *[f"next_{c}" for c in columns])
+    placed = rows.where(F.col(id).isNotNull()).withColumn("_at", place(F.col(id)))
+    copies = F.array(*[F.struct(F.col(f"_at.{c}").alias("range"), F.lit(c == "before").alias("copy")) for c in ("own", "before")])
+    placed = placed.select(*rows.columns, F.inline(copies).alias("_range", "_copy")).where("_range >= 0")
+    in_order = Window.partitionBy("_range").orderBy("_copy", id, *columns)
+    following = {f"next_{c}": F.lead(c).over(in_order) for c in columns}
+    return placed.withColumns(following).where("not _copy").drop("_range", "_copy")
