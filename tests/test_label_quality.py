@@ -17,6 +17,7 @@ from tagloom.operators.labels import EMOTION_LABELS
 from tagloom.operators.similar_texts import similar_texts
 from tagloom.plans import label_quality as jobs
 from tagloom.plans import streams, training
+from tagloom.session import checkpoint_dir
 from tagloom.streaming import posts as stream_posts
 from tagloom.streaming import trends
 from tests.conftest import tables_dir
@@ -206,6 +207,24 @@ def test_leaked_posts(spark, scale):
     assert kept == posts.keys() - released - want.keys()
 
 
+def test_leaks_are_found_in_little_space(spark, tmp_path):
+    rng = random.Random(8)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(50)) for _ in range(6000)]
+    released = [t[:20] + "x" + t[21:] for t in texts[:900]] + ["".join(rng.sample(t, 50)) for t in texts[900:1500]]
+    rows = [(i, t, None, "joy", "a_train-1") for i, t in enumerate(texts)] + [(10_000 + i, None, t, "joy", "a_dev-1") for i, t in enumerate(released)]
+    rows += rows[:50]  # delivered again
+    spark.createDataFrame(rows, "post_id long, content string, text string, label string, source string").coalesce(1).write.parquet(f"{tmp_path}/posts.parquet")
+
+    size = lambda path: sum(os.path.getsize(f) for f in glob.glob(f"{path}/**", recursive=True) if os.path.isfile(f))
+    shared = checkpoint_dir(spark).removeprefix("file:")
+    before = size(shared)
+    found = jobs.leaked_posts(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
+    assert size(shared) - before < 3 * size(f"{tmp_path}/posts.parquet")
+    assert {r["post_id"]: r["match_id"] for r in found.collect()} == {i: 10_000 + i for i in range(900)}
+    kept = spark.read.parquet(f"{tmp_path}/out/posts")
+    assert sorted(r["post_id"] for r in kept.collect()) == list(range(900, 6000)) and kept.columns == ["post_id", "content", "text", "label", "source"]
+
+
 def test_retraining_with_auto_labels(spark):
     base = tempfile.mkdtemp(prefix="retrained-")
     rows = {r["label"]: r for r in training.retrain_with_auto_labels(spark, tables_dir("sf0.01"), out_dir=base).collect()}
