@@ -76,7 +76,7 @@ def token_counts(spark: SparkSession, tables_dir: str, limit: int = 4096) -> Dat
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's secrets: counts and digest of the base findings, and all spans."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    network = secret_network.train(*secret_network.labelled_findings(docs))
+    network = secret_network.settle(secret_network.train(*secret_network.labelled_findings(docs)), docs)
     rows = secret_network.find_secrets(docs, network).select("doc_id", "secrets")
     spelled = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("secrets", lambda s: s["kind"] != "model")

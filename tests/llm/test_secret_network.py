@@ -72,6 +72,24 @@ def test_secrets_unlike_the_base_findings_are_found(spark):
     assert share([f"order-2023-{code(9, '0123456789')}" for _ in range(200)]) < 0.1
 
 
+def test_threshold_follows_from_all_documents(spark):
+    # Invented texts and made-up credentials.
+    rows = _documents(300)
+    df = spark.createDataFrame(rows, "doc_id long, text string, secrets string").repartition(3)
+    net = sn.train(*sn.labelled_findings(df, most_documents=60))
+    settled = sn.settle(net, df, recall=0.6)
+    scores = []
+    for _, text, _ in rows:
+        found = sn.examples(text)
+        codes = sn.windows(text, [s for s, _ in found])
+        scores += [p for p, (_, y), w in zip(settled.probability(codes), found, sn._keys(codes)) if y == 1 and w not in net.known]
+    scores.sort()
+    assert len(scores) > 1000 and settled.threshold > 0.5
+    assert abs(np.mean(np.array(scores) >= settled.threshold) - 0.6) < 0.02
+    nothing = sn.train(*sn.labelled_findings(df.limit(0)))
+    assert sn.settle(nothing, df) is nothing
+
+
 def test_windows_cover_a_candidate_and_what_follows():
     for size in (16, 17, 40, 41, 200):
         starts = sn.places(5, 5 + size)
