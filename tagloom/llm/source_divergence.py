@@ -8,48 +8,54 @@ is on whole numbers, so results do not depend on the order of addition.
 
 from __future__ import annotations
 
-import string
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagloom.operators.joins import broadcast_checked
 from tagloom.session import fresh_output_dir, materialize
 
-OTHERS = "".join(chr(c) for c in range(128) if not chr(c).isalpha())  # terms are runs of anything else
+# Terms are runs of ASCII letters, in lower case, and of all beyond ASCII, whose bytes stay as they are.
+SPACED = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalpha() else ord(" ") for c in range(256))
 UNIT = 1_000_000_000
-VOCABULARY = 1 << 23  # different terms counted at a time; those in too few documents, mostly nine in ten, get no number
+VOCABULARY = 1 << 20  # terms of a language counted at a time
 ENTRIES = 1 << 17  # source counts compared in one go
 
 
-def _spaced(text: Column) -> Column:
-    """A text's terms with spaces between them, A to Z in lower case."""
-    return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase + OTHERS, string.ascii_lowercase + " " * len(OTHERS))
+@F.arrow_udf(T.StringType())
+def _spaced(text: pa.Array) -> pa.Array:
+    """Each text's terms with spaces between them, A to Z in lower case."""
+    valid, ends, data = text.buffers()
+    data = pa.py_buffer(data.to_pybytes().translate(SPACED)) if data else data
+    return pa.Array.from_buffers(text.type, len(text), [valid, ends, data], offset=text.offset)
 
 
 def term_counts(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """``lang, term, counts`` of the terms in at least ``min_docs`` documents of their language.
 
     ``docs`` has ``lang, source, words``, the words with spaces between them;
-    ``counts`` lists ``source, n``. Each language is counted by itself, and one
-    with very many terms in parts, so that no vocabulary outgrows Spark's driver,
-    whatever the size of the corpus.
+    ``counts`` lists ``source, n``. Spark finds each language's terms first, so
+    that count vectors are made for these alone. Each language is counted by
+    itself, and one with very many terms in parts, so that no vocabulary
+    outgrows Spark's driver, whatever the size of the corpus.
     """
     spark = docs.sparkSession
-    docs = docs.withColumn("terms", F.array_remove(F.split("words", " "), "")).drop("words")
-    # Terms are dealt to 64 parts by hash, and those of one part counted: about a 64th of all.
-    some = F.when(F.pmod(F.xxhash64("term"), F.lit(64)) == 0, F.col("term"))
-    sizes = docs.select("lang", F.explode("terms").alias("term")).groupBy("lang").agg(64 * F.count_distinct(some)).collect()
+    words = F.split("words", " ")
+    kept = docs.select("lang", F.explode(F.array_distinct(words)).alias("term")).where("term <> ''").groupBy("lang", "term").agg(F.count("*").alias("docs"))
+    kept = materialize(kept.where(F.col("docs") >= min_docs).select("lang", "term"), "frequent-terms")
     found = spark.createDataFrame([], "lang string, term string, counts array<struct<source:string,n:long>>")
-    for lang, distinct in sizes:
-        parts = 1 + distinct // VOCABULARY
+    for lang, size in kept.groupBy("lang").count().collect():
+        rows = docs.where(F.col("lang") == lang).select("source", words.alias("terms"))
+        parts = 1 + size // VOCABULARY
         for part in range(parts):
-            own = F.filter("terms", lambda t: F.pmod(F.xxhash64(t), F.lit(parts)) == part) if parts > 1 else F.col("terms")
-            rows = docs.where(F.col("lang") == lang).select("source", own.alias("terms"))
-            model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=2**31 - 1).fit(rows)
+            own = kept.where((F.col("lang") == lang) & (F.pmod(F.xxhash64("term"), F.lit(parts)) == part))
+            if parts > 1 and own.isEmpty():
+                continue
+            model = CountVectorizer(inputCol="terms", outputCol="vector", vocabSize=2**31 - 1).fit(own.select(F.array("term").alias("terms")))
             vector = F.unwrap_udt("vector")
             entries = model.transform(rows).select("source", F.inline(F.arrays_zip(vector["indices"].alias("id"), vector["values"].alias("n"))))
             sums = entries.groupBy("source", "id").agg(F.sum("n").cast("long").alias("n")).groupBy("id").agg(F.collect_list(F.struct("source", "n")).alias("counts"))
@@ -107,7 +113,7 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     than its language. Null texts, languages and sources count as empty.
     """
     empty = lambda c: F.coalesce(F.col(c), F.lit(""))
-    docs = _by_lang(docs.select(empty(lang).alias("lang"), empty(source).alias("source"), _spaced(F.col(text)).alias("words")))
+    docs = _by_lang(docs.select(empty(lang).alias("lang"), empty(source).alias("source"), _spaced(empty(text)).alias("words")))
     counts = materialize(term_counts(docs, min_docs), "source-terms")
     counts = counts.withColumn("lang_n", F.aggregate("counts", F.lit(0).cast("long"), lambda n, c: n + c["n"]))
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
+from pyspark.ml.feature import CountVectorizer
 
 from tagloom.llm import jobs, jobs_sql, source_divergence
 from tests.conftest import duck, rows_of_spark, tables_dir
@@ -41,3 +43,29 @@ def test_odd_rows_equal_sql(spark, monkeypatch, sizes):
 def test_no_documents(spark):
     df = spark.createDataFrame([], "lang string, source string, text string")
     assert source_divergence.source_divergence(df).count() == 0
+
+
+def test_vectors_are_fitted_to_frequent_terms_only(spark, monkeypatch):
+    """Words of too few documents, mostly nine in ten, never reach the vectorizer's own count."""
+    fitted = []
+
+    class Recording(CountVectorizer):
+        def fit(self, rows):
+            fitted.extend(term for r in rows.collect() for term in r["terms"])
+            return super().fit(rows)
+
+    monkeypatch.setattr(source_divergence, "CountVectorizer", Recording)
+    rows = [("en", "ab"[i % 2], f"the the cat{i} dog{i // 10}") for i in range(25)]
+    got = source_divergence.term_counts(spark.createDataFrame(rows, "lang string, source string, words string"))
+    assert sorted((r["term"], sorted(map(tuple, r["counts"]))) for r in got.collect()) == [
+        ("dog0", [("a", 5), ("b", 5)]), ("dog1", [("a", 5), ("b", 5)]), ("the", [("a", 26), ("b", 24)]),
+    ]
+    assert sorted(fitted) == ["dog0", "dog1", "the"]
+
+
+def test_terms_are_cut_at_all_but_letters(spark):
+    texts = ["".join(map(chr, range(0x180))), "", "É\x00A-z\x7fß  漢字K1", "x", "😀Don't"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r[0].split(" ") for r in df.select(source_divergence._spaced("text")).collect()]
+    lower = [re.sub("[A-Z]", lambda m: m[0].lower(), t) for t in texts]
+    assert [[w for w in words if w] for words in got] == [re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", t) for t in lower]
