@@ -57,6 +57,7 @@ def test_sniffed_records_match_csv_module(spark, scale):
 
 WS = "".join(chr(c) for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                                  0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+CODES = {f"{i}{end}": name for i, name in enumerate(("joy", "anger", "disgust", "depress")) for end in ("", ".0")}
 LABEL_NAMES = ("label", "labels", "y", "tag")
 TEXT_NAMES = ("text", "content", "sentence", "review")
 
@@ -98,7 +99,8 @@ def test_prepared_corpus_matches_a_direct_reading(spark, scale):
         for no, cells in recs[1:] if header else recs:
             if len(cells) < max(lc, tc) + 1:
                 continue
-            label = aliases.get(cells[lc].strip(WS))
+            label = cells[lc].strip(WS)
+            label = aliases.get(CODES.get(label, label))
             text_cell = cells[tc].strip(WS)
             if label is not None and text_cell != "":
                 rows.append((fid, no, label, text_cell))
