@@ -95,3 +95,25 @@ def test_windows_cover_a_candidate_and_what_follows():
         starts = sn.places(5, 5 + size)
         seen = {i for s in starts for i in range(s, s + sn.WIDTH - sn.BEFORE)}
         assert seen >= set(range(5, 5 + size + sn.BEFORE)) and starts[0] == 5 and starts[-1] < 5 + size
+
+
+def _window(text: str, start: int) -> list[int]:
+    """The definition: 64 characters from 24 before ``start`` on, without the last word before it and what follows that word."""
+    lead = re.search(r"(\w*|\w+\W+|\W+)\Z", text[:start]).start()
+    code = lambda i: 0 if not 0 <= i < len(text) or lead <= i < start else ord(text[i]) - 30 if " " <= text[i] <= "~" else 1
+    return [code(i) + 100 * (i < start) for i in range(start - sn.BEFORE, start - sn.BEFORE + sn.WIDTH)]
+
+
+def test_windows_and_findings_in_odd_texts():
+    # Invented texts with made-up credentials, odd characters and a lone surrogate.
+    rng = random.Random(4)
+    parts = ["password=", "Token: ", "AKIA", "deadbeef" * 3, "plainwords-", "key_", " ", "  ", "\n", "\x00", "é", "漢字", "\ud800", "😀", "٣", "İ", "-", "x" * 70]
+    for text in ["", " ", "x", *("".join(rng.choice(parts) for _ in range(rng.randint(1, 25))) for _ in range(300))]:
+        starts = [*range(len(text))]
+        assert sn.windows(text, starts).tolist() == [_window(text, s) for s in starts]
+        tokens = [m.span() for m in sn.CANDIDATE.finditer(text)]
+        base = sn.base_spans(text, tokens)
+        assert base == sn.base_spans(text) == _plain(text)
+        assert sn.candidates(text, base, tokens) == sn.candidates(text, base)
+        found = sn.examples(text)
+        assert found == sorted(set(found))
