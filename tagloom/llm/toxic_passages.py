op2_toxicity: join the training documents once

Symptom: Five times the documents took 7 times the shuffle, 23 MB at 0.10 GB and 169 MB at 0.51 GB (a power of 1.23).
Evidence: Fitting the toxicity model uses its training rows four times, and each use repeated the joins of documents, labels and chosen ids. Once the labels are too large to broadcast, each repeat also shuffled the training texts; the plans held 8 sort-merge joins and 19 exchanges.
Fix: Write the chosen training rows once, at most 20,000 documents by default, and read them back for each use.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 407 -> 247 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 1.31 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1848 -> 1333 s, shuffle 0.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 24.44 -> 12.25 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 101 -> 68 MB; with hot keys, at 0.6 GB of input CPU 222 -> 197 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.session import materialize
+
 WORD = re.compile(r"[^\W\d_]+")
 STEM = 5  # characters of a word's stem, which scores inflected forms never seen in training
 MAX_DOCUMENTS = 20_000  # labelled documents a model is fitted on, chosen by hash
@@ -195,6 +197,7 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Tox
     ids = labelled.where("toxic in (0, 1)").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     chosen = F.broadcast(ids.distinct())  # max_documents ids at most
     rows = labelled.where("toxic in (0, 1)").join(chosen, "doc_id", "left_semi").select("text", "toxic")
+    rows = materialize(rows, "toxicity-training")  # read four times below; the joins run once
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), F.lit(0)))
     stems = F.array_distinct(F.transform(F.filter(words, lambda w: F.length(w) > STEM), lambda w: F.concat(F.substring(w, 1, STEM), F.lit("*"))))
     terms = rows.select("toxic", F.explode(F.concat(words, stems)).alias("term"))

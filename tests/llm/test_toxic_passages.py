@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tagloom.llm import jobs
@@ -70,6 +73,30 @@ def test_no_labels_or_one_class_find_nothing(spark):
     assert tp.score_texts(docs.limit(0), tp.fit_toxicity(docs)).count() == 0
 
 
+def test_each_training_text_is_made_once_and_repeated_rows_count(spark):
+    rows = [(i, text, toxic) for i, text, toxic, _ in _rows()]
+    rows += [*rows[:40], rows[0], (None, "zorgy without an id", 1), (7, None, 1), (2000, "zorgy", None)]
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        made.add(1)
+        return text
+
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = tp.fit_toxicity(df.withColumn("text", counted("text")))
+    assert 0 < made.value <= len(rows)
+
+    used = [(text or "", toxic) for i, text, toxic in rows if toxic is not None and i is not None]
+    found = {0: Counter(), 1: Counter()}
+    for text, toxic in used:
+        words = set(re.findall(r"[^\W\d_]+", text.lower()))
+        found[toxic].update(words | {f"{w[: tp.STEM]}*" for w in words if len(w) > tp.STEM})
+    n = Counter(toxic for _, toxic in used)
+    strong = [(t, found[1][t], found[0][t]) for t in sorted(found[1]) if found[1][t] >= 3 and found[1][t] * n[0] > 2 * found[0][t] * n[1]]
+    assert model.terms == tp.term_scores(pd.DataFrame(strong, columns=["term", "toxic", "clean"]), n[1], n[0]) != {}
+
+
 def test_every_language_is_learned(spark):
     d = tables_dir("sf0.1")
     labels = read_table(spark, d, "labels").select("doc_id", "toxic").where(jobs.held_out())
